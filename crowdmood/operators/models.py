@@ -50,8 +50,8 @@ def nearest_centre(col: str, centres) -> Column:
     as a native expression over an array column."""
     best_i, best_d = None, None
     for i, c in enumerate(centres):
-        d = F.aggregate(F.arrays_zip(F.col(col), F.array(*[F.lit(float(v)) for v in c])),
-                        F.lit(0.0), lambda acc, z: acc + (z["0"] - z["1"]) * (z["0"] - z["1"]))
+        sq = F.zip_with(F.col(col), F.array(*[F.lit(float(v)) for v in c]), lambda a, b: (a - b) * (a - b))
+        d = F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x)
         if best_i is None:
             best_i, best_d = F.lit(i), d
         else:
