@@ -2,8 +2,8 @@
 
 Each micro-batch searches and scores its tweets, drops (symbol, tweet_id)
 pairs already landed (a repeated id repeats the whole row, so the same day),
-appends the new ones to the scored-tweet table, and recomputes the touched
-days of the daily table from the scored table (dynamic partition
+appends the new ones to the scored-tweet table, and recomputes every day the
+batch touches in the daily table from the scored table (dynamic partition
 overwrite).  Re-running a batch appends nothing and rewrites the same days.
 """
 
@@ -23,7 +23,10 @@ from .common import read_stream, run_until_caught_up
 
 def sentiment_batch(batch: DataFrame, coins: DataFrame, scored_table: str, daily_table: str, scorer) -> None:
     spark = batch.sparkSession
-    found = T.tweet_search(batch, coins).withColumn("date", utc_date("created_at"))
+    found = cut_lineage(T.tweet_search(batch, coins).withColumn("date", utc_date("created_at")))
+    # Every day the batch touches is recomputed, also when a re-run finds
+    # its tweets already landed, so a stop between the two writes heals.
+    touched = found.select("date").distinct()
     if path_exists(spark, scored_table):
         stored = spark.read.parquet(scored_table).select("symbol", "tweet_id", "date")
         stored = stored.join(found.select("date").distinct(), "date", "left_semi")
@@ -31,7 +34,8 @@ def sentiment_batch(batch: DataFrame, coins: DataFrame, scored_table: str, daily
     scored = T.tweet_sentiment(found.drop("date"), scorer).withColumn("date", utc_date("created_at"))
     scored = cut_lineage(scored)
     scored.write.mode("append").partitionBy("date").parquet(scored_table)
-    touched = scored.select("date").distinct()
+    if not path_exists(spark, scored_table):
+        return
     current = spark.read.parquet(scored_table).join(touched, "date", "left_semi")
     daily = (current.groupBy("symbol", "date")
              .agg(F.avg("score").alias("twitter_sentiment_score"), F.count(F.lit(1)).alias("n_tweets")))
