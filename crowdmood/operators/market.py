@@ -127,20 +127,34 @@ def candle_slice(candles: DataFrame, limit: int = 100, since=None, timeframe: st
             .select("symbol", "datetime", *OHLCV))
 
 
-def trade_ingest(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per trade id (earliest arrival, then smallest price, if replays
-    ever differ), split into valid trades (price and quantity finite and
-    positive) and quarantined ones, both with the trade's UTC date."""
+def _valid_trade(price: Column, qty: Column) -> Column:
+    good_price = price.isNotNull() & ~F.isnan(price) & (price > 0) & (price < float("inf"))
+    good_qty = qty.isNotNull() & ~F.isnan(qty) & (qty > 0) & (qty < float("inf"))
+    return F.coalesce(good_price & good_qty, F.lit(False))
+
+
+def _one_per_trade(trades: DataFrame) -> DataFrame:
     one = trades.groupBy("trade_id").agg(
         F.min_by(F.struct("symbol", "ts", "price", "qty", "side", "received_at"),
                  F.struct("received_at", "price")).alias("r"))
-    flat = one.select("trade_id", "r.symbol", "r.ts", "r.price", "r.qty", "r.side", "r.received_at",
+    return one.select("trade_id", "r.symbol", "r.ts", "r.price", "r.qty", "r.side", "r.received_at",
                       utc_date(F.col("r.ts")).alias("date"))
-    good_price = F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0) & (F.col("price") < float("inf"))
-    good_qty = F.col("qty").isNotNull() & ~F.isnan("qty") & (F.col("qty") > 0) & (F.col("qty") < float("inf"))
-    valid = F.coalesce(good_price & good_qty, F.lit(False))
-    flat = flat.withColumn("_ok", valid)
-    return flat.filter("_ok").drop("_ok"), flat.filter(~F.col("_ok")).drop("_ok")
+
+
+def trade_ingest(trades: DataFrame, range_by_id: bool = False) -> tuple[DataFrame, DataFrame]:
+    """One row per trade id (earliest arrival, then smallest price, if replays
+    ever differ), split into valid trades (price and quantity finite and
+    positive) and quarantined ones, both with the trade's UTC date.
+
+    Replays repeat the whole row, so the quarantine is de-duplicated on its
+    own (a small filtered subset) and never costs a second pass over all
+    trades.  With ``range_by_id`` the trades are range-partitioned by id
+    before the de-duplication, which reuses that partitioning."""
+    src = trades.repartitionByRange("trade_id") if range_by_id else trades
+    one = _one_per_trade(src)
+    good = one.filter(_valid_trade(F.col("price"), F.col("qty")))
+    bad = _one_per_trade(trades.filter(~_valid_trade(F.col("price"), F.col("qty"))))
+    return good, bad
 
 
 def trade_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:

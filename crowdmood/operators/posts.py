@@ -104,8 +104,13 @@ def distinct_words_approx(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def community_daily_activity(raw_posts: DataFrame, keywords=DEFAULT_KEYWORDS, stop_words=None) -> DataFrame:
     """Per (community, UTC day): distinct posts, distinct posts matching the
-    keyword rule, and distinct posts whose every version cleans to empty text."""
-    versions = (raw_posts.distinct()
+    keyword rule, and distinct posts whose every version cleans to empty text.
+
+    The flags are computed row by row and reduced with max / min, which
+    repeated rows cannot change, so the raw text is never shuffled: only
+    (community, date, post_id, two flags) cross the network, combined
+    map-side first."""
+    versions = (raw_posts
                 .select("community", "post_id",
                         utc_date_of_seconds("created_utc").alias("date"),
                         matches_keywords(post_text(), keywords).alias("matching"),
@@ -119,20 +124,26 @@ def community_daily_activity(raw_posts: DataFrame, keywords=DEFAULT_KEYWORDS, st
                  F.sum("all_empty").cast("long").alias("n_empty_after_clean")))
 
 
-def ingest_posts(raw_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_posts(raw_posts: DataFrame, range_by_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed, deduplicated posts and the rows set aside.
 
     Rows equal in all five columns collapse to one; edits (same id, other
     text) are separate versions.  A row is invalid if its id is null or empty,
     its time null, NaN or infinite, or its title null.  Returns
-    ``(posts, quarantine)``; the quarantine keeps the raw columns and a reason.
+    ``(posts, quarantine)``; the quarantine keeps the raw columns and a reason
+    and is a plain filter of the input.  With ``range_by_id`` the valid rows
+    are range-partitioned by post id before the de-duplication, which reuses
+    that partitioning (one shuffle, files ordered by id and so by time).
     """
     c = F.col("created_utc")
     reason = (F.when(F.col("post_id").isNull() | (F.col("post_id") == ""), F.lit("missing post_id"))
               .when(c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")), F.lit("bad created_utc"))
               .when(F.col("title").isNull(), F.lit("missing title")))
     tagged = raw_posts.select(*RAW_COLUMNS).withColumn("reason", reason)
-    good = (tagged.filter(F.col("reason").isNull()).drop("reason").distinct()
+    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
+    if range_by_id:
+        valid = valid.repartitionByRange("post_id")
+    good = (valid.distinct()
             .select("post_id", "community",
                     seconds_to_timestamp(c).alias("created_at"),
                     utc_date_of_seconds("created_utc").alias("date"),

@@ -161,13 +161,16 @@ def daily_tweet_sentiment(scored: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_tweets")))
 
 
-def ingest_tweets(raw_tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_tweets(raw_tweets: DataFrame, range_by_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """One typed row per tweet id (latest created_at, then greatest text, if
     copies ever differ) with its UTC date, and the rows set aside (null id or
-    null time)."""
+    null time, a plain filter of the input).  With ``range_by_id`` the valid
+    rows are range-partitioned by id first and the de-duplication reuses it."""
     bad = raw_tweets.filter(F.col("tweet_id").isNull() | F.col("created_at").isNull()) \
         .withColumn("reason", F.when(F.col("tweet_id").isNull(), "missing tweet_id").otherwise("missing created_at"))
     good = raw_tweets.filter(F.col("tweet_id").isNotNull() & F.col("created_at").isNotNull())
+    if range_by_id:
+        good = good.repartitionByRange("tweet_id")
     best = good.groupBy("tweet_id").agg(
         F.max(F.struct("created_at", "text", "lang", "is_retweet")).alias("r"))
     out = best.select("tweet_id", F.col("r.text").alias("text"), F.col("r.created_at").alias("created_at"),

@@ -22,30 +22,40 @@ def candle_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land decoded candles, upserting into the candle table: only the
-    (timeframe, day) partitions the batch touches are rewritten, each with
-    the latest fetch per candle.  Undecodable rows go to quarantine."""
+    """Land decoded candles, upserting into the candle table.
+
+    The table is partitioned by (timeframe, month): candles are few per day
+    (one per coin and bucket), so a month keeps files at a useful size.  Only
+    the partitions a batch touches are rewritten, each from the stored rows
+    plus the batch with the latest fetch per candle winning.  The merged rows
+    are checkpointed before the write, so the job never reads the folder it
+    is replacing.  Undecodable rows go to quarantine with their reason."""
     inp = Inputs(spark, data_dir)
     good, bad = M.candle_ingest(inp.raw_candles())
     path = inp.work("candles")
-    batch = good.withColumn("day", utc_date("datetime"))
+    batch = good.withColumn("month", F.trunc(utc_date("datetime"), "month"))
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
-        touched = batch.select("timeframe", "day").distinct()
-        merged = M.upsert_candles(stored.join(touched, ["timeframe", "day"], "left_semi").drop("day"),
-                                  batch.drop("day")).withColumn("day", utc_date("datetime"))
+        touched = batch.select("timeframe", "month").distinct()
+        merged = M.upsert_candles(stored.join(touched, ["timeframe", "month"], "left_semi").drop("month"),
+                                  batch.drop("month")).withColumn("month", F.trunc(utc_date("datetime"), "month"))
         batch = cut_lineage(merged)
-    write_table(batch.repartitionByRange("timeframe", "day", "symbol"), path, partition_by=["timeframe", "day"])
+    write_table(batch, path, partition_by=["timeframe", "month"])
     write_table(bad, inp.work("candles_quarantine"))
     return spark.read.parquet(path).select("symbol", "timeframe", "timestamp", "datetime", *M.OHLCV, "fetched_at")
 
 
 def trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land trades once each, partitioned by UTC date; bad prints go to quarantine."""
+    """Land trades once each, partitioned by UTC date; bad prints go to quarantine.
+
+    The input is range-partitioned by trade id and the de-duplication reuses
+    that partitioning, so the table crosses the network once.  Exchange ids
+    grow with time, so each task holds a narrow time span and writes few
+    date folders."""
     inp = Inputs(spark, data_dir)
-    good, bad = M.trade_ingest(inp.trades())
+    good, bad = M.trade_ingest(inp.trades(), range_by_id=True)
     path = inp.work("trades")
-    write_table(good.repartitionByRange("date", "trade_id"), path, partition_by=["date"])
+    write_table(good, path, partition_by=["date"])
     write_table(bad, inp.work("trades_quarantine"))
     return spark.read.parquet(path).select("trade_id", "symbol", "ts", "price", "qty", "side", "received_at", "date")
 
