@@ -48,12 +48,11 @@ def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land trades once each, partitioned by UTC date; bad prints go to quarantine.
 
-    The input is range-partitioned by trade id and the de-duplication reuses
-    that partitioning, so the table crosses the network once.  Exchange ids
-    grow with time, so each task holds a narrow time span and writes few
-    date folders."""
+    The trades are range-partitioned by (date, trade id) and the
+    de-duplication reuses that partitioning, so the table crosses the
+    network once and each task writes a narrow span of date folders."""
     inp = Inputs(spark, data_dir)
-    good, bad = M.trade_ingest(inp.trades(), range_by_id=True)
+    good, bad = M.trade_ingest(inp.trades(), by_date=True)
     path = inp.work("trades")
     write_table(good, path, partition_by=["date"])
     write_table(bad, inp.work("trades_quarantine"))

@@ -89,10 +89,10 @@ def community_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land posts: typed, deduplicated versions partitioned by date; invalid
     rows to a quarantine table.  A rerun replaces the dates it lands.  The
-    posts are range-partitioned by id (ids grow with time), which the
-    de-duplication reuses, so the text crosses the network once."""
+    posts are range-partitioned by (date, id), which the de-duplication
+    reuses, so the text crosses the network once."""
     inp = Inputs(spark, data_dir)
-    good, bad = P.ingest_posts(inp.posts(), range_by_id=True)
+    good, bad = P.ingest_posts(inp.posts(), by_date=True)
     out, quarantine = inp.work("posts"), inp.work("posts_quarantine")
     write_table(good, out, partition_by=["date"])
     write_table(bad, quarantine)

@@ -74,11 +74,11 @@ def coin_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land tweets: one row per id, partitioned by UTC date; null ids or times
-    go to quarantine.  Reruns give the same table.  Range partitioning by id
-    (ids grow with time) serves both the de-duplication and the date layout
-    in one shuffle."""
+    go to quarantine.  Reruns give the same table.  Range partitioning by
+    (date, id) serves both the de-duplication and the date layout in one
+    shuffle."""
     inp = Inputs(spark, data_dir)
-    good, bad = T.ingest_tweets(inp.tweets(), range_by_id=True)
+    good, bad = T.ingest_tweets(inp.tweets(), by_date=True)
     out = inp.work("tweets")
     write_table(good, out, partition_by=["date"])
     write_table(bad, inp.work("tweets_quarantine"))
