@@ -42,12 +42,12 @@ def emotion_scores(chunks: DataFrame, scorer, labels=EMOTION_LABELS, keys=("date
                 for start in range(0, len(pdf), size):
                     part = pdf.iloc[start:start + size]
                     replies = model(part[text].tolist())
-                    rows = []
-                    for (_, r), reply in zip(part.iterrows(), replies):
-                        for lab, sc in (reply or {}).items():
-                            if lab in wanted:
-                                rows.append([r[k] for k in keys] + [lab, float(sc)])
-                    yield pd.DataFrame(rows, columns=keys + ["label", "score"])
+                    wide = pd.DataFrame([r or {} for r in replies], index=part.index)
+                    wide = wide[[c for c in wide.columns if c in wanted]]
+                    if wide.empty:
+                        continue
+                    long = part[keys].join(wide).melt(id_vars=keys, var_name="label", value_name="score")
+                    yield long.dropna(subset=["score"]).astype({"score": "float64"})
 
         return base.mapInPandas(run, out_schema)
     raise TypeError("scorer must be a ColumnScorer or a BatchScorer")

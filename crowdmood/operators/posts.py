@@ -80,13 +80,23 @@ def event_window_join(posts: DataFrame, windows: DataFrame) -> DataFrame:
 
 def daily_text(posts: DataFrame) -> DataFrame:
     """Each day's cleaned posts joined by single spaces, in (created_at,
-    post_id, post) order.  The whole day becomes one value, so use
-    :func:`crowdmood.operators.chunks.post_chunks` to cut it into model-sized
-    pieces without building the string."""
+    post_id, post) order, and the number of posts joined.
+
+    The whole day becomes one value, so it is built in two steps: posts are
+    joined per (day, second) first (the second leads the sort order, so
+    each piece is a contiguous run), then each day joins its at most 86,400
+    pieces in order.  No task sorts a whole day's posts.  The scoring path
+    uses :func:`crowdmood.operators.chunks.post_chunks` and never builds the
+    day string at all."""
+    second = F.floor(F.unix_micros("created_at") / 1_000_000)
     ordered = F.array_sort(F.collect_list(F.struct("created_at", "post_id", "post")))
-    return (posts.groupBy("date")
-            .agg(F.array_join(F.transform(ordered, lambda s: s["post"]), " ").alias("text"),
-                 F.count(F.lit(1)).alias("n_posts")))
+    pieces = (posts.groupBy("date", second.alias("_sec"))
+              .agg(F.array_join(F.transform(ordered, lambda s: s["post"]), " ").alias("_piece"),
+                   F.count(F.lit(1)).alias("_n")))
+    in_order = F.array_sort(F.collect_list(F.struct("_sec", "_piece")))
+    return (pieces.groupBy("date")
+            .agg(F.array_join(F.transform(in_order, lambda s: s["_piece"]), " ").alias("text"),
+                 F.sum("_n").alias("n_posts")))
 
 
 def distinct_words_approx(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
