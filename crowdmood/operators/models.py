@@ -61,21 +61,31 @@ def nearest_centre(col: str, centres) -> Column:
 
 
 def fit_kmeans(train: DataFrame, k: int = K, seed: int = 42, n_init: int = 10, max_iter: int = 300,
-               col: str = "features") -> tuple[list[list[float]], float]:
+               col: str = "features", parallel: int = 4) -> tuple[list[list[float]], float]:
     """Best of ``n_init`` k-means fits (seeds ``seed..seed+n_init-1``) by total
-    within-cluster squared distance; returns renumbered centres and the cost."""
+    within-cluster squared distance; returns renumbered centres and the cost.
+
+    The starts are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs over the same cached vectors.  The winner is the
+    lowest cost, ties to the earliest seed, so the result does not depend on
+    which job finishes first."""
+    from concurrent.futures import ThreadPoolExecutor
+
     require_distinct_rows(train, k, col)
     data = _vectors(train.select(col), col).select("_vec").persist()
     try:
-        best = None
-        for s in range(seed, seed + n_init):
+        data.count()
+
+        def fit(s):
             model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="_vec").fit(data)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[1]:
-                best = (model.clusterCenters(), cost)
+            return model.summary.trainingCost, s, model.clusterCenters()
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, n_init))) as pool:
+            fits = list(pool.map(fit, range(seed, seed + n_init)))
     finally:
         data.unpersist()
-    return ordered_centres(best[0]), float(best[1])
+    cost, _, centres = min(fits, key=lambda f: (f[0], f[1]))
+    return ordered_centres(centres), float(cost)
 
 
 def kmeans_labels(train: DataFrame, centres, col: str = "features", out: str = "cluster") -> DataFrame:
@@ -138,14 +148,15 @@ class ModelBundle:
 
 def train_bundle(features: DataFrame, seed: int = 42, n_init: int = 10, n_trees: int = 200) -> tuple[ModelBundle, DataFrame]:
     """Fit the scaler per symbol, k-means, logistic regression and forest on
-    the pooled standardised rows.  Returns the bundle and the labelled rows
-    (persisted; the caller may unpersist them)."""
-    stats = scaler_fit(features)
+    the pooled standardised rows.  The feature rows are materialised once in
+    the checkpoint folder and both the statistics and the scaled rows are
+    read from there.  Returns the bundle and the labelled rows (persisted;
+    the caller may unpersist them)."""
     from ..session import cut_lineage
 
-    stats = cut_lineage(stats)
-    train = scaler_apply(features.select("symbol", "date", *FEATURE_COLUMNS), stats).select("symbol", "date", "features")
-    train = cut_lineage(train)
+    rows = cut_lineage(features.select("symbol", "date", *FEATURE_COLUMNS))
+    stats = cut_lineage(scaler_fit(rows))
+    train = cut_lineage(scaler_apply(rows, stats).select("symbol", "date", "features"))
     centres, cost = fit_kmeans(train, seed=seed, n_init=n_init)
     labelled = kmeans_labels(train, centres).persist()
     lr = fit_logistic(labelled)

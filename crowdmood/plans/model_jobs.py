@@ -17,6 +17,7 @@ from ..sources.tables import path_exists, read_written, write_table
 from .bias_jobs import build_event_history
 from .feature_jobs import feature_rows
 from .inputs import Inputs
+from ..session import cut_lineage
 
 UTC = dt.timezone.utc
 TRAIN_START = dt.date(2025, 6, 1)
@@ -31,24 +32,21 @@ def training_rows(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None) -
 
 
 def _standardised(feats: DataFrame) -> DataFrame:
-    from ..session import cut_lineage
-
-    stats = cut_lineage(Fe.scaler_fit(feats))
-    return Fe.scaler_apply(feats.select("symbol", "date", *Fe.FEATURE_COLUMNS), stats).select("symbol", "date", "features")
+    """Pooled training rows z-scored with their own per-coin statistics; the
+    feature rows are materialised once and read for both steps."""
+    rows = cut_lineage(feats.select("symbol", "date", *Fe.FEATURE_COLUMNS))
+    stats = cut_lineage(Fe.scaler_fit(rows))
+    return Fe.scaler_apply(rows, stats).select("symbol", "date", "features")
 
 
 def kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means pseudo-labels for the pooled standardised training rows."""
-    from ..session import cut_lineage
-
     train = cut_lineage(_standardised(training_rows(Inputs(spark, data_dir))))
     centres, _ = Mo.fit_kmeans(train)
     return Mo.kmeans_labels(train, centres).select("symbol", "date", "cluster")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..session import cut_lineage
-
     train = cut_lineage(_standardised(training_rows(Inputs(spark, data_dir))))
     centres, _ = Mo.fit_kmeans(train)
     return cut_lineage(Mo.kmeans_labels(train, centres))
@@ -74,21 +72,31 @@ def bundle_path(inp: Inputs, start=TRAIN_START, end=TRAIN_END, tag: str = "archi
     return inp.work("model_bundle", f"{tag}-{start.isoformat()}-{end.isoformat()}")
 
 
-def fit_and_save(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None, tag: str = "archive") -> str:
-    bundle, labelled = Mo.train_bundle(training_rows(inp, start, end, history))
+def fit_and_save(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None, tag: str = "archive",
+                 features: DataFrame | None = None) -> str:
+    """Fit the bundle on the feature rows of ``[start, end]`` (``features``
+    when the caller already has them) and save it; returns its folder."""
+    rows = training_rows(inp, start, end, history) if features is None else features
+    bundle, labelled = Mo.train_bundle(rows)
     path = bundle_path(inp, start, end, tag)
     bundle.save(path)
     labelled.unpersist()
     return path
 
 
-def load_or_train(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None, tag: str = "archive") -> Mo.ModelBundle:
+def load_or_train(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None, tag: str = "archive",
+                  features: DataFrame | None = None) -> Mo.ModelBundle:
+    """The saved bundle for this input and training range, fitted first if absent."""
     path = bundle_path(inp, start, end, tag)
     if not path_exists(inp.spark, f"{path}/forest"):
-        fit_and_save(inp, start, end, history, tag)
+        fit_and_save(inp, start, end, history, tag, features)
     return Mo.ModelBundle.load(inp.spark, path)
 
 
+def _in_range(rows: DataFrame, start, end) -> DataFrame:
+    return rows.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end)))
+
+
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the bundle; returns one row describing it."""
     inp = Inputs(spark, data_dir)
@@ -101,10 +109,13 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_trade_signal(spark: SparkSession, data_dir: str, as_of=AS_OF, pick: str = "earliest") -> DataFrame:
     """One signal per coin for the last month, from the saved bundle; written
-    to the signals table."""
+    to the signals table.  A coin-day's feature row does not depend on the
+    range it is built in, so the month's rows are built once and the
+    training rows (if a fit is needed) are taken from them."""
     inp = Inputs(spark, data_dir)
-    bundle = load_or_train(inp)
-    signals = Si.predict_trade_signal(feature_rows(inp, SCORE_START, SCORE_END), bundle, as_of, pick)
+    scoring = cut_lineage(feature_rows(inp, SCORE_START, SCORE_END))
+    bundle = load_or_train(inp, features=_in_range(scoring, TRAIN_START, TRAIN_END))
+    signals = Si.predict_trade_signal(scoring, bundle, as_of, pick)
     out = inp.work("signals")
     write_table(signals, out)
     return read_written(spark, out, schemas.SIGNALS)
@@ -136,9 +147,9 @@ def daily_signal_run(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     the same signals."""
     inp = Inputs(spark, data_dir)
     history = spark.read.parquet(build_event_history(inp))
-    bundle = load_or_train(inp, history=history, tag="events")
-    feats = feature_rows(inp, SCORE_START, SCORE_END, history=history)
-    signals = Si.predict_trade_signal(feats, bundle, as_of)
+    scoring = cut_lineage(feature_rows(inp, SCORE_START, SCORE_END, history=history))
+    bundle = load_or_train(inp, history=history, tag="events", features=_in_range(scoring, TRAIN_START, TRAIN_END))
+    signals = Si.predict_trade_signal(scoring, bundle, as_of)
     out = inp.work("daily_signals")
     write_table(signals, out)
     return read_written(spark, out, schemas.SIGNALS)
