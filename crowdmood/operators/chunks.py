@@ -6,7 +6,8 @@ that string per day puts a whole day in one task, so :func:`post_chunks`
 computes the same chunks from the posts directly: a two-level running sum of
 token counts gives every post its token offset within the day, each post is
 cut where it crosses a multiple of ``m``, and the pieces are grouped by
-(date, chunk_no).  No group ever holds more than ``m`` tokens.
+(date, chunk_no).  No group ever holds more than ``m`` tokens, and repeated
+posts are counted, not carried, through the ordering steps.
 """
 
 from __future__ import annotations
@@ -24,18 +25,26 @@ def post_chunks(posts: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     m = int(max_tokens)
     if m <= 0:
         raise ValueError("max_tokens must be positive")
-    p = (posts.filter(F.col("post").isNotNull() & (F.col("post") != ""))
-         .select("date", "created_at", "post_id", "post", F.size(whitespace_tokens("post")).alias("n")))
+    rows = posts.filter(F.col("post").isNotNull() & (F.col("post") != ""))
+    # Repeated posts collapse map-side to one row with a copy count, so a
+    # huge group of copies never reaches the ordering windows below.
+    versions = (rows.groupBy("date", "created_at", "post_id", "post").agg(F.count(F.lit(1)).alias("copies"))
+                .withColumn("n", F.size(whitespace_tokens("post"))))
+    span = F.col("n") * F.col("copies")
     before = Window.unboundedPreceding
     # Level 1: token totals per (date, second) and their running offset within the day.
-    per_second = p.groupBy("date", "created_at").agg(F.sum("n").alias("sec_n"))
+    per_second = versions.groupBy("date", "created_at").agg(F.sum(span).alias("sec_n"))
     w_day = Window.partitionBy("date").orderBy("created_at").rowsBetween(before, -1)
     per_second = per_second.select("date", "created_at",
                                    F.coalesce(F.sum("sec_n").over(w_day), F.lit(0)).alias("sec_off"))
-    # Level 2: offset of each post within its second.
+    # Level 2: offset of each distinct post version within its second.
     w_sec = Window.partitionBy("date", "created_at").orderBy("post_id", "post").rowsBetween(before, -1)
-    p = p.withColumn("in_off", F.coalesce(F.sum("n").over(w_sec), F.lit(0)))
-    p = p.join(per_second, ["date", "created_at"], "inner").withColumn("off", F.col("sec_off") + F.col("in_off"))
+    v = versions.withColumn("in_off", F.coalesce(F.sum(span).over(w_sec), F.lit(0)))
+    v = v.join(per_second, ["date", "created_at"], "inner")
+    # Each copy follows the previous one.
+    p = v.select("date", "post", "n", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("k"),
+                 (F.col("sec_off") + F.col("in_off")).alias("base"))
+    p = p.withColumn("off", F.col("base") + F.col("k") * F.col("n"))
     first = F.floor(F.col("off") / m)
     last = F.floor((F.col("off") + F.col("n") - 1) / m)
     pieces = p.select("date", "post", "off", "n", F.explode(F.sequence(first, last)).alias("chunk_no"))

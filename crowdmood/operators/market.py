@@ -133,29 +133,24 @@ def _valid_trade(price: Column, qty: Column) -> Column:
     return F.coalesce(good_price & good_qty, F.lit(False))
 
 
-def _one_per_trade(trades: DataFrame, by_date: bool = False) -> DataFrame:
-    """One row per trade id.  A replay is a copy of the whole row, so an id's
-    date is fixed and rows are grouped by (date, trade_id); with ``by_date``
-    they are range-partitioned on that key first and the grouping reuses it."""
-    dated = trades.withColumn("date", utc_date("ts"))
-    if by_date:
-        dated = dated.repartitionByRange("date", "trade_id")
-    one = dated.groupBy("date", "trade_id").agg(
+def _one_per_trade(trades: DataFrame) -> DataFrame:
+    """One row per trade id; partial aggregation collapses replays map-side,
+    so even an id replayed a great many times never lands in one task whole."""
+    one = trades.groupBy("trade_id").agg(
         F.min_by(F.struct("symbol", "ts", "price", "qty", "side", "received_at"),
                  F.struct("received_at", "price")).alias("r"))
-    return one.select("trade_id", "r.symbol", "r.ts", "r.price", "r.qty", "r.side", "r.received_at", "date")
+    return one.select("trade_id", "r.symbol", "r.ts", "r.price", "r.qty", "r.side", "r.received_at",
+                      utc_date(F.col("r.ts")).alias("date"))
 
 
-def trade_ingest(trades: DataFrame, by_date: bool = False) -> tuple[DataFrame, DataFrame]:
+def trade_ingest(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per trade id (earliest arrival, then smallest price, if replays
     ever differ), split into valid trades (price and quantity finite and
     positive) and quarantined ones, both with the trade's UTC date.
 
     The quarantine is de-duplicated on its own (a small filtered subset), so
-    it never costs a second pass over all trades.  With ``by_date`` the
-    valid side crosses the network once, range-partitioned by (date,
-    trade_id), and each task writes a narrow span of dates."""
-    good = _one_per_trade(trades, by_date).filter(_valid_trade(F.col("price"), F.col("qty")))
+    it never costs a second pass over all trades."""
+    good = _one_per_trade(trades).filter(_valid_trade(F.col("price"), F.col("qty")))
     bad = _one_per_trade(trades.filter(~_valid_trade(F.col("price"), F.col("qty"))))
     return good, bad
 

@@ -134,28 +134,23 @@ def community_daily_activity(raw_posts: DataFrame, keywords=DEFAULT_KEYWORDS, st
                  F.sum("all_empty").cast("long").alias("n_empty_after_clean")))
 
 
-def ingest_posts(raw_posts: DataFrame, by_date: bool = False) -> tuple[DataFrame, DataFrame]:
+def ingest_posts(raw_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, deduplicated posts and the rows set aside.
 
-    Rows equal in all five columns collapse to one; edits (same id, other
-    text) are separate versions.  A row is invalid if its id is null or empty,
-    its time null, NaN or infinite, or its title null.  Returns
-    ``(posts, quarantine)``; the quarantine keeps the raw columns and a reason
-    and is a plain filter of the input.  With ``by_date`` the valid rows are
-    range-partitioned by (date, post_id) before the de-duplication, which
-    reuses that partitioning: the text crosses the network once and each
-    task writes a narrow span of dates.
+    Rows equal in all five columns collapse to one (map-side first, in the
+    partial aggregation); edits (same id, other text) are separate versions.
+    A row is invalid if its id is null or empty, its time null, NaN or
+    infinite, or its title null.  Returns ``(posts, quarantine)``; the
+    quarantine keeps the raw columns and a reason and is a plain filter of
+    the input.
     """
     c = F.col("created_utc")
     reason = (F.when(F.col("post_id").isNull() | (F.col("post_id") == ""), F.lit("missing post_id"))
               .when(c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")), F.lit("bad created_utc"))
               .when(F.col("title").isNull(), F.lit("missing title")))
     tagged = raw_posts.select(*RAW_COLUMNS).withColumn("reason", reason)
-    valid = (tagged.filter(F.col("reason").isNull()).drop("reason")
-             .withColumn("date", utc_date_of_seconds("created_utc")))
-    if by_date:
-        valid = valid.repartitionByRange("date", "post_id")
-    good = valid.distinct().select("post_id", "community", seconds_to_timestamp(c).alias("created_at"),
-                                   "date", "title", "selftext")
+    good = (tagged.filter(F.col("reason").isNull()).drop("reason").distinct()
+            .select("post_id", "community", seconds_to_timestamp(c).alias("created_at"),
+                    utc_date_of_seconds("created_utc").alias("date"), "title", "selftext"))
     bad = tagged.filter(F.col("reason").isNotNull())
     return good, bad

@@ -161,23 +161,17 @@ def daily_tweet_sentiment(scored: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_tweets")))
 
 
-def ingest_tweets(raw_tweets: DataFrame, by_date: bool = False) -> tuple[DataFrame, DataFrame]:
+def ingest_tweets(raw_tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One typed row per tweet id (latest created_at, then greatest text, if
     copies ever differ) with its UTC date, and the rows set aside (null id or
-    null time, a plain filter of the input).
-
-    A repeated id is a copy of the whole row, so the id's date is fixed and
-    rows are grouped by (date, tweet_id).  With ``by_date`` they are
-    range-partitioned on that key first; the grouping reuses it, so the table
-    crosses the network once and each task writes a narrow span of dates."""
+    null time, a plain filter of the input).  Copies collapse map-side in the
+    partial aggregation, before any shuffle."""
     bad = raw_tweets.filter(F.col("tweet_id").isNull() | F.col("created_at").isNull()) \
         .withColumn("reason", F.when(F.col("tweet_id").isNull(), "missing tweet_id").otherwise("missing created_at"))
-    good = (raw_tweets.filter(F.col("tweet_id").isNotNull() & F.col("created_at").isNotNull())
-            .withColumn("date", utc_date("created_at")))
-    if by_date:
-        good = good.repartitionByRange("date", "tweet_id")
-    best = good.groupBy("date", "tweet_id").agg(
+    good = raw_tweets.filter(F.col("tweet_id").isNotNull() & F.col("created_at").isNotNull())
+    best = good.groupBy("tweet_id").agg(
         F.max(F.struct("created_at", "text", "lang", "is_retweet")).alias("r"))
     out = best.select("tweet_id", F.col("r.text").alias("text"), F.col("r.created_at").alias("created_at"),
-                      F.col("r.lang").alias("lang"), F.col("r.is_retweet").alias("is_retweet"), "date")
+                      F.col("r.lang").alias("lang"), F.col("r.is_retweet").alias("is_retweet"),
+                      utc_date(F.col("r.created_at")).alias("date"))
     return out, bad

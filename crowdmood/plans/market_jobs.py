@@ -48,13 +48,14 @@ def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land trades once each, partitioned by UTC date; bad prints go to quarantine.
 
-    The trades are range-partitioned by (date, trade id) and the
-    de-duplication reuses that partitioning, so the table crosses the
-    network once and each task writes a narrow span of date folders."""
+    Replays collapse map-side before the de-duplication shuffle, so a hot
+    replayed id never fills one task; the unique trades are then
+    range-partitioned by (date, trade id), so a busy day spreads over
+    several tasks and each task writes a narrow span of date folders."""
     inp = Inputs(spark, data_dir)
-    good, bad = M.trade_ingest(inp.trades(), by_date=True)
+    good, bad = M.trade_ingest(inp.trades())
     path = inp.work("trades")
-    write_table(good, path, partition_by=["date"])
+    write_table(good.repartitionByRange("date", "trade_id"), path, partition_by=["date"])
     write_table(bad, inp.work("trades_quarantine"))
     return spark.read.parquet(path).select("trade_id", "symbol", "ts", "price", "qty", "side", "received_at", "date")
 

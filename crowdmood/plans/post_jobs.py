@@ -88,12 +88,12 @@ def community_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land posts: typed, deduplicated versions partitioned by date; invalid
-    rows to a quarantine table.  A rerun replaces the dates it lands.  The
-    posts are range-partitioned by (date, id), which the de-duplication
-    reuses, so the text crosses the network once."""
+    rows to a quarantine table.  A rerun replaces the dates it lands.
+    Repeated rows collapse map-side before the de-duplication shuffle; the
+    unique versions are range-partitioned by (date, id) for the write."""
     inp = Inputs(spark, data_dir)
-    good, bad = P.ingest_posts(inp.posts(), by_date=True)
+    good, bad = P.ingest_posts(inp.posts())
     out, quarantine = inp.work("posts"), inp.work("posts_quarantine")
-    write_table(good, out, partition_by=["date"])
+    write_table(good.repartitionByRange("date", "post_id"), out, partition_by=["date"])
     write_table(bad, quarantine)
     return spark.read.parquet(out).select("post_id", "community", "created_at", "date", "title", "selftext")

@@ -74,12 +74,12 @@ def coin_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land tweets: one row per id, partitioned by UTC date; null ids or times
-    go to quarantine.  Reruns give the same table.  Range partitioning by
-    (date, id) serves both the de-duplication and the date layout in one
-    shuffle."""
+    go to quarantine.  Reruns give the same table.  Copies collapse
+    map-side before the de-duplication shuffle; the unique tweets are
+    range-partitioned by (date, id) so busy days spread over tasks."""
     inp = Inputs(spark, data_dir)
-    good, bad = T.ingest_tweets(inp.tweets(), by_date=True)
+    good, bad = T.ingest_tweets(inp.tweets())
     out = inp.work("tweets")
-    write_table(good, out, partition_by=["date"])
+    write_table(good.repartitionByRange("date", "tweet_id"), out, partition_by=["date"])
     write_table(bad, inp.work("tweets_quarantine"))
     return spark.read.parquet(out).select("tweet_id", "text", "created_at", "lang", "is_retweet", "date")
