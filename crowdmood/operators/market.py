@@ -106,6 +106,23 @@ def ohlcv_resample(rows: DataFrame, timeframe: str = "1h", ts: str = "ts", price
                       "open", "high", "low", "close", "volume", "n_trades")
 
 
+def resample_candles(candles: DataFrame, timeframe: str = "1d", source_timeframe: str | None = None) -> DataFrame:
+    """Coarser candles from finer ones, per (symbol, bucket): open of the
+    earliest candle, close of the latest, highest high, lowest low, summed
+    volume and the number of finer candles.  Buckets align with the epoch
+    (UTC), so hourly candles roll up into exact days.  A finer candle with a
+    null value leaves that value to the others (null-ignoring aggregates)."""
+    secs = timeframe_seconds(timeframe)
+    c = candles if source_timeframe is None else candles.filter(F.col("timeframe") == source_timeframe)
+    bucket = floor_timestamp("datetime", secs)
+    agg = c.groupBy("symbol", bucket.alias("datetime")).agg(
+        F.min_by("open", "datetime").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "datetime").alias("close"), F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("n_candles"))
+    return agg.select("symbol", F.lit(timeframe).alias("timeframe"), F.unix_millis("datetime").alias("timestamp"),
+                      "datetime", "open", "high", "low", "close", "volume", "n_candles")
+
+
 def latest_ticker(candles: DataFrame, as_of, timeframe: str = "1d") -> DataFrame:
     """Per symbol, the newest candle at or before ``as_of`` (nulls in it stay)."""
     c = candles.filter((F.col("timeframe") == timeframe) & (F.col("datetime") <= ts_literal(as_of)))

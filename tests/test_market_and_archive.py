@@ -117,3 +117,15 @@ def test_dynamic_overwrite_replaces_only_written_days(spark, scratch_dir):
     write_table(spark.createDataFrame([(dt.date(2024, 1, 2), 20)], "date date, v int"), path, partition_by=["date"])
     got = sorted((r.date.day, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, 1), (2, 20)]
+
+
+def test_resample_finer_candles(spark):
+    base = 1735689600000  # 2025-01-01 00:00 UTC
+    payloads = [f'[{base + h * 14400000}, {h + 1}, {h + 10}, {h}, {h + 2}, 1]' for h in range(8)]
+    rows = [("BTC/USDT", "4h", FETCHED, p) for p in payloads]
+    raw = spark.createDataFrame(rows, "symbol string, timeframe string, fetched_at timestamp, payload string")
+    candles, _ = M.candle_ingest(raw)
+    days = sorted(M.resample_candles(candles, "1d", source_timeframe="4h").collect(), key=lambda r: r.timestamp)
+    assert [(r.open, r.high, r.low, r.close, r.volume, r.n_candles) for r in days] == [
+        (1.0, 15.0, 0.0, 7.0, 6.0, 6), (7.0, 17.0, 6.0, 9.0, 2.0, 2)]
+    assert days[0].datetime == dt.datetime(2025, 1, 1) and days[0].timeframe == "1d"
