@@ -77,10 +77,18 @@ def posts_between_dates(raw_posts: DataFrame, start, end) -> DataFrame:
     return raw_posts.filter((F.col("created_utc") >= lo) & (F.col("created_utc") < hi))
 
 
-def daily_bias_of_posts(raw_posts: DataFrame, scorer=None, stop_words=None) -> DataFrame:
+def day_chunks(prepared: DataFrame, tokenizer=None) -> DataFrame:
+    """Chunks of each day's posts: whitespace tokens by default, or subword
+    tokens of a caller-supplied tokenizer factory."""
+    if tokenizer is None:
+        return chunks.post_chunks(prepared)
+    return chunks.subword_chunks(prepared, tokenizer)
+
+
+def daily_bias_of_posts(raw_posts: DataFrame, scorer=None, stop_words=None, tokenizer=None) -> DataFrame:
     """(date, bias, top_emotion, top_score) for every day with cleaned posts."""
     scorer = hash_scorer() if scorer is None else scorer
     prepared = P.prepare_posts(raw_posts, stop_words)
-    scores = emotions.emotion_scores(chunks.post_chunks(prepared), scorer)
+    scores = emotions.emotion_scores(day_chunks(prepared, tokenizer), scorer)
     top = emotions.top_emotion(emotions.emotion_means(scores))
     return emotions.bias_of_days(prepared, top)

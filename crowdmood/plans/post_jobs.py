@@ -15,7 +15,7 @@ from .. import schemas
 from ..functions.scorers import hash_scorer
 from ..operators import chunks, emotions, posts as P
 from ..sources.tables import read_written, write_table
-from .inputs import Inputs
+from .inputs import Inputs, day_chunks
 
 
 def clean_text(spark: SparkSession, data_dir: str, stop_words=None) -> DataFrame:
@@ -51,25 +51,30 @@ def daily_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.daily_text(P.prepare_posts(Inputs(spark, data_dir).posts()))
 
 
-def token_chunks(spark: SparkSession, data_dir: str, max_tokens: int = chunks.MAX_TOKENS) -> DataFrame:
-    """Chunks of each day's text, computed from the posts without building the day string."""
-    return chunks.post_chunks(P.prepare_posts(Inputs(spark, data_dir).posts()), max_tokens)
+def token_chunks(spark: SparkSession, data_dir: str, max_tokens: int = chunks.MAX_TOKENS, tokenizer=None) -> DataFrame:
+    """Chunks of each day's text, computed from the posts without building the
+    day string: whitespace tokens, or subword tokens of ``tokenizer`` (a
+    factory such as :func:`crowdmood.operators.chunks.file_tokenizer`)."""
+    prepared = P.prepare_posts(Inputs(spark, data_dir).posts())
+    if tokenizer is None:
+        return chunks.post_chunks(prepared, max_tokens)
+    return chunks.subword_chunks(prepared, tokenizer, max_tokens)
 
 
-def emotion_scores(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+def emotion_scores(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None) -> DataFrame:
     scorer = hash_scorer() if scorer is None else scorer
-    ch = chunks.post_chunks(P.prepare_posts(Inputs(spark, data_dir).posts()))
+    ch = day_chunks(P.prepare_posts(Inputs(spark, data_dir).posts()), tokenizer)
     return emotions.emotion_scores(ch, scorer)
 
 
-def daily_bias(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+def daily_bias(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None) -> DataFrame:
     """Daily bias of all posts.  The scored chunks are written first (scoring
     is the expensive step and is reused), then the bias table."""
     inp = Inputs(spark, data_dir)
     scorer = hash_scorer() if scorer is None else scorer
     prepared = P.prepare_posts(inp.posts())
     scores_path, bias_path = inp.work("chunk_scores"), inp.work("daily_bias")
-    scores = emotions.emotion_scores(chunks.post_chunks(prepared), scorer)
+    scores = emotions.emotion_scores(day_chunks(prepared, tokenizer), scorer)
     write_table(scores.repartitionByRange("date", "chunk_no"), scores_path, partition_by=None)
     stored = read_written(spark, scores_path, schemas.CHUNK_SCORES)
     top = emotions.top_emotion(emotions.emotion_means(stored))
