@@ -89,6 +89,9 @@ def daily_bias_of_posts(raw_posts: DataFrame, scorer=None, stop_words=None, toke
     """(date, bias, top_emotion, top_score) for every day with cleaned posts."""
     scorer = hash_scorer() if scorer is None else scorer
     prepared = P.prepare_posts(raw_posts, stop_words)
-    scores = emotions.emotion_scores(day_chunks(prepared, tokenizer), scorer)
+    # Every day with a cleaned post has at least one chunk, so the days are
+    # taken from the chunks and the posts are cleaned once.
+    ch = day_chunks(prepared, tokenizer)
+    scores = emotions.emotion_scores(ch, scorer)
     top = emotions.top_emotion(emotions.emotion_means(scores))
-    return emotions.bias_of_days(prepared, top)
+    return emotions.bias_of_days(ch, top)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.scorers import hash_scorer
 from ..operators import chunks, emotions, posts as P
+from ..session import cut_lineage
 from ..sources.tables import read_written, write_table
 from .inputs import Inputs, day_chunks
 
@@ -68,17 +69,19 @@ def emotion_scores(spark: SparkSession, data_dir: str, scorer=None, tokenizer=No
 
 
 def daily_bias(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None) -> DataFrame:
-    """Daily bias of all posts.  The scored chunks are written first (scoring
-    is the expensive step and is reused), then the bias table."""
+    """Daily bias of all posts.  The chunks are materialised once; their
+    scores are written (scoring is the expensive step and is reused), then
+    the bias table, whose days come from the chunks."""
     inp = Inputs(spark, data_dir)
     scorer = hash_scorer() if scorer is None else scorer
     prepared = P.prepare_posts(inp.posts())
     scores_path, bias_path = inp.work("chunk_scores"), inp.work("daily_bias")
-    scores = emotions.emotion_scores(day_chunks(prepared, tokenizer), scorer)
+    ch = cut_lineage(day_chunks(prepared, tokenizer))
+    scores = emotions.emotion_scores(ch, scorer)
     write_table(scores.repartitionByRange("date", "chunk_no"), scores_path, partition_by=None)
     stored = read_written(spark, scores_path, schemas.CHUNK_SCORES)
     top = emotions.top_emotion(emotions.emotion_means(stored))
-    bias = emotions.bias_of_days(prepared, top)
+    bias = emotions.bias_of_days(ch, top)
     write_table(bias, bias_path)
     return read_written(spark, bias_path, schemas.DAILY_BIAS)
 

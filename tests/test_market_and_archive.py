@@ -1,4 +1,8 @@
-"""Candle decoding and landing, trades, resampling, and the bias archive."""
+"""Candle decoding and landing, trades, resampling, and the bias archive.
+
+The candles (including the deliberately malformed payloads), trades and
+archive rows below are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,4 +1,7 @@
-"""Properties of the fitted models: k-means labels, probabilities and the saved bundle."""
+"""Properties of the fitted models: k-means labels, probabilities and the saved bundle.
+
+The feature rows below are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,5 +1,8 @@
 """Streaming jobs: files arriving over time, restarts from the checkpoint and
-a re-run of the last batch give each row once."""
+a re-run of the last batch give each row once.
+
+The posts, tweets and trades below are made up for the tests.
+"""
 
 import datetime as dt
 import glob

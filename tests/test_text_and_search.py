@@ -1,4 +1,7 @@
-"""Hand-derived cases for text cleaning, keyword search and coin search terms."""
+"""Hand-derived cases for text cleaning, keyword search and coin search terms.
+
+The posts, tweets and coins below are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
