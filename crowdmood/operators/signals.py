@@ -67,3 +67,27 @@ def predict_trade_signal(features: DataFrame, bundle: ModelBundle, as_of, pick:
     """One signal per coin for its earliest (or latest) feature day."""
     chosen = signal_day(features, pick)
     return signal_record(score_rows(chosen, bundle), as_of)
+
+
+def signal_outcomes(signals: DataFrame, prices: DataFrame, horizons=(1, 3, 7)) -> DataFrame:
+    """Each signal (symbol, date, signal) with the close on its day and
+    ``horizons`` days later, the forward returns, and whether a BUY was
+    followed by a rise (a SELL by a fall); HOLD and missing prices give null.
+
+    Every signal is expanded to its target days and joined once to the daily
+    prices on (symbol, day), then folded back per signal, so there is one
+    equi-join on a selective key and no per-coin pairing."""
+    hs = [0] + [int(h) for h in horizons]
+    targets = signals.select("symbol", "date", "signal",
+                             F.explode(F.array(*[F.lit(h) for h in hs])).alias("h"))
+    targets = targets.withColumn("target", F.date_add("date", F.col("h")))
+    px = prices.select("symbol", F.col("date").alias("target"), "price")
+    joined = targets.join(px, ["symbol", "target"], "left")
+    out = joined.groupBy("symbol", "date", "signal").agg(
+        *[F.max(F.when(F.col("h") == h, F.col("price"))).alias(f"price_{h}d") for h in hs])
+    for h in hs[1:]:
+        ret = F.when(F.col("price_0d") > 0, F.col(f"price_{h}d") / F.col("price_0d") - 1)
+        out = out.withColumn(f"return_{h}d", ret)
+        out = out.withColumn(f"hit_{h}d", F.when(F.col("signal") == "BUY", ret > 0)
+                             .when(F.col("signal") == "SELL", ret < 0))
+    return out.withColumnRenamed("price_0d", "price")

@@ -141,6 +141,15 @@ def signal_backfill(spark: SparkSession, data_dir: str, first=dt.date(2025, 6, 2
     return spark.read.parquet(out).select("symbol", "date", "signal", "confidence", "predicted_cluster", "source")
 
 
+def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfilled daily signals next to the coin's close 1, 3 and 7 days
+    later: forward returns and whether each BUY or SELL call was followed by
+    the expected move, for reviewing the signals against the market."""
+    inp = Inputs(spark, data_dir)
+    signals = signal_backfill(spark, data_dir).select("symbol", "date", "signal")
+    return Si.signal_outcomes(signals, inp.daily_prices())
+
+
 def daily_signal_run(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Build or resume the event history, train on it, and write today's
     signals for every coin.  Reruns append nothing to the archive and give
