@@ -133,3 +133,23 @@ def test_resample_finer_candles(spark):
     assert [(r.open, r.high, r.low, r.close, r.volume, r.n_candles) for r in days] == [
         (1.0, 15.0, 0.0, 7.0, 6.0, 6), (7.0, 17.0, 6.0, 9.0, 2.0, 2)]
     assert days[0].datetime == dt.datetime(2025, 1, 1) and days[0].timeframe == "1d"
+
+
+def test_csv_and_json_sources_round_trip(spark, scratch_dir):
+    """Tweets and posts read back from CSV (quoted text spanning lines) and
+    JSON with their declared schemas."""
+    from crowdmood.sources import tables
+
+    tweets = [(1, 'gm "frens"\nto the moon', dt.datetime(2025, 6, 1, 9, 30), "en", False),
+              (2, "plain, with comma", dt.datetime(2025, 6, 2), None, True)]
+    df = spark.createDataFrame(tweets, "tweet_id long, text string, created_at timestamp, lang string, "
+                                       "is_retweet boolean")
+    csv_path, json_path = os.path.join(scratch_dir, "tweets_csv"), os.path.join(scratch_dir, "posts_json")
+    df.coalesce(1).write.option("header", True).option("escape", '"').csv(csv_path)
+    back = tables.read_tweets(spark, csv_path, fmt="csv").orderBy("tweet_id").collect()
+    assert [tuple(r) for r in back] == tweets
+    posts = [("a", "CryptoMarkets", 1.5, "moon", None), ("b", "Other", 2.0, "t", "body")]
+    spark.createDataFrame(posts, "post_id string, community string, created_utc double, title string, "
+                                 "selftext string").write.json(json_path)
+    kept = tables.read_posts(spark, json_path, fmt="json", communities=["CryptoMarkets"]).collect()
+    assert [tuple(r) for r in kept] == [posts[0]]
