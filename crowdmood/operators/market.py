@@ -123,6 +123,22 @@ def resample_candles(candles: DataFrame, timeframe: str = "1d", source_timeframe
                       "datetime", "open", "high", "low", "close", "volume", "n_candles")
 
 
+def daily_returns(prices: DataFrame, window: int = 7) -> DataFrame:
+    """Per coin and day: the close-to-close return against the coin's
+    previous daily close, and the realized volatility (sample standard
+    deviation) of the last ``window`` returns, null until that many exist.
+
+    The ordering window is per coin over its daily closes, which grow with
+    the calendar, not with the volume of trades behind them."""
+    w = Window.partitionBy("symbol").orderBy("date")
+    prev = F.lag("price").over(w)
+    ret = prices.select("symbol", "date", "price",
+                        F.when(prev > 0, F.col("price") / prev - 1).alias("daily_return"))
+    span = w.rowsBetween(-(int(window) - 1), 0)
+    vol = F.when(F.count("daily_return").over(span) == int(window), F.stddev_samp("daily_return").over(span))
+    return ret.withColumn(f"volatility_{int(window)}d", vol)
+
+
 def latest_ticker(candles: DataFrame, as_of, timeframe: str = "1d") -> DataFrame:
     """Per symbol, the newest candle at or before ``as_of`` (nulls in it stay)."""
     c = candles.filter((F.col("timeframe") == timeframe) & (F.col("datetime") <= ts_literal(as_of)))

@@ -68,6 +68,11 @@ def ohlcv_resample(spark: SparkSession, data_dir: str, timeframe: str = "1h") ->
     return M.ohlcv_resample(Inputs(spark, data_dir).valid_trades(), timeframe)
 
 
+def daily_returns(spark: SparkSession, data_dir: str, window: int = 7) -> DataFrame:
+    """Daily close-to-close returns and 7-day realized volatility per coin."""
+    return M.daily_returns(Inputs(spark, data_dir).daily_prices(), window)
+
+
 def latest_ticker(spark: SparkSession, data_dir: str, as_of=dt.datetime(2025, 3, 15, tzinfo=UTC)) -> DataFrame:
     return M.latest_ticker(Inputs(spark, data_dir).candles(), as_of)
 

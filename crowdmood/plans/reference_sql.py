@@ -384,6 +384,14 @@ SELECT symbol, time_bucket(INTERVAL 1 MINUTE, ts) AS datetime,
        arg_max(price, (ts, trade_id)) AS close, sum(qty) AS volume, count(*) AS n_trades
 FROM counted GROUP BY ALL"""
 
+DAILY_RETURNS_SQL = f"""
+WITH {_CANDLES},
+lagged AS (SELECT symbol, date, price, lag(price) OVER (PARTITION BY symbol ORDER BY date) AS prev FROM prices),
+ret AS (SELECT symbol, date, price, CASE WHEN prev > 0 THEN price / prev - 1 END AS daily_return FROM lagged)
+SELECT symbol, date, price, daily_return,
+       CASE WHEN count(daily_return) OVER w = 7 THEN stddev_samp(daily_return) OVER w END AS volatility_7d
+FROM ret WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
 SYMBOL_FORMS_SQL = "SELECT symbol, split_part(symbol, '/', 1) AS base, replace(symbol, '/', '') AS exchange_symbol FROM coins"
 
 # ---------------------------------------------------------------- bias archive and replies
