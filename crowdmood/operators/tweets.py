@@ -43,30 +43,38 @@ def term_keys(coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
             .groupBy("symbol", "key").agg((F.min("slang") == 1).alias("slang_only")))
 
 
+def _eligible(raw_tweets: DataFrame) -> DataFrame:
+    """English original tweets with an id."""
+    return raw_tweets.filter((F.col("lang") == "en") & (F.col("is_retweet") == F.lit(False))
+                             & F.col("tweet_id").isNotNull())
+
+
 def _matches(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
+    """(symbol, tweet_id, slang_only) for every coin a tweet mentions.  Only
+    ids and match keys move here, never the text: a slang tweet matches every
+    coin, and its text should not cross the network once per coin."""
     keys = small_side(term_keys(coins, slang))
-    eligible = raw_tweets.filter((F.col("lang") == "en") & (F.col("is_retweet") == F.lit(False))
-                                 & F.col("tweet_id").isNotNull())
     toks = F.array_distinct(F.filter(F.transform(tweet_tokens("text"), lambda t: match_key(t)),
                                      lambda k: k != ""))
-    exploded = eligible.select("tweet_id", "text", "created_at", F.explode(toks).alias("key"))
-    return exploded.join(keys, "key", "inner")
+    exploded = _eligible(raw_tweets).select("tweet_id", F.explode(toks).alias("key"))
+    return (exploded.join(keys, "key", "inner")
+            .groupBy("symbol", "tweet_id").agg(F.min(F.col("slang_only").cast("int")).alias("slang_only")))
 
 
 def tweet_search(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
     """English original tweets mentioning each coin by a term, one row per
     (symbol, tweet_id).  Tokens are runs of letters, digits and '#'; a token
     matches a term after trimming, dropping one leading '#' and ignoring case.
-    Repeated tweet rows (same id) collapse in the same shuffle that removes
-    repeated matches."""
-    return _matches(raw_tweets, coins, slang).select(*SEARCH_COLUMNS).dropDuplicates(["symbol", "tweet_id"])
+    Repeated tweet rows (same id) collapse map-side; the text joins the
+    matches once per tweet, after the matching."""
+    tweets = _eligible(raw_tweets).select("tweet_id", "text", "created_at").dropDuplicates(["tweet_id"])
+    return _matches(raw_tweets, coins, slang).join(tweets, "tweet_id", "inner").select(*SEARCH_COLUMNS)
 
 
 def coin_mention_counts(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
     """Per (symbol, UTC day): distinct matching tweets, and those matching only through slang."""
-    per_tweet = (_matches(raw_tweets, coins, slang)
-                 .groupBy("symbol", "tweet_id")
-                 .agg(F.min("created_at").alias("created_at"), F.min(F.col("slang_only").cast("int")).alias("slang_only")))
+    times = _eligible(raw_tweets).groupBy("tweet_id").agg(F.min("created_at").alias("created_at"))
+    per_tweet = _matches(raw_tweets, coins, slang).join(times, "tweet_id", "inner")
     return (per_tweet.groupBy("symbol", utc_date("created_at").alias("date"))
             .agg(F.count(F.lit(1)).alias("n_tweets"), F.sum("slang_only").cast("long").alias("n_slang_only")))
 
