@@ -37,3 +37,25 @@ def test_daily_signal_run_is_idempotent(spark):
 def test_too_few_training_rows_fail_the_job(spark):
     with pytest.raises(ValueError, match="distinct training rows"):
         model_jobs.daily_signal_run(spark, os.path.join(data_root(), "sf0.001"))
+
+
+def test_results_do_not_depend_on_row_order_or_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from crowdmood.operators import market as M, tweets as T
+    from crowdmood.plans.inputs import Inputs, daily_bias_of_posts
+
+    inp = Inputs(spark, os.path.join(data_root(), "odd"))
+
+    def shuffled(df):
+        return df.orderBy(F.rand(seed=5)).repartition(7)
+
+    posts = inp.posts()
+    assert norm_rows(daily_bias_of_posts(posts).collect()) == \
+        norm_rows(daily_bias_of_posts(shuffled(posts)).collect())
+    tweets, coins = inp.tweets(), inp.coins()
+    assert norm_rows(T.tweet_search(tweets, coins).collect()) == \
+        norm_rows(T.tweet_search(shuffled(tweets), coins).collect())
+    trades = inp.trades()
+    assert norm_rows(M.ohlcv_resample(M.trade_ingest(trades)[0]).collect()) == \
+        norm_rows(M.ohlcv_resample(M.trade_ingest(shuffled(trades))[0]).collect())
