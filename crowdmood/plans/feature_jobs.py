@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import NO_ADVICE
 from ..operators import features as Fe, similarity as S, tweets as T
 from ..operators.signals import signal_day as pick_day
+from ..session import cut_lineage
 from ..sources.tables import write_table
 from .inputs import Inputs, daily_bias_of_posts, posts_between_dates
 from .tweet_jobs import RANGE_END, RANGE_START, scored_range
@@ -84,9 +85,11 @@ def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-coin z-scores of the six features; the statistics are stored."""
+    """Per-coin z-scores of the six features; the statistics are stored.  The
+    feature rows are materialised once and read for both the fit and the
+    scaling."""
     inp = Inputs(spark, data_dir)
-    feats = feature_rows(inp)
+    feats = cut_lineage(feature_rows(inp).select("symbol", "date", *Fe.FEATURE_COLUMNS))
     stats_path = inp.work("scaler_stats")
     write_table(Fe.scaler_fit(feats), stats_path)
     return Fe.scaler_apply(feats, spark.read.parquet(stats_path)).select("symbol", "date", "features")
