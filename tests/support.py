@@ -21,6 +21,17 @@ def scale_dir(sf: str) -> str:
     return os.path.join(data_root(), f"sf{sf}")
 
 
+def data_folder(name: str) -> str:
+    """A folder beside the scale folders; the test is skipped when it is absent
+    (the small copy with nulls and repeated keys is optional)."""
+    import pytest
+
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder in TEST_DATA_DIR")
+    return path
+
+
 def duck_connect(data_dir: str):
     import duckdb
 

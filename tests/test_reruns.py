@@ -7,7 +7,7 @@ import os
 import pytest
 
 from crowdmood.plans import bias_jobs, market_jobs, model_jobs, post_jobs, tweet_jobs
-from support import data_root, norm_rows
+from support import data_folder, data_root, norm_rows
 
 JOBS = [post_jobs.post_ingest, tweet_jobs.tweet_ingest, market_jobs.trade_ingest, market_jobs.candle_ingest,
         bias_jobs.bias_archive_append, bias_jobs.event_history_build, post_jobs.daily_bias,
@@ -45,7 +45,7 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark):
     from crowdmood.operators import market as M, tweets as T
     from crowdmood.plans.inputs import Inputs, daily_bias_of_posts
 
-    inp = Inputs(spark, os.path.join(data_root(), "odd"))
+    inp = Inputs(spark, data_folder("odd"))
 
     def shuffled(df):
         return df.orderBy(F.rand(seed=5)).repartition(7)
