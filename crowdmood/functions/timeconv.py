@@ -84,6 +84,25 @@ def to_epoch_millis(ts) -> Column:
     return F.unix_millis(ts)
 
 
+def date_to_epoch_millis(d) -> Column:
+    """Epoch milliseconds of 00:00:00 UTC on a date column."""
+    d = F.col(d) if isinstance(d, str) else d
+    return F.unix_date(d).cast("long") * (SECONDS_PER_DAY * 1000)
+
+
+def iso_to_timestamp(text) -> Column:
+    """An ISO-8601 string (``2024-01-01T12:00:00Z``, with an offset, or a bare
+    date or time read as UTC) as a timestamp; text that is not a time gives
+    null.  A value without a zone is read as UTC whatever the session zone."""
+    t = F.col(text) if isinstance(text, str) else text
+    t = F.trim(t)
+    zoned = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    date_only = t.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    return (F.when(zoned, t.try_cast("timestamp"))
+            .when(date_only, F.concat(t, F.lit("T00:00:00Z")).try_cast("timestamp"))
+            .otherwise(F.concat(t, F.lit("Z")).try_cast("timestamp")))
+
+
 TIMEFRAMES = {"1m": 60, "5m": 300, "15m": 900, "1h": 3600, "4h": 14_400, "1d": 86_400}
 
 

@@ -153,3 +153,26 @@ def test_csv_and_json_sources_round_trip(spark, scratch_dir):
                                  "selftext string").write.json(json_path)
     kept = tables.read_posts(spark, json_path, fmt="json", communities=["CryptoMarkets"]).collect()
     assert [tuple(r) for r in kept] == [posts[0]]
+
+
+def test_time_conversions(spark):
+    from crowdmood.functions import timeconv as tc
+
+    df = spark.createDataFrame([(1704067200.5, 1704067200500, "2024-01-01T00:00:00Z", dt.date(2024, 1, 2))],
+                               "s double, ms long, iso string, d date")
+    row = df.select(tc.seconds_to_timestamp(F.col("s")).alias("a"), tc.millis_to_timestamp(F.col("ms")).alias("b"),
+                    tc.utc_date_of_seconds("s").alias("c"), tc.date_to_epoch_millis("d").alias("e"),
+                    tc.to_epoch_millis(tc.millis_to_timestamp(F.col("ms"))).alias("f")).first()
+    assert row.a == row.b == dt.datetime(2024, 1, 1, 0, 0, 0, 500000)
+    assert row.c == dt.date(2024, 1, 1)
+    assert row.e == 1704153600000 and row.f == 1704067200500
+    isos = spark.createDataFrame([("2024-01-01T00:00:00Z",), ("2024-01-01T02:00:00+02:00",), ("2024-01-01 00:00:00",),
+                                  ("2024-01-01",), ("not a time",)], "t string")
+    got = [r.x for r in isos.select(tc.iso_to_timestamp("t").alias("x")).collect()]
+    assert got == [dt.datetime(2024, 1, 1)] * 4 + [None]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = [r.x for r in isos.select(F.unix_micros(tc.iso_to_timestamp("t")).alias("x")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == [1704067200000000] * 4 + [None]
