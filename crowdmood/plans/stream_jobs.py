@@ -26,4 +26,5 @@ def tweet_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return candles_from_trades(spark, inp.path("trades"), inp.work("stream_candles_1m"),
-                               inp.work("stream_late_trades"), inp.work("checkpoints", "trade_candles_stream"))
+                               inp.work("stream_late_trades"), inp.work("checkpoints", "trade_candles_stream"),
+                               finished_table=inp.work("stream_finished_candles_1m"))

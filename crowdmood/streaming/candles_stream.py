@@ -8,7 +8,8 @@ streaming aggregation whose state is evicted once the watermark passes.
 Each batch's updated minutes are upserted into the candle table: the touched
 days are rewritten from the stored rows plus the updates, so a re-run batch
 writes the same values again.  A minute is final once the watermark (10
-minutes behind the newest trade time) has passed it.
+minutes behind the newest trade time) has passed it; final minutes are also
+appended, once each, to a table of finished minutes.
 """
 
 from __future__ import annotations
@@ -35,21 +36,61 @@ def _lateness_ok(max_late_seconds: int):
     return (F.unix_micros("received_at") - F.unix_micros("ts")) <= max_late_seconds * 1_000_000
 
 
-def upsert_minutes(updates: DataFrame, table: str) -> None:
+def upsert_minutes(updates: DataFrame, table: str, finished_table: str | None = None,
+                   max_late_seconds: int = 600) -> None:
+    """Upsert the batch's updated minutes into the candle table (the touched
+    days are rewritten from the stored rows plus the updates), then append
+    the minutes that have become final to ``finished_table``."""
     spark = updates.sparkSession
     rows = updates.select(F.col("symbol"), F.col("window.start").alias("datetime"), "open", "high", "low",
                           "close", "volume", "n_trades").withColumn("day", utc_date("datetime"))
+    rows = cut_lineage(rows)
+    newest = rows.agg(F.max(F.unix_micros("datetime"))).first()[0]
+    merged = rows
     if path_exists(spark, table):
         stored = spark.read.parquet(table).join(rows.select("day").distinct(), "day", "left_semi")
         keep = stored.join(rows.select("symbol", "datetime"), ["symbol", "datetime"], "left_anti")
-        rows = keep.select(*CANDLE_COLUMNS, "day").unionByName(rows)
-    rows = cut_lineage(rows)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = keep.select(*CANDLE_COLUMNS, "day").unionByName(rows)
+    merged = cut_lineage(merged)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
+    if finished_table is not None and newest is not None:
+        append_finished_minutes(spark, table, finished_table, newest, max_late_seconds)
+
+
+def append_finished_minutes(spark: SparkSession, table: str, finished_table: str, newest_micros: int,
+                            max_late_seconds: int) -> None:
+    """Append the minutes that can no longer change.
+
+    ``newest_micros`` is the start (epoch microseconds) of the newest minute
+    this batch touched, so ``newest - lateness`` is at or below the stream's
+    watermark: a minute ending by then receives no more trades.  Minutes
+    become final in time order, so the new ones are those after the newest
+    minute already appended; a re-run batch therefore appends nothing twice."""
+    cutoff = int(newest_micros) - (int(max_late_seconds) + 60) * 1_000_000
+    done = None
+    if path_exists(spark, finished_table):
+        done = spark.read.parquet(finished_table).agg(F.max(F.unix_micros("datetime"))).first()[0]
+    if done is not None and done >= cutoff:
+        return
+    micros = F.unix_micros("datetime")
+    cand = spark.read.parquet(table).filter(micros <= F.lit(cutoff))
+    if done is not None:
+        first_day = F.date_from_unix_date(F.lit(int(done // 86_400_000_000)))
+        cand = cand.filter((F.col("day") >= first_day) & (micros > F.lit(int(done))))
+    cand = cut_lineage(cand)
+    if cand.isEmpty():
+        return
+    cand.write.mode("append").partitionBy("day").parquet(finished_table)
 
 
 def trade_candles_stream(spark: SparkSession, source: str, candle_table: str, late_table: str, checkpoint: str,
-                         max_late_seconds: int = 600, max_files: int | None = None) -> DataFrame:
+                         max_late_seconds: int = 600, max_files: int | None = None,
+                         finished_table: str | None = None) -> DataFrame:
+    """Run the candle stream until it has caught up and return the candle
+    table (every minute with counted trades, the newest ones still open).
+    With ``finished_table``, minutes that can no longer change are also
+    appended there, each once."""
     trades = _valid(read_stream(spark, source, schemas.TRADES, max_files))
     late = trades.filter(~_lateness_ok(max_late_seconds))
     q_late = (late.writeStream.format("parquet").option("path", late_table)
@@ -61,7 +102,8 @@ def trade_candles_stream(spark: SparkSession, source: str, candle_table: str, la
     minutes = on_time.groupBy("symbol", F.window("ts", "1 minute")).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"), F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("n_trades"))
-    q = (minutes.writeStream.outputMode("update").foreachBatch(lambda df, _id: upsert_minutes(df, candle_table))
+    q = (minutes.writeStream.outputMode("update").foreachBatch(
+        lambda df, _id: upsert_minutes(df, candle_table, finished_table, max_late_seconds))
          .option("checkpointLocation", f"{checkpoint}/candles").trigger(availableNow=True).start())
     run_until_caught_up(q)
     run_until_caught_up(q_late)

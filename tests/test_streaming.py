@@ -69,12 +69,22 @@ def test_trade_candles_stream_drops_late_trades_and_replays(spark, scratch_dir):
         (1, "S", t, 10.0, 1.0, "buy", t),                                                      # replay
         (4, "S", t + dt.timedelta(minutes=1), 12.0, 1.0, "sell", t + dt.timedelta(minutes=1)),
     ]
+    finished = os.path.join(scratch_dir, "finished")
     _land(spark, rows, schemas.TRADES, src, "part=1")
-    got = trade_candles_stream(spark, src, table, late, ckpt)
+    got = trade_candles_stream(spark, src, table, late, ckpt, finished_table=finished)
     candles = sorted(got.collect(), key=lambda r: r.datetime)
     assert [(r.datetime.minute, r.open, r.close, r.high, r.low, r.volume, r.n_trades) for r in candles] == [
         (0, 10.0, 11.0, 11.0, 10.0, 3.0, 2), (1, 12.0, 12.0, 12.0, 12.0, 1.0, 1)]
     assert [r.trade_id for r in spark.read.parquet(late).collect()] == [3]
+    assert not os.path.exists(finished)          # nothing is final yet
     _forget_last_batch(os.path.join(ckpt, "candles"))
-    again = trade_candles_stream(spark, src, table, late, ckpt)
+    again = trade_candles_stream(spark, src, table, late, ckpt, finished_table=finished)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
+    # a trade half an hour later closes the first two minutes, each appended once
+    later = t + dt.timedelta(minutes=30)
+    _land(spark, [(7, "S", later, 13.0, 1.0, "buy", later)], schemas.TRADES, src, "part=2")
+    trade_candles_stream(spark, src, table, late, ckpt, finished_table=finished)
+    _forget_last_batch(os.path.join(ckpt, "candles"))
+    trade_candles_stream(spark, src, table, late, ckpt, finished_table=finished)
+    done = sorted((r.datetime.minute, r.n_trades) for r in spark.read.parquet(finished).collect())
+    assert done == [(0, 2), (1, 1)]
