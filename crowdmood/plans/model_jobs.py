@@ -5,14 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.scorers import hash_scorer
-from ..functions.timeconv import utc_date
-
 from .. import schemas
-from ..operators import features as Fe, models as Mo, signals as Si, tweets as T
+from ..operators import features as Fe, models as Mo, signals as Si
 from ..sources.tables import path_exists, read_written, write_table
 from .bias_jobs import build_event_history
 from .feature_jobs import feature_rows
@@ -122,18 +119,16 @@ def predict_trade_signal(spark: SparkSession, data_dir: str, as_of=AS_OF, pick:
 
 
 def signal_backfill(spark: SparkSession, data_dir: str, first=dt.date(2025, 6, 21), last=dt.date(2025, 6, 30)) -> DataFrame:
-    """Signals for each day D of ``[first, last]`` from that day's own feature
-    row; sentiment is the mean over the day's newest 100 tweets per coin, so
-    nothing after D is used.  Written partitioned by date; rerunning a day
-    replaces it."""
+    """Signals for each day D of ``[first, last]`` from that day's own row of
+    the feature table, scored with the saved bundle.  A feature row of day D
+    uses only data up to D (that day's price and crowd bias, the archived
+    history, tweets of the sentiment range), so each day's signal is what a
+    run on D would have reported.  Written partitioned by date; rerunning a
+    day replaces it."""
     inp = Inputs(spark, data_dir)
-    bundle = load_or_train(inp)
-    in_range = T.tweet_time_modes(inp.searched_tweets(), first, last + dt.timedelta(days=1), max_tweets=None)
-    w = Window.partitionBy("symbol", "_day").orderBy(F.col("created_at").desc(), F.col("tweet_id").desc())
-    capped = (in_range.withColumn("_day", utc_date("created_at")).withColumn("_n", F.row_number().over(w))
-              .filter(F.col("_n") <= 100).drop("_n", "_day"))
-    sent = T.daily_tweet_sentiment(T.tweet_sentiment(capped, hash_scorer()))
-    rows = feature_rows(inp, first, last, sentiment=sent)
+    month = cut_lineage(feature_rows(inp, SCORE_START, SCORE_END))
+    bundle = load_or_train(inp, features=_in_range(month, TRAIN_START, TRAIN_END))
+    rows = _in_range(month, first, last)
     decided = Si.score_rows(rows, bundle).select(
         "symbol", "date", "signal", "confidence", "predicted_cluster", F.lit(Si.SIGNAL_SOURCE).alias("source"))
     out = inp.work("signal_backfill")

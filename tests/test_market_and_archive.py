@@ -7,7 +7,6 @@ archive rows below are made up for the tests.
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from crowdmood.operators import market as M

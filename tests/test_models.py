@@ -8,7 +8,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from crowdmood.operators import features as Fe, models as Mo, signals as Si
 
