@@ -61,7 +61,7 @@ def nearest_centre(col: str, centres) -> Column:
 
 
 def fit_kmeans(train: DataFrame, k: int = K, seed: int = 42, n_init: int = 10, max_iter: int = 300,
-               col: str = "features", parallel: int = 4) -> tuple[list[list[float]], float]:
+               col: str = "features", parallel: int = 10) -> tuple[list[list[float]], float]:
     """Best of ``n_init`` k-means fits (seeds ``seed..seed+n_init-1``) by total
     within-cluster squared distance; returns renumbered centres and the cost.
 
