@@ -139,6 +139,41 @@ def daily_returns(prices: DataFrame, window: int = 7) -> DataFrame:
     return ret.withColumn(f"volatility_{int(window)}d", vol)
 
 
+def sentiment_price_lag(sentiment: DataFrame, prices: DataFrame, days: int = 30, min_pairs: int = 10) -> DataFrame:
+    """Per coin and day, how the day's tweet sentiment has been tracking the
+    next day's move: the Pearson correlation of ``signed_score`` with the
+    next-day return over the trailing ``days`` calendar days.
+
+    The next-day return of day d is ``price(d+1) / price(d) - 1`` and needs
+    both daily closes; a missing close leaves no pair for that day.  The
+    correlation is reported once at least ``min_pairs`` pairs fall in the
+    window and both series vary in it, else null.
+
+    Both inputs are already one row per (symbol, day), so the joins are
+    equality joins on (symbol, date) and the trailing window is ordered per
+    coin over days; the work per coin grows with the calendar, not with the
+    number of tweets behind a day.
+    """
+    # One pass over each coin's closes (the candle table is read once); the
+    # following close counts only when it is the very next calendar day.
+    by_day = Window.partitionBy("symbol").orderBy("date")
+    nxt = (prices.select("symbol", "date", F.col("price").alias("p0"),
+                         F.lead("date").over(by_day).alias("d1"), F.lead("price").over(by_day).alias("p1"))
+           .where((F.col("d1") == F.date_add("date", 1)) & (F.col("p0") > 0))
+           .select("symbol", "date", (F.col("p1") / F.col("p0") - 1).alias("next_day_return")))
+    pairs = sentiment.select("symbol", "date", "signed_score", "n_tweets").join(nxt, ["symbol", "date"])
+    w = (Window.partitionBy("symbol").orderBy(F.unix_date("date"))
+         .rangeBetween(-(int(days) - 1), 0))
+    n = F.count(F.lit(1)).over(w)
+    # Pearson's r as covariance over the product of standard deviations; a
+    # window where either series is constant has no correlation (null).
+    spread = F.stddev_samp("signed_score").over(w) * F.stddev_samp("next_day_return").over(w)
+    r = F.try_divide(F.covar_samp("signed_score", "next_day_return").over(w), spread)
+    corr = F.when((n >= int(min_pairs)) & (spread > 0), r)
+    return pairs.select("symbol", "date", "signed_score", "n_tweets", "next_day_return",
+                        n.alias("n_pairs"), corr.alias("correlation"))
+
+
 def latest_ticker(candles: DataFrame, as_of, timeframe: str = "1d") -> DataFrame:
     """Per symbol, the newest candle at or before ``as_of`` (nulls in it stay)."""
     c = candles.filter((F.col("timeframe") == timeframe) & (F.col("datetime") <= ts_literal(as_of)))

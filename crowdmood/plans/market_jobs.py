@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.scorers import hash_scorer
 from ..functions.timeconv import utc_date
 from ..operators import market as M
+from ..operators import tweets as T
 from ..session import cut_lineage
 from ..sources.tables import path_exists, write_table
 from .inputs import Inputs
@@ -73,6 +75,17 @@ def daily_returns(spark: SparkSession, data_dir: str, window: int = 7) -> DataFr
     return M.daily_returns(Inputs(spark, data_dir).daily_prices(), window)
 
 
+def sentiment_price_lag(spark: SparkSession, data_dir: str, days: int = 30, min_pairs: int = 10,
+                        scorer=None) -> DataFrame:
+    """Per coin and day, the trailing 30-day correlation of daily tweet
+    sentiment (all searched tweets, signed score) with the next day's return,
+    to see whether the crowd's tone has been leading the price."""
+    inp = Inputs(spark, data_dir)
+    scorer = hash_scorer() if scorer is None else scorer
+    sentiment = T.daily_tweet_sentiment(T.tweet_sentiment(inp.searched_tweets(), scorer))
+    return M.sentiment_price_lag(sentiment, inp.daily_prices(), days, min_pairs)
+
+
 def latest_ticker(spark: SparkSession, data_dir: str, as_of=dt.datetime(2025, 3, 15, tzinfo=UTC)) -> DataFrame:
     return M.latest_ticker(Inputs(spark, data_dir).candles(), as_of)
 

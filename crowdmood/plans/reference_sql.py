@@ -392,6 +392,26 @@ SELECT symbol, date, price, daily_return,
        CASE WHEN count(daily_return) OVER w = 7 THEN stddev_samp(daily_return) OVER w END AS volatility_7d
 FROM ret WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
 
+SENTIMENT_PRICE_LAG_SQL = f"""
+WITH {_SEARCH}, {_CANDLES},
+scored AS (SELECT symbol, created_at, {_SENTIMENT} AS label, {_SENTIMENT_SCORE} AS score FROM searched),
+daily AS (
+  SELECT symbol, CAST(created_at AS DATE) AS date,
+         avg(0.5 + CASE label WHEN 'BULLISH' THEN 1 WHEN 'BEARISH' THEN -1 ELSE 0 END * score / 2) AS signed_score,
+         count(*) AS n_tweets
+  FROM scored GROUP BY ALL),
+nxt AS (
+  SELECT a.symbol, a.date, b.price / a.price - 1 AS next_day_return
+  FROM prices a JOIN prices b ON a.symbol = b.symbol AND b.date = a.date + 1 WHERE a.price > 0),
+pairs AS (SELECT d.symbol, d.date, d.signed_score, d.n_tweets, n.next_day_return
+          FROM daily d JOIN nxt n USING (symbol, date))
+SELECT symbol, date, signed_score, n_tweets, next_day_return, count(*) OVER w AS n_pairs,
+       CASE WHEN count(*) OVER w >= 10 AND stddev_samp(signed_score) OVER w > 0
+                 AND stddev_samp(next_day_return) OVER w > 0
+            THEN corr(signed_score, next_day_return) OVER w END AS correlation
+FROM pairs
+WINDOW w AS (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)"""
+
 SYMBOL_FORMS_SQL = "SELECT symbol, split_part(symbol, '/', 1) AS base, replace(symbol, '/', '') AS exchange_symbol FROM coins"
 
 # ---------------------------------------------------------------- bias archive and replies

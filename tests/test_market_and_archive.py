@@ -175,3 +175,48 @@ def test_time_conversions(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == [1704067200000000] * 4 + [None]
+
+
+def _brute_corr(xs, ys):
+    n = len(xs)
+    mx, my = sum(xs) / n, sum(ys) / n
+    sxy = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+    sxx = sum((x - mx) ** 2 for x in xs)
+    syy = sum((y - my) ** 2 for y in ys)
+    return None if sxx == 0 or syy == 0 else sxy / (sxx * syy) ** 0.5
+
+
+def test_sentiment_price_lag_against_a_direct_computation(spark):
+    d0 = dt.date(2025, 1, 1)
+    def day(i):
+        return d0 + dt.timedelta(days=i)
+    # Made-up closes: day 5 is missing (no pair for day 4 or 5), day 8 has a zero close
+    # (no return from it), and a second coin whose sentiment never changes.
+    closes = {i: 100.0 + 3 * i + (i % 3) for i in range(20) if i != 5}
+    closes[8] = 0.0
+    prices = [("AAA", day(i), p, 1.0) for i, p in closes.items()]
+    prices += [("BBB", day(i), 50.0 + i, 1.0) for i in range(20)]
+    sent = [("AAA", day(i), 0.3 + 0.05 * ((i * 7) % 5), 2) for i in range(20)]
+    sent += [("BBB", day(i), 0.5, 1) for i in range(20)]
+    sent += [("CCC", day(i), 0.4, 1) for i in range(3)]      # a coin without prices
+    pdf = spark.createDataFrame(prices, "symbol string, date date, price double, volume double")
+    sdf = spark.createDataFrame(sent, "symbol string, date date, signed_score double, n_tweets long")
+    got = {(r["symbol"], r["date"]): r for r in M.sentiment_price_lag(sdf, pdf, days=7, min_pairs=3).collect()}
+
+    score = {(s, d): x for s, d, x, _ in sent}
+    nxt = {}
+    for s, d, p, _ in prices:
+        after = [q for t, e, q, _ in prices if t == s and e == d + dt.timedelta(days=1)]
+        if after and p > 0:
+            nxt[(s, d)] = after[0] / p - 1
+    want = {k for k in nxt if k in score}
+    assert set(got) == want
+    for (s, d), row in got.items():
+        keys = [k for k in want if k[0] == s and d - dt.timedelta(days=6) <= k[1] <= d]
+        assert row["n_pairs"] == len(keys)
+        assert abs(row["next_day_return"] - nxt[(s, d)]) < 1e-12
+        expect = _brute_corr([score[k] for k in keys], [nxt[k] for k in keys]) if len(keys) >= 3 else None
+        if expect is None:
+            assert row["correlation"] is None
+        else:
+            assert abs(row["correlation"] - expect) < 1e-9
