@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -81,3 +81,28 @@ def bias_of_days(days: DataFrame, top: DataFrame, keys=("date",), mapping=None)
                     F.when(F.col("top_emotion").isNull(), F.lit(NO_BIAS))
                     .otherwise(emotion_to_bias("top_emotion", mapping)).alias("bias"),
                     "top_emotion", "top_score"))
+
+
+def bias_streaks(daily: DataFrame) -> DataFrame:
+    """Per day, how long the crowd has held the day's bias: the run of
+    calendar-consecutive days with the same bias that the day belongs to.
+
+    ``streak_days`` counts the run up to and including the day,
+    ``run_days`` the whole run, ``run_start`` its first day.  A missing day
+    or a day with another bias ends a run; days with a null bias are left out.
+    One row per date is expected (the daily bias table).
+
+    Runs are found without ordering the whole calendar in one task: within
+    each bias, ``date - row_number`` is constant exactly along a run of
+    consecutive days, so that pair names the run.  The second window is
+    clustered on (bias, run), which the partitioning by bias already
+    satisfies, so there is one shuffle.
+    """
+    within = Window.partitionBy("bias").orderBy("date")
+    keyed = (daily.where(F.col("bias").isNotNull())
+             .withColumn("_run", F.date_sub("date", F.row_number().over(within))))
+    run = Window.partitionBy("bias", "_run")
+    start = F.min("date").over(run)
+    return keyed.select("date", "bias", start.alias("run_start"),
+                        (F.datediff("date", start) + 1).alias("streak_days"),
+                        F.count(F.lit(1)).over(run).alias("run_days"))

@@ -85,6 +85,13 @@ def daily_bias(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None)
     return read_written(spark, bias_path, schemas.DAILY_BIAS)
 
 
+def bias_streaks(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None) -> DataFrame:
+    """Runs of the same daily crowd bias over the posts' days, to spot moods
+    that persist across several days.  Reads the daily bias table that
+    ``daily_bias`` writes (scoring is not repeated elsewhere)."""
+    return emotions.bias_streaks(daily_bias(spark, data_dir, scorer, tokenizer))
+
+
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.distinct_words_approx(P.prepare_posts(Inputs(spark, data_dir).posts()))
 

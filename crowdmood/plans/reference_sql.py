@@ -174,6 +174,18 @@ EMOTION_SCORES_SQL = (f"WITH {_prepared('forum_posts')}, {_DAILY_TEXT}, {_CHUNKS
 
 DAILY_BIAS_SQL = f"WITH {_bias_pipeline('forum_posts')} SELECT date, bias, top_emotion, top_score FROM daily_bias"
 
+BIAS_STREAKS_SQL = f"""
+WITH {_bias_pipeline('forum_posts')},
+flagged AS (
+  SELECT date, bias,
+         CASE WHEN lag(bias) OVER (ORDER BY date) = bias AND lag(date) OVER (ORDER BY date) = date - 1
+              THEN 0 ELSE 1 END AS new_run
+  FROM daily_bias WHERE bias IS NOT NULL),
+runs AS (SELECT *, sum(new_run) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS run_id FROM flagged)
+SELECT date, bias, min(date) OVER r AS run_start, date - min(date) OVER r + 1 AS streak_days,
+       count(*) OVER r AS run_days
+FROM runs WINDOW r AS (PARTITION BY run_id)"""
+
 COMMUNITY_DAILY_ACTIVITY_SQL = f"""
 WITH v AS (SELECT DISTINCT * FROM forum_posts),
 per_post AS (
