@@ -174,6 +174,34 @@ def sentiment_price_lag(sentiment: DataFrame, prices: DataFrame, days: int = 30,
                         n.alias("n_pairs"), corr.alias("correlation"))
 
 
+def bias_forward_returns(daily_bias: DataFrame, prices: DataFrame, horizons=(1, 3)) -> DataFrame:
+    """Per crowd bias and coin, how the coin moved after days showing that
+    bias: the number of coin-days, and for each horizon h the number of days
+    with a close h calendar days later, the mean return to it and the share
+    of those returns that were rises.
+
+    The closes h days ahead come from one window pass over each coin's
+    closes (a range frame of exactly h days, so a gap in the calendar gives
+    no return rather than a later one); the day's bias (one row per day) is
+    joined on the date, and the result is a grouped aggregate that combines
+    map-side, so a coin or a bias holding most days is no hot spot.
+    """
+    hs = [int(h) for h in horizons]
+    by_day = Window.partitionBy("symbol").orderBy(F.unix_date("date"))
+    ahead = [F.max("price").over(by_day.rangeBetween(h, h)).alias(f"p{h}") for h in hs]
+    px = prices.select("symbol", "date", "price", *ahead)
+    for h in hs:
+        px = px.withColumn(f"r{h}", F.when(F.col("price") > 0, F.col(f"p{h}") / F.col("price") - 1))
+    days = daily_bias.where(F.col("bias").isNotNull()).select("date", "bias")
+    joined = px.join(days, "date")
+    aggs = [F.count(F.lit(1)).alias("n_days")]
+    for h in hs:
+        r = F.col(f"r{h}")
+        aggs += [F.count(r).alias(f"n_{h}d"), F.avg(r).alias(f"mean_return_{h}d"),
+                 F.avg(F.when(r.isNotNull(), (r > 0).cast("double"))).alias(f"up_share_{h}d")]
+    return joined.groupBy("bias", "symbol").agg(*aggs)
+
+
 def latest_ticker(candles: DataFrame, as_of, timeframe: str = "1d") -> DataFrame:
     """Per symbol, the newest candle at or before ``as_of`` (nulls in it stay)."""
     c = candles.filter((F.col("timeframe") == timeframe) & (F.col("datetime") <= ts_literal(as_of)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..functions.scorers import hash_scorer
-from ..operators import chunks, emotions, posts as P
+from ..operators import chunks, emotions, market, posts as P
 from ..session import cut_lineage
 from ..sources.tables import read_written, write_table
 from .inputs import Inputs, day_chunks
@@ -92,6 +92,16 @@ def bias_streaks(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None
     return emotions.bias_streaks(daily_bias(spark, data_dir, scorer, tokenizer))
 
 
+def bias_forward_returns(spark: SparkSession, data_dir: str, horizons=(1, 3), scorer=None,
+                         tokenizer=None) -> DataFrame:
+    """Per crowd bias and coin, the mean return and share of rises 1 and 3
+    days after days showing that bias, to check the contrarian reading of
+    each bias against the market.  Reads the daily bias table that
+    ``daily_bias`` writes."""
+    bias = daily_bias(spark, data_dir, scorer, tokenizer)
+    return market.bias_forward_returns(bias, Inputs(spark, data_dir).daily_prices(), horizons)
+
+
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.distinct_words_approx(P.prepare_posts(Inputs(spark, data_dir).posts()))
 

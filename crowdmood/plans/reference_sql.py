@@ -424,6 +424,20 @@ SELECT symbol, date, signed_score, n_tweets, next_day_return, count(*) OVER w AS
 FROM pairs
 WINDOW w AS (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)"""
 
+BIAS_FORWARD_RETURNS_SQL = f"""
+WITH {_bias_pipeline('forum_posts')}, {_CANDLES},
+fwd AS (
+  SELECT p.symbol, p.date, b.bias,
+         CASE WHEN p.price > 0 THEN p1.price / p.price - 1 END AS r1,
+         CASE WHEN p.price > 0 THEN p3.price / p.price - 1 END AS r3
+  FROM prices p JOIN daily_bias b ON b.date = p.date AND b.bias IS NOT NULL
+  LEFT JOIN prices p1 ON p1.symbol = p.symbol AND p1.date = p.date + 1
+  LEFT JOIN prices p3 ON p3.symbol = p.symbol AND p3.date = p.date + 3)
+SELECT bias, symbol, count(*) AS n_days,
+       count(r1) AS n_1d, avg(r1) AS mean_return_1d, avg(CASE WHEN r1 > 0 THEN 1.0 WHEN r1 <= 0 THEN 0.0 END) AS up_share_1d,
+       count(r3) AS n_3d, avg(r3) AS mean_return_3d, avg(CASE WHEN r3 > 0 THEN 1.0 WHEN r3 <= 0 THEN 0.0 END) AS up_share_3d
+FROM fwd GROUP BY bias, symbol"""
+
 SYMBOL_FORMS_SQL = "SELECT symbol, split_part(symbol, '/', 1) AS base, replace(symbol, '/', '') AS exchange_symbol FROM coins"
 
 # ---------------------------------------------------------------- bias archive and replies

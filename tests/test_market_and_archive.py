@@ -220,3 +220,45 @@ def test_sentiment_price_lag_against_a_direct_computation(spark):
             assert row["correlation"] is None
         else:
             assert abs(row["correlation"] - expect) < 1e-9
+
+
+def test_bias_forward_returns_against_direct_lookups(spark):
+    d0 = dt.date(2025, 3, 1)
+
+    def day(i):
+        return d0 + dt.timedelta(days=i)
+
+    # Made-up closes: AAA misses day 4 (day 3 has no 1-day return, day 1 no 3-day one),
+    # BBB has a zero close on day 2; day 6 has no bias row and day 7 a null bias.
+    closes = {("AAA", i): 10.0 + i * (1 if i % 2 else -0.5) for i in range(10) if i != 4}
+    closes.update({("BBB", i): (0.0 if i == 2 else 20.0 - i) for i in range(10)})
+    biases = {i: ("FOMO" if i < 3 else "Herding") for i in range(10) if i != 6}
+    biases[7] = None
+    pdf = spark.createDataFrame([(s, day(i), p, 1.0) for (s, i), p in closes.items()],
+                                "symbol string, date date, price double, volume double")
+    bdf = spark.createDataFrame([(day(i), b) for i, b in biases.items()], "date date, bias string")
+    got = {(r["bias"], r["symbol"]): r.asDict() for r in M.bias_forward_returns(bdf, pdf, (1, 3)).collect()}
+
+    want = {}
+    for (s, i), p in closes.items():
+        b = biases.get(i)
+        if b is None:
+            continue
+        acc = want.setdefault((b, s), {"n_days": 0, 1: [], 3: []})
+        acc["n_days"] += 1
+        for h in (1, 3):
+            q = closes.get((s, i + h))
+            if q is not None and p > 0:
+                acc[h].append(q / p - 1)
+    assert set(got) == set(want)
+    for key, acc in want.items():
+        row = got[key]
+        assert row["n_days"] == acc["n_days"]
+        for h in (1, 3):
+            rs = acc[h]
+            assert row[f"n_{h}d"] == len(rs)
+            if rs:
+                assert abs(row[f"mean_return_{h}d"] - sum(rs) / len(rs)) < 1e-12
+                assert abs(row[f"up_share_{h}d"] - sum(r > 0 for r in rs) / len(rs)) < 1e-12
+            else:
+                assert row[f"mean_return_{h}d"] is None and row[f"up_share_{h}d"] is None
