@@ -50,6 +50,7 @@ def append_bias_archive(spark: SparkSession, batch: DataFrame, path: str, fmt: s
     n = new.count()
     if n == 0:
         return 0
+    # A batch holds at most one row per new day, so one file per append.
     w = new.coalesce(1).write.mode("append")
     if fmt == "csv":
         w.option("header", True).csv(path)
