@@ -23,44 +23,48 @@ from ..functions.text import whitespace_tokens
 MAX_TOKENS = 510
 
 
-def post_chunks(posts: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """(date, chunk_no, chunk, n_tokens) from posts (date, created_at, post_id, post)."""
+def post_chunks(posts: DataFrame, max_tokens: int = MAX_TOKENS, keys=("date",)) -> DataFrame:
+    """(keys, chunk_no, chunk, n_tokens) from posts (keys, created_at, post_id, post).
+
+    Each key (by default the day) is one text: its posts joined in order of
+    time, then id, then text, cut into runs of ``max_tokens`` tokens."""
+    keys = list(keys)
     m = int(max_tokens)
     if m <= 0:
         raise ValueError("max_tokens must be positive")
     rows = posts.filter(F.col("post").isNotNull() & (F.col("post") != ""))
     # Repeated posts collapse map-side to one row with a copy count, so a
     # huge group of copies never reaches the ordering windows below.
-    versions = (rows.groupBy("date", "created_at", "post_id", "post").agg(F.count(F.lit(1)).alias("copies"))
+    versions = (rows.groupBy(*keys, "created_at", "post_id", "post").agg(F.count(F.lit(1)).alias("copies"))
                 .withColumn("n", F.size(whitespace_tokens("post"))))
     span = F.col("n") * F.col("copies")
     before = Window.unboundedPreceding
-    # Level 1: token totals per (date, second) and their running offset within the day.
-    per_second = versions.groupBy("date", "created_at").agg(F.sum(span).alias("sec_n"))
-    w_day = Window.partitionBy("date").orderBy("created_at").rowsBetween(before, -1)
-    per_second = per_second.select("date", "created_at",
+    # Level 1: token totals per (key, second) and their running offset within the key.
+    per_second = versions.groupBy(*keys, "created_at").agg(F.sum(span).alias("sec_n"))
+    w_day = Window.partitionBy(*keys).orderBy("created_at").rowsBetween(before, -1)
+    per_second = per_second.select(*keys, "created_at",
                                    F.coalesce(F.sum("sec_n").over(w_day), F.lit(0)).alias("sec_off"))
     # Level 2: offset of each distinct post version within its second.
-    w_sec = Window.partitionBy("date", "created_at").orderBy("post_id", "post").rowsBetween(before, -1)
+    w_sec = Window.partitionBy(*keys, "created_at").orderBy("post_id", "post").rowsBetween(before, -1)
     v = versions.withColumn("in_off", F.coalesce(F.sum(span).over(w_sec), F.lit(0)))
-    v = v.join(per_second, ["date", "created_at"], "inner")
+    v = v.join(per_second, [*keys, "created_at"], "inner")
     # Each copy follows the previous one.
-    p = v.select("date", "post", "n", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("k"),
+    p = v.select(*keys, "post", "n", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("k"),
                  (F.col("sec_off") + F.col("in_off")).alias("base"))
     p = p.withColumn("off", F.col("base") + F.col("k") * F.col("n"))
     first = F.floor(F.col("off") / m)
     last = F.floor((F.col("off") + F.col("n") - 1) / m)
-    pieces = p.select("date", "post", "off", "n", F.explode(F.sequence(first, last)).alias("chunk_no"))
+    pieces = p.select(*keys, "post", "off", "n", F.explode(F.sequence(first, last)).alias("chunk_no"))
     lo = F.greatest(F.col("chunk_no") * m - F.col("off"), F.lit(0))
     hi = F.least((F.col("chunk_no") + 1) * m - F.col("off"), F.col("n"))
     pieces = pieces.select(
-        "date", F.col("chunk_no").cast("int").alias("chunk_no"),
+        *keys, F.col("chunk_no").cast("int").alias("chunk_no"),
         (F.col("off") + lo).alias("pos"),
         (hi - lo).alias("len"),
         F.array_join(F.slice(whitespace_tokens("post"), (lo + 1).cast("int"), (hi - lo).cast("int")), " ").alias("piece"),
     )
     ordered = F.array_sort(F.collect_list(F.struct("pos", "piece")))
-    return (pieces.groupBy("date", "chunk_no")
+    return (pieces.groupBy(*keys, "chunk_no")
             .agg(F.array_join(F.transform(ordered, lambda s: s["piece"]), " ").alias("chunk"),
                  F.sum("len").cast("int").alias("n_tokens")))
 

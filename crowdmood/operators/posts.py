@@ -45,16 +45,19 @@ def cleaned_posts(raw_posts: DataFrame, stop_words=None) -> DataFrame:
                             clean_text(post_text(), stop_words).alias("cleaned"))
 
 
-def prepare_posts(raw_posts: DataFrame, stop_words=None) -> DataFrame:
+def prepare_posts(raw_posts: DataFrame, stop_words=None, keep=()) -> DataFrame:
     """Cleaned posts with UTC time and date; empty results are dropped, nothing
-    is deduplicated."""
+    is deduplicated.  Columns named in ``keep`` (such as ``community``) are
+    carried along."""
+    keep = list(keep)
     return (raw_posts
-            .select("post_id", "created_utc", clean_text(post_text(), stop_words).alias("post"))
+            .select("post_id", "created_utc", *keep, clean_text(post_text(), stop_words).alias("post"))
             .filter(F.col("post") != "")
             .select("post_id",
                     utc_date_of_seconds("created_utc").alias("date"),
                     "post",
-                    seconds_to_timestamp(F.col("created_utc")).alias("created_at")))
+                    seconds_to_timestamp(F.col("created_utc")).alias("created_at"),
+                    *keep))
 
 
 def window_days(windows: DataFrame) -> DataFrame:

@@ -102,6 +102,24 @@ def bias_forward_returns(spark: SparkSession, data_dir: str, horizons=(1, 3), sc
     return market.bias_forward_returns(bias, Inputs(spark, data_dir).daily_prices(), horizons)
 
 
+def community_daily_bias(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+    """Per community and day, the crowd bias of that community's posts alone
+    (the daily bias rules applied to each forum's own text), to see which
+    forum leads the overall mood.  Whitespace chunks keyed by (community,
+    day); the scores are written once and reduced from the stored table."""
+    inp = Inputs(spark, data_dir)
+    scorer = hash_scorer() if scorer is None else scorer
+    keys = ("community", "date")
+    prepared = P.prepare_posts(inp.posts(), keep=("community",))
+    ch = cut_lineage(chunks.post_chunks(prepared, keys=keys))
+    scores_path, bias_path = inp.work("community_chunk_scores"), inp.work("community_daily_bias")
+    write_table(emotions.emotion_scores(ch, scorer, keys=(*keys, "chunk_no")), scores_path)
+    stored = spark.read.parquet(scores_path)
+    top = emotions.top_emotion(emotions.emotion_means(stored, keys=keys), keys=keys)
+    write_table(emotions.bias_of_days(ch, top, keys=keys), bias_path)
+    return spark.read.parquet(bias_path).select(*keys, "bias", "top_emotion", "top_score")
+
+
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.distinct_words_approx(P.prepare_posts(Inputs(spark, data_dir).posts()))
 

@@ -174,6 +174,29 @@ EMOTION_SCORES_SQL = (f"WITH {_prepared('forum_posts')}, {_DAILY_TEXT}, {_CHUNKS
 
 DAILY_BIAS_SQL = f"WITH {_bias_pipeline('forum_posts')} SELECT date, bias, top_emotion, top_score FROM daily_bias"
 
+COMMUNITY_DAILY_BIAS_SQL = f"""
+WITH prepared AS (
+  SELECT post_id, community, CAST({_POST_TS} AS DATE) AS date, post, {_POST_TS} AS created_at
+  FROM (SELECT *, {_clean(_POST_TEXT)} AS post FROM forum_posts) WHERE post <> ''),
+texts AS (
+  SELECT community, date, string_agg(post, ' ' ORDER BY created_at, post_id, post) AS text
+  FROM prepared GROUP BY community, date),
+toks AS (SELECT community, date, string_split(text, ' ') AS t FROM texts WHERE text <> ''),
+chunks AS (
+  SELECT community, date, CAST(k AS INTEGER) AS chunk_no, array_to_string(t[k * 510 + 1 : k * 510 + 510], ' ') AS chunk
+  FROM toks, range(0, CAST(ceil(len(t) / 510.0) AS BIGINT)) AS r(k)),
+labels AS (SELECT unnest({_list(EMOTIONS)}) AS label),
+scores AS (SELECT community, date, chunk_no, label, {_h('chunk', "' || label || '")} AS score FROM chunks, labels),
+n_chunks AS (SELECT community, date, count(*) AS n FROM chunks GROUP BY community, date),
+means AS (SELECT s.community, s.date, label, sum(score) / n.n AS score
+          FROM scores s JOIN n_chunks n USING (community, date) GROUP BY s.community, s.date, label, n.n),
+top AS (SELECT community, date, label AS top_emotion, score AS top_score FROM (
+          SELECT *, row_number() OVER (PARTITION BY community, date ORDER BY score DESC, label) AS rn FROM means)
+        WHERE rn = 1)
+SELECT t.community, t.date, CASE WHEN top_emotion IS NULL THEN 'None' ELSE {_bias('top_emotion')} END AS bias,
+       top_emotion, top_score
+FROM texts t LEFT JOIN top USING (community, date)"""
+
 BIAS_STREAKS_SQL = f"""
 WITH {_bias_pipeline('forum_posts')},
 flagged AS (
