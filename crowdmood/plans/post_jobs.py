@@ -85,39 +85,46 @@ def daily_bias(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None)
     return read_written(spark, bias_path, schemas.DAILY_BIAS)
 
 
+def private_daily_bias(inp: Inputs, scorer=None, tokenizer=None) -> DataFrame:
+    """The daily bias of all posts, as ``daily_bias`` computes it, for jobs
+    that only read it.  The chunks and their scores are cut with reliable
+    checkpoints (each under its own name in the checkpoint folder), so the
+    posts are chunked and scored once and no shared table is rewritten: such
+    jobs can run at the same time over the same input."""
+    scorer = hash_scorer() if scorer is None else scorer
+    ch = cut_lineage(day_chunks(P.prepare_posts(inp.posts()), tokenizer))
+    scores = cut_lineage(emotions.emotion_scores(ch, scorer))
+    return emotions.bias_of_days(ch, emotions.top_emotion(emotions.emotion_means(scores)))
+
+
 def bias_streaks(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None) -> DataFrame:
     """Runs of the same daily crowd bias over the posts' days, to spot moods
-    that persist across several days.  Reads the daily bias table that
-    ``daily_bias`` writes (scoring is not repeated elsewhere)."""
-    return emotions.bias_streaks(daily_bias(spark, data_dir, scorer, tokenizer))
+    that persist across several days."""
+    return emotions.bias_streaks(private_daily_bias(Inputs(spark, data_dir), scorer, tokenizer))
 
 
 def bias_forward_returns(spark: SparkSession, data_dir: str, horizons=(1, 3), scorer=None,
                          tokenizer=None) -> DataFrame:
     """Per crowd bias and coin, the mean return and share of rises 1 and 3
     days after days showing that bias, to check the contrarian reading of
-    each bias against the market.  Reads the daily bias table that
-    ``daily_bias`` writes."""
-    bias = daily_bias(spark, data_dir, scorer, tokenizer)
-    return market.bias_forward_returns(bias, Inputs(spark, data_dir).daily_prices(), horizons)
+    each bias against the market."""
+    inp = Inputs(spark, data_dir)
+    return market.bias_forward_returns(private_daily_bias(inp, scorer, tokenizer), inp.daily_prices(), horizons)
 
 
 def community_daily_bias(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Per community and day, the crowd bias of that community's posts alone
     (the daily bias rules applied to each forum's own text), to see which
     forum leads the overall mood.  Whitespace chunks keyed by (community,
-    day); the scores are written once and reduced from the stored table."""
-    inp = Inputs(spark, data_dir)
+    day); chunks and scores are cut with reliable checkpoints, so each is
+    computed once and no shared table is rewritten."""
     scorer = hash_scorer() if scorer is None else scorer
     keys = ("community", "date")
-    prepared = P.prepare_posts(inp.posts(), keep=("community",))
+    prepared = P.prepare_posts(Inputs(spark, data_dir).posts(), keep=("community",))
     ch = cut_lineage(chunks.post_chunks(prepared, keys=keys))
-    scores_path, bias_path = inp.work("community_chunk_scores"), inp.work("community_daily_bias")
-    write_table(emotions.emotion_scores(ch, scorer, keys=(*keys, "chunk_no")), scores_path)
-    stored = spark.read.parquet(scores_path)
-    top = emotions.top_emotion(emotions.emotion_means(stored, keys=keys), keys=keys)
-    write_table(emotions.bias_of_days(ch, top, keys=keys), bias_path)
-    return spark.read.parquet(bias_path).select(*keys, "bias", "top_emotion", "top_score")
+    scores = cut_lineage(emotions.emotion_scores(ch, scorer, keys=(*keys, "chunk_no")))
+    top = emotions.top_emotion(emotions.emotion_means(scores, keys=keys), keys=keys)
+    return emotions.bias_of_days(ch, top, keys=keys)
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
