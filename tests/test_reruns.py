@@ -59,3 +59,17 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark):
     trades = inp.trades()
     assert norm_rows(M.ohlcv_resample(M.trade_ingest(trades)[0]).collect()) == \
         norm_rows(M.ohlcv_resample(M.trade_ingest(shuffled(trades))[0]).collect())
+
+
+def test_review_jobs_run_side_by_side_over_one_input(spark):
+    """The bias-based review jobs keep no shared tables, so running them at
+    the same time over one input gives what running them one by one gives."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    jobs = [post_jobs.bias_streaks, post_jobs.bias_forward_returns, post_jobs.community_daily_bias]
+    alone = [norm_rows(job(spark, data_dir).collect()) for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        together = list(pool.map(lambda job: norm_rows(job(spark, data_dir).collect()), jobs))
+    assert together == alone
+    assert all(sum(rows.values()) > 0 for rows in alone)
