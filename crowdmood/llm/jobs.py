@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import bpe
+from . import bpe, packing, token_files
+from .workspace import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,21 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
     return bpe.decode(digest, definition).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and read them back: place, length and checksum of each."""
+    docs = table(spark, data_dir, "documents")
+    path = new_folder(spark, "tokens")
+    token_files.write(docs, word_bpe(), path, end=2)
+    found = token_files.read(spark, path, docs.schema["doc_id"]).select(
+        "doc_id", "part", "place", "before", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+    return found.join(token_files.starts(spark, path), ["part", "place"]).select(
+        "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokens: int = 2048) -> DataFrame:
+    """Every document's pieces with the training sequence and the place in it that each gets."""
+    cut = packing.pieces(table(spark, data_dir, "documents"), word_bpe(), tokens, end=0)
+    return packing.pack(cut, tokens)
