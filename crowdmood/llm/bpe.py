@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
@@ -24,11 +25,15 @@ from tokenizers import Tokenizer
 from .batches import with_column
 
 #: Encoded words that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 400_000
-
-
+REMEMBERED = 600_000
 #: Lengths of the tokens that any word can end with.
 SHORT = (2, 1)
+#: Text of these characters alone is split here, by the pattern that the library's pre-tokenizer
+#: would use.  Their case and word borders are the same for both.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+PLAIN = re.compile(rf"[\t\n\r -~{LETTERS}‐-‧]*")
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN_WORDS = re.compile(PATTERN.replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9"))
 
 
 def _lengths(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
@@ -40,6 +45,13 @@ def _lengths(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
     return {end: (*sorted(sizes, reverse=True), *SHORT) for end, sizes in found.items()}
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte: itself if it prints, else one from 256 on."""
+    printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printed]
+    return {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 class WordBpe:
     """A byte-level BPE vocabulary whose pre-tokenizer drops white space.
 
@@ -47,27 +59,32 @@ class WordBpe:
     """
 
     def __init__(self, definition: str):
-        library = Tokenizer.from_str(definition)
+        library, data = Tokenizer.from_str(definition), json.loads(definition)
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
-        model = json.loads(definition)["model"]
+        model = data["model"]
         if model["type"] != "BPE" or self._split(self._normalize("a b"))[1][0] != "b":
             raise ValueError("the tokenizer must be a BPE model that drops white space")
+        self._usual = json.dumps(PATTERN) in json.dumps(data["pre_tokenizer"]) and self._normalize("AbÉ") == "abé"
         vocabulary, end = model["vocab"], model.get("end_of_word_suffix") or ""
         added = library.get_added_tokens_decoder()
         self.tokens = {i: t for t, i in vocabulary.items()} | {i: t.content for i, t in added.items()}
         self._added = {t.content: np.array([i], "<u4").tobytes() for i, t in added.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")")
-        self._last = {t.removesuffix(end): i for t, i in vocabulary.items() if t.endswith(end)}
-        self._inner = {t: i for t, i in vocabulary.items() if not end or not t.endswith(end)}
-        self._ends_inner, self._ends_last = _lengths(self._inner), _lengths(self._last)
-        self._size = {i: len(t.removesuffix(end)) for t, i in vocabulary.items()}
-        self._parts, self._rank, self._made = {}, dict.fromkeys(vocabulary.values(), -1), {}
+        last = {t.removesuffix(end): i for t, i in vocabulary.items() if t.endswith(end)}
+        inner = {t: i for t, i in vocabulary.items() if not end or not t.endswith(end)}
+        self._last, self._inner = (last, _lengths(last)), (inner, _lengths(inner))
+        # Of each token: characters, rank of the merge that made it (none: -1), and what that merge joined.
+        self._size, self._rank, self._left, self._right = ([-1] * (1 + max(self.tokens)) for _ in range(4))
+        for token, i in vocabulary.items():
+            self._size[i] = len(token.removesuffix(end))
+        self._merges = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            whole = vocabulary[left + right]
-            self._parts[whole] = vocabulary[left], vocabulary[right]
-            self._rank[whole] = self._made[(vocabulary[left] << 32) + vocabulary[right]] = rank
+            whole, left, right = vocabulary[left + right], vocabulary[left], vocabulary[right]
+            self._rank[whole], self._left[whole], self._right[whole] = rank, left, right
+            self._merges[(left << 32) + right] = rank
+        self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
 
     def _apart(self, left: int, right: int) -> bool:
@@ -76,22 +93,28 @@ class WordBpe:
         Their merges are undone from the last to the first.  If the tokens
         that then touch could have merged sooner, they would have.
         """
-        made, ranks, before = self._made, self._rank, inf
-        while made.get((left << 32) + right, inf) >= before:
+        merges, ranks, before = self._merges, self._rank, inf
+        while merges.get((left << 32) + right, inf) >= before:
             a, b = ranks[left], ranks[right]
             if a > b:
-                before, left = a, self._parts[left][1]
+                before, left = a, self._right[left]
             elif b >= 0:
-                before, right = b + 1, self._parts[right][0]  # of equal merges the left one comes first
+                before, right = b + 1, self._left[right]  # of equal merges the left one comes first
             else:
                 return True
         return False
 
-    def _ending(self, tokens: dict[str, int], lengths: dict[str, list[int]], word: str, end: int, path: list[int]) -> int:
-        """The last token of ``word[:end]``; ``path`` has those of shorter prefixes."""
+    def _ending(self, vocabulary: tuple[dict, dict], word: str, end: int, path: list[int | None]) -> int:
+        """The last token of ``word[:end]``; ``path`` keeps those of shorter prefixes once they are known."""
+        tokens, lengths = vocabulary
         for size in lengths.get(word[max(0, end - 3):end], SHORT):
             if size <= end and (token := tokens.get(word[end - size:end])) is not None:
-                if size == end or self._apart(path[end - size - 1], token):
+                start = end - size
+                if not start:
+                    return token
+                if (left := path[start - 1]) is None:
+                    left = path[start - 1] = self._ending(self._inner, word, start, path)
+                if self._apart(left, token):
                     return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
@@ -103,31 +126,44 @@ class WordBpe:
             shared, most = 0, min(len(path), inner)
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
-            del path[shared:]
-            for end in range(shared + 1, inner + 1):
-                path.append(self._ending(self._inner, self._ends_inner, word, end, path))
-            ids, at = [self._ending(self._last, self._ends_last, word, inner + 1, path)], inner + 1
+            path[shared:] = [None] * (inner - shared)
+            for end in range(shared + 1, inner + 1 if inner > 100 else 0):  # keeps the recursion shallow
+                path[end - 1] = self._ending(self._inner, word, end, path)
+            ids, at = [self._ending(self._last, word, inner + 1, path)], inner + 1
             while at := at - self._size[ids[-1]]:
                 ids.append(path[at - 1])
             found[word], previous = ids[::-1], word
         return found
 
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self._known) + len(chunks) > REMEMBERED:
+    def _words(self, text: str) -> list[str]:
+        """The text's words; what is not plain comes as chunks that the library splits."""
+        if self._usual and PLAIN.fullmatch(text):
+            return PLAIN_WORDS.findall(text.lower())
+        # Spaces and line ends always part words, so what lies between them is encoded on its own.
+        return text.replace("\n", " ").split(" ")
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self._known) + len(words) > REMEMBERED:
             self._known.clear()
-        words = {c: [w for w, _ in self._split(self._normalize(c))] for c in chunks if c not in self._known}
-        ids = self.encode_words({w for own in words.values() for w in own})
-        for chunk, own in words.items():
-            self._known[chunk] = np.array([i for w in own for i in ids[w]], "<u4").tobytes()
+        parts = {}
+        for word in words - self._known.keys():
+            if word.isascii() and word.isalpha() and word.islower():
+                parts[word] = [word]
+            elif self._usual and PLAIN_WORDS.fullmatch(word) and PLAIN.fullmatch(word):
+                parts[word] = [word.lower().encode().decode("latin-1").translate(self._letters)]
+            else:
+                parts[word] = [w for w, _ in self._split(self._normalize(word))]
+        ids = self.encode_words({w for own in parts.values() for w in own})
+        for word, own in parts.items():
+            self._known[word] = array("I", [i for w in own for i in ids[w]]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [self._cut.split(t or "") if self._added else [t or ""] for t in texts]
-        # Spaces and line ends always part words, so what lies between them is encoded on its own.
-        parts = [[p if k % 2 else p.replace("\n", " ").split(" ") for k, p in enumerate(own)] for own in parts]
-        self._learn({c for own in parts for p in own[::2] for c in p})
+        cut = [self._cut.split(t or "") if self._added else [t or ""] for t in texts]
+        cut = [[p if k % 2 else self._words(p) for k, p in enumerate(own)] for own in cut]
+        self._learn({w for own in cut for p in own[::2] for w in p})
         known = self._known.__getitem__
-        return [b"".join(self._added[p] if k % 2 else b"".join(map(known, p)) for k, p in enumerate(own)) for own in parts]
+        return [b"".join(self._added[p] if k % 2 else b"".join(map(known, p)) for k, p in enumerate(own)) for own in cut]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' strings joined by spaces, as a tokenizer without a decoder gives them."""
