@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import bpe, packing, token_files
+from . import bpe, packing, simhash, token_files
 from .workspace import new_folder
 
 
@@ -51,3 +51,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokens: int = 2048) ->
     """Every document's pieces with the training sequence and the place in it that each gets."""
     cut = packing.pieces(table(spark, data_dir, "documents"), word_bpe(), tokens, end=0)
     return packing.pack(cut, tokens)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-duplicates that it belongs to."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"), words=3, bits=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
