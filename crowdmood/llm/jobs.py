@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import bpe, packing, simhash, token_files
+from . import bpe, packing, simhash, substring_dedup, token_files
 from .workspace import new_folder
 
 
@@ -57,3 +57,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates that it belongs to."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), words=3, bits=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
+    """How many words each document has and loses to earlier documents, and a digest of those it keeps."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs, window).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
