@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import bpe, packing, simhash, substring_dedup, token_files
+from . import bpe, packing, simhash, substring_dedup, token_files, toxicity
 from .workspace import new_folder
 
 
@@ -64,3 +64,16 @@ def without_repeated_passages(spark: SparkSession, data_dir: str, window: int =
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs, window).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out(key: str = "doc_id"):
+    """One key in five, by its checksum; a model never learns from their labels."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model of the labels outside the held-out fifth."""
+    docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
+    tagged = toxicity.tag(docs.select("doc_id", "text"), toxicity.train(docs, labels.where(~held_out())))
+    return tagged.select("doc_id", held_out().alias("held_out"), F.col("toxicity.score").alias("score"),
+                         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), F.col("toxicity.places").alias("places"))
