@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import bpe, packing, simhash, substring_dedup, token_files, toxicity
+from . import bpe, embedding_dedup, packing, simhash, substring_dedup, token_files, topk, toxicity
 from .workspace import new_folder
 
 
@@ -77,3 +77,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = toxicity.tag(docs.select("doc_id", "text"), toxicity.train(docs, labels.where(~held_out())))
     return tagged.select("doc_id", held_out().alias("held_out"), F.col("toxicity.score").alias("score"),
                          (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), F.col("toxicity.places").alias("places"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str, least: float = 0.93) -> DataFrame:
+    """Every embedding's near-duplicates under the same label: how many, and which one stands for them."""
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), least)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The highest inner products of a fixed set of queries, every fiftieth key, with all embeddings."""
+    rows = table(spark, data_dir, "embeddings")
+    return topk.top_k(rows, rows.where(F.col("vec_id") % 50 == 0), k)
