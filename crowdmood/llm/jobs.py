@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import bpe, embedding_dedup, packing, simhash, substring_dedup, token_files, topk, toxicity
+from . import bpe, chat, embedding_dedup, packing, simhash, substring_dedup, token_files, topk, toxicity
 from .workspace import new_folder
 
 
@@ -88,3 +88,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """The highest inner products of a fixed set of queries, every fiftieth key, with all embeddings."""
     rows = table(spark, data_dir, "embeddings")
     return topk.top_k(rows, rows.where(F.col("vec_id") % 50 == 0), k)
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Every conversation as a transcript, with digests of what is read back from it."""
+    done = chat.transcripts(chat.threads(rows))
+    turns, loss = chat.read_turns(F.col("transcript")), chat.read_loss(F.col("transcript"), F.col("loss"))
+    done = done.select("tree", "transcript", turns.alias("turns"), F.array_join(loss, "").alias("learned"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return done.select(F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       F.length("transcript").cast("long").alias("formatted_chars"))
