@@ -71,7 +71,8 @@ def _star_links(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Rec
         return pa.record_batch([pa.array(nodes[own]), pa.array(nodes[root[own]])], names=["a", "b"])
 
     for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        group, prints, nodes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        columns = [group, prints.view("u8"), nodes]  # bits are counted of unsigned numbers
         held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
         if len(held[0]) >= 8 * BLOCK:
             whole = np.searchsorted(held[0], held[0][-1])  # the last group may go on in the next batch
