@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from sys import intern
 from zlib import crc32
 
 import numpy as np
@@ -133,7 +135,7 @@ def _summary(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(lengths)), np.log(0.05 + np.diff(sums[np.concatenate([[0], np.cumsum(lengths)])]).clip(0))], 1)
 
 
-def _toxic_features(texts: list[set[str]], toxic: np.ndarray, share: float = 0.03, times: float = 12) -> set[str]:
+def _toxic_features(texts: Iterable[set[str]], toxic: np.ndarray, share: float = 0.03, times: float = 12) -> set[str]:
     counts = Counter(), Counter()
     for found, label in zip(texts, toxic):
         counts[label].update(found)
@@ -141,17 +143,20 @@ def _toxic_features(texts: list[set[str]], toxic: np.ndarray, share: float = 0.0
     return {f for f, n in counts[1].items() if n >= max(3, share * sizes[1]) and (n + 0.5) / sizes[1] >= times * (counts[0][f] + 0.5) / sizes[0]}
 
 
-def learn(rows: list[tuple[str, int]], share: float | None = None, passes: int = 4, rate: float = 0.5, seed: int = 0) -> Model:
+def learn(rows: list[tuple[str, int]], share: float | None = None, passes: int = 8, rate: float = 0.5, seed: int = 0) -> Model:
     """Fit the field on half of the (text, label) rows and the document score on the other half.
 
     ``share`` is how many documents are toxic in truth, if the rows have another share.
     """
     random = np.random.default_rng(seed)
-    rows = [((t or "").split(), int(y)) for t, y in sorted(rows, key=lambda r: crc32((r[0] or "").encode()))]
+    rows = [([*map(intern, (t or "").split())], int(y)) for t, y in sorted(rows, key=lambda r: crc32((r[0] or "").encode()))]
     model = Model(np.zeros(WEIGHTS), np.zeros((2, 2)), np.array([0.0, 1.0]))
+    if not any(y for _, y in rows):
+        model.weights[crc32(EVERY.encode()) % WEIGHTS] = -10  # no word is toxic
+        return model
     own, others = rows[::2], rows[1::2]
     vocabulary = {w: features(w) for s, _ in own for w in s}
-    known = _toxic_features([{f for w in {*s} for f in vocabulary[w]} for s, _ in own], np.array([y for _, y in own], int))
+    known = _toxic_features(({f for w in {*s} for f in vocabulary[w]} for s, _ in own), np.array([y for _, y in own], int))
     marked = {w for w, found in vocabulary.items() if known.intersection(found)}
     words = _Words(model.weights)
     numbers = np.array([words[w] for s, _ in own for w in s], "i8")
@@ -234,7 +239,7 @@ def tag(df: DataFrame, model: Model, text: str = "text", into: str = "toxicity")
     sent = df.sparkSession.sparkContext.broadcast(model)
     place = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 
-    def start():
+    def start() -> Callable[[list], list]:
         model, words = sent.value, _Words(sent.value.weights)
 
         def compute(texts: list[str | None]) -> list[dict]:
