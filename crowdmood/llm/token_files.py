@@ -113,7 +113,7 @@ class TokenFile:
 
 
 def write(df: DataFrame, definition: str, path: str, key: str = "doc_id", text: str = "text",
-          end: int | None = None, file_bytes_: int = FILE_BYTES) -> None:
+          end: int | None = None, file_limit: int = FILE_BYTES) -> None:
     """Encode each whole text (null: empty), append ``end`` and write files in ascending ``key`` order.
 
     Spark's text writer stores the files, so they reach any file system that
@@ -134,7 +134,7 @@ def write(df: DataFrame, definition: str, path: str, key: str = "doc_id", text:
 
         for batch in slices(batches):
             for name, ids in zip(batch.column(0).to_pylist(), bpe.encode(batch.column(1).to_pylist())):
-                if keys and size + len(ids) > file_bytes_:
+                if keys and size + len(ids) > file_limit:
                     yield closed()
                     keys, tokens, size, place = [], [], 0, place + 1
                 keys.append(name)
