@@ -15,6 +15,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 from math import inf
 
 import numpy as np
@@ -87,40 +88,37 @@ class WordBpe:
         self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
 
-    def _apart(self, left: int, right: int) -> bool:
-        """Whether merging leaves these two neighbours as they are.
+    def _ending(self, vocabulary: tuple[dict, dict], word: str, end: int, path: list[int | None]) -> int:
+        """The last token of ``word[:end]``; ``path`` keeps those of shorter prefixes once they are known.
 
-        Their merges are undone from the last to the first.  If the tokens
-        that then touch could have merged sooner, they would have.
+        It is the one token that merging leaves apart from the token before it.
+        To tell, the merges of both are undone from the last to the first: if
+        the tokens that then touch could have merged sooner, they would have.
         """
-        merges, ranks, before = self._merges, self._rank, inf
-        while merges.get((left << 32) + right, inf) >= before:
-            a, b = ranks[left], ranks[right]
-            if a > b:
-                before, left = a, self._right[left]
-            elif b >= 0:
-                before, right = b + 1, self._left[right]  # of equal merges the left one comes first
-            else:
-                return True
-        return False
-
-    def _ending(self, vocabulary: tuple[dict, dict], word: str, end: int, path: list[int | None]) -> int:
-        """The last token of ``word[:end]``; ``path`` keeps those of shorter prefixes once they are known."""
         tokens, lengths = vocabulary
-        for size in lengths.get(word[max(0, end - 3):end], SHORT):
-            if size <= end and (token := tokens.get(word[end - size:end])) is not None:
-                start = end - size
-                if not start:
-                    return token
-                if (left := path[start - 1]) is None:
-                    left = path[start - 1] = self._ending(self._inner, word, start, path)
-                if self._apart(left, token):
+        merges, ranks = self._merges.get, self._rank
+        for size in lengths.get(word[end - 3:end] if end > 2 else word, SHORT):
+            start = end - size
+            if start < 0 or (token := tokens.get(word[start:end])) is None:
+                continue
+            if not start:
+                return token
+            if (left := path[start - 1]) is None:
+                left = path[start - 1] = self._ending(self._inner, word, start, path)
+            right, before = token, inf
+            while merges((left << 32) + right, inf) >= before:
+                a, b = ranks[left], ranks[right]
+                if a > b:
+                    before, left = a, self._right[left]
+                elif b >= 0:
+                    before, right = b + 1, self._left[right]  # of equal merges the left one comes first
+                else:
                     return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Token ids of distinct words, given in the vocabulary's byte alphabet."""
-        found, path, previous = {}, [], ""
+        found, path, previous, sizes, ending, last = {}, [], "", self._size, self._ending, self._last
         for word in sorted(words):
             inner = len(word) - 1
             shared, most = 0, min(len(path), inner)
@@ -129,10 +127,13 @@ class WordBpe:
             path[shared:] = [None] * (inner - shared)
             for end in range(shared + 1, inner + 1 if inner > 100 else 0):  # keeps the recursion shallow
                 path[end - 1] = self._ending(self._inner, word, end, path)
-            ids, at = [self._ending(self._last, word, inner + 1, path)], inner + 1
-            while at := at - self._size[ids[-1]]:
-                ids.append(path[at - 1])
-            found[word], previous = ids[::-1], word
+            token = ending(last, word, inner + 1, path)
+            ids, at = [token], inner + 1 - sizes[token]
+            while at:
+                token = path[at - 1]
+                ids.append(token)
+                at -= sizes[token]
+            found[word], previous = array("I", ids[::-1]).tobytes(), word
         return found
 
     def _words(self, text: str) -> list[str]:
@@ -143,19 +144,20 @@ class WordBpe:
         return text.replace("\n", " ").split(" ")
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._known) + len(words) > REMEMBERED:
-            self._known.clear()
-        parts = {}
-        for word in words - self._known.keys():
-            if word.isascii() and word.isalpha() and word.islower():
-                parts[word] = [word]
-            elif self._usual and PLAIN_WORDS.fullmatch(word) and PLAIN.fullmatch(word):
-                parts[word] = [word.lower().encode().decode("latin-1").translate(self._letters)]
+        known = self._known
+        if len(known) + len(words) > REMEMBERED:
+            self._known = known = {w: known[w] for w in words if w in known}
+        usual, others = {}, {}
+        for word in words - known.keys():
+            if self._usual and word.isalpha() and word.islower() and PLAIN.fullmatch(word):
+                usual[word] = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
             else:
-                parts[word] = [w for w, _ in self._split(self._normalize(word))]
-        ids = self.encode_words({w for own in parts.values() for w in own})
-        for word, own in parts.items():
-            self._known[word] = array("I", [i for w in own for i in ids[w]]).tobytes()
+                others[word] = [w for w, _ in self._split(self._normalize(word))]
+        ids = self.encode_words({*usual.values(), *chain.from_iterable(others.values())})
+        for word, own in usual.items():
+            known[word] = ids[own]
+        for word, own in others.items():
+            known[word] = b"".join([ids[w] for w in own])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
