@@ -23,6 +23,11 @@ from ..functions.text import whitespace_tokens
 MAX_TOKENS = 510
 
 
+def whole_second():
+    """The second a post was made in; a day has at most 86,400 of them."""
+    return F.floor(F.unix_micros("created_at") / 1_000_000)
+
+
 def post_chunks(posts: DataFrame, max_tokens: int = MAX_TOKENS, keys=("date",)) -> DataFrame:
     """(keys, chunk_no, chunk, n_tokens) from posts (keys, created_at, post_id, post).
 
@@ -36,18 +41,18 @@ def post_chunks(posts: DataFrame, max_tokens: int = MAX_TOKENS, keys=("date",))
     # Repeated posts collapse map-side to one row with a copy count, so a
     # huge group of copies never reaches the ordering windows below.
     versions = (rows.groupBy(*keys, "created_at", "post_id", "post").agg(F.count(F.lit(1)).alias("copies"))
-                .withColumn("n", F.size(whitespace_tokens("post"))))
+                .withColumn("n", F.size(whitespace_tokens("post"))).withColumn("second", whole_second()))
     span = F.col("n") * F.col("copies")
     before = Window.unboundedPreceding
     # Level 1: token totals per (key, second) and their running offset within the key.
-    per_second = versions.groupBy(*keys, "created_at").agg(F.sum(span).alias("sec_n"))
-    w_day = Window.partitionBy(*keys).orderBy("created_at").rowsBetween(before, -1)
-    per_second = per_second.select(*keys, "created_at",
+    per_second = versions.groupBy(*keys, "second").agg(F.sum(span).alias("sec_n"))
+    w_day = Window.partitionBy(*keys).orderBy("second").rowsBetween(before, -1)
+    per_second = per_second.select(*keys, "second",
                                    F.coalesce(F.sum("sec_n").over(w_day), F.lit(0)).alias("sec_off"))
     # Level 2: offset of each distinct post version within its second.
-    w_sec = Window.partitionBy(*keys, "created_at").orderBy("post_id", "post").rowsBetween(before, -1)
+    w_sec = Window.partitionBy(*keys, "second").orderBy("created_at", "post_id", "post").rowsBetween(before, -1)
     v = versions.withColumn("in_off", F.coalesce(F.sum(span).over(w_sec), F.lit(0)))
-    v = v.join(per_second, [*keys, "created_at"], "inner")
+    v = v.join(per_second, [*keys, "second"], "inner")
     # Each copy follows the previous one.
     p = v.select(*keys, "post", "n", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("k"),
                  (F.col("sec_off") + F.col("in_off")).alias("base"))
@@ -141,15 +146,15 @@ def subword_chunks(posts: DataFrame, tokenizer, max_tokens: int = MAX_TOKENS) ->
                 .withColumn("enc", encode("post", "is_first")))
     n_first, n_lead = F.size("enc.first"), F.size("enc.lead")
     span = F.when(F.col("is_first"), n_first + (F.col("copies") - 1) * n_lead).otherwise(F.col("copies") * n_lead)
-    versions = versions.withColumn("span", span)
+    versions = versions.withColumn("span", span).withColumn("second", whole_second())
     before = Window.unboundedPreceding
-    per_second = versions.groupBy("date", "created_at").agg(F.sum("span").alias("sec_n"))
-    w_day = Window.partitionBy("date").orderBy("created_at").rowsBetween(before, -1)
-    per_second = per_second.select("date", "created_at",
+    per_second = versions.groupBy("date", "second").agg(F.sum("span").alias("sec_n"))
+    w_day = Window.partitionBy("date").orderBy("second").rowsBetween(before, -1)
+    per_second = per_second.select("date", "second",
                                    F.coalesce(F.sum("sec_n").over(w_day), F.lit(0)).alias("sec_off"))
-    w_sec = Window.partitionBy("date", "created_at").orderBy("post_id", "post").rowsBetween(before, -1)
+    w_sec = Window.partitionBy("date", "second").orderBy("created_at", "post_id", "post").rowsBetween(before, -1)
     v = versions.withColumn("in_off", F.coalesce(F.sum("span").over(w_sec), F.lit(0)))
-    v = v.join(per_second, ["date", "created_at"], "inner")
+    v = v.join(per_second, ["date", "second"], "inner")
     k = F.col("k")
     p = v.select("date", "is_first", "enc", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("k"),
                  (F.col("sec_off") + F.col("in_off")).alias("base"))

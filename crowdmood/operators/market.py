@@ -3,21 +3,33 @@ latest quotes, slices, trade landing and price quantiles."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeconv import (
-    as_date, floor_timestamp, timeframe_seconds, ts_literal, utc_date,
+    as_date, epoch_seconds, floor_timestamp, timeframe_seconds, utc_date,
 )
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 
 
+#: A string that as a whole is a finite number.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _finite(c: Column) -> Column:
     """A double, or null when it is NaN or infinite."""
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("double")).otherwise(c)
 
 
+def _number(text: Column) -> Column:
+    """The double that a string is as a whole, else null."""
+    return F.when(text.rlike(NUMBER), _finite(text.try_cast("double")))
+
+
 def symbol_base(symbol="symbol") -> Column:
     """Base asset: the pair symbol up to its first '/'."""
     return F.substring_index(F.col(symbol) if isinstance(symbol, str) else symbol, "/", 1)
@@ -35,13 +47,15 @@ def symbol_forms(coins: DataFrame) -> DataFrame:
 def candle_decode(raw: DataFrame) -> DataFrame:
     """Decode each ``[open_ms, open, high, low, close, volume]`` payload.
 
-    Elements may be JSON numbers or numeric strings.  A payload that is not a
-    six-element array, or whose open_ms is not an integer, is invalid (all
-    values null, ``reason`` says why).  Other values that are not finite
-    numbers ('NaN', 'n/a', null) become null.
+    Elements may be JSON numbers or numeric strings.  A payload that is not as a
+    whole a six-element array, or whose open_ms is not an integer, is invalid
+    (all values null, ``reason`` says why).  Other values that are not finite
+    numbers ('NaN', 'n/a', '12d', null) become null.
     """
-    arr = F.from_json(F.col("payload"), "array<string>")
-    ms = _finite(F.get(F.col("_a"), 0).try_cast("double"))
+    # In brackets of its own, a payload with text after its end is no single array.
+    outer = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<array<string>>")
+    arr = F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
+    ms = _number(F.get(F.col("_a"), 0))
     decoded = raw.withColumn("_a", arr).withColumn("_ms", ms)
     reason = (F.when(F.col("_a").isNull(), F.lit("not a JSON array"))
               .when(F.size("_a") != 6, F.lit("not six elements"))
@@ -50,7 +64,7 @@ def candle_decode(raw: DataFrame) -> DataFrame:
     decoded = decoded.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     ok = F.col("valid")
     ts = F.when(ok, F.col("_ms").cast("bigint"))
-    values = [F.when(ok, _finite(F.get(F.col("_a"), i + 1).try_cast("double"))).alias(n) for i, n in enumerate(OHLCV)]
+    values = [F.when(ok, _number(F.get(F.col("_a"), i + 1))).alias(n) for i, n in enumerate(OHLCV)]
     return decoded.select("symbol", "timeframe", "fetched_at", "payload", "valid", "reason",
                           ts.alias("timestamp"), F.timestamp_millis(ts).alias("datetime"), *values)
 
@@ -63,17 +77,16 @@ def candle_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = dec.filter(~F.col("valid")).select("symbol", "timeframe", "fetched_at", "payload", "reason")
     good = dec.filter(F.col("valid"))
     latest = good.groupBy("symbol", "timeframe", "timestamp").agg(
-        F.max_by(F.struct("datetime", *OHLCV, "fetched_at"), F.struct("fetched_at", "payload")).alias("r"))
-    out = latest.select("symbol", "timeframe", "timestamp", "r.datetime", *[f"r.{c}" for c in OHLCV], "r.fetched_at")
-    return out, bad
+        F.max_by(F.struct("datetime", *OHLCV, "fetched_at", "payload"), F.struct("fetched_at", "payload")).alias("r"))
+    return latest.select("symbol", "timeframe", "timestamp", "r.*"), bad
 
 
 def upsert_candles(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a new fetch into stored candles: per key the later fetch wins."""
-    both = existing.unionByName(batch)
+    """Merge a new fetch into stored candles: per key the later fetch wins, of equal ones the greatest payload."""
+    both = existing.unionByName(batch, allowMissingColumns=True)
     latest = both.groupBy("symbol", "timeframe", "timestamp").agg(
-        F.max_by(F.struct("datetime", *OHLCV, "fetched_at"), F.col("fetched_at")).alias("r"))
-    return latest.select("symbol", "timeframe", "timestamp", "r.datetime", *[f"r.{c}" for c in OHLCV], "r.fetched_at")
+        F.max_by(F.struct("datetime", *OHLCV, "fetched_at", "payload"), F.struct("fetched_at", "payload")).alias("r"))
+    return latest.select("symbol", "timeframe", "timestamp", "r.*")
 
 
 def daily_prices(candles: DataFrame) -> DataFrame:
@@ -83,10 +96,65 @@ def daily_prices(candles: DataFrame) -> DataFrame:
             .select("symbol", utc_date("datetime").alias("date"), F.col("close").alias("price"), "volume"))
 
 
+def daily_price_fill(candles: DataFrame) -> DataFrame:
+    """(symbol, date, price, volume, timeframe, n_candles): daily prices that fall
+    back on the day's 4-hour candles where it has no usable daily candle.
+
+    A candle is usable if it has a close and a volume.  From 4-hour candles the
+    price is the latest close and the volume their sum; ``n_candles`` shows days
+    that lack some of the six."""
+    fit = candles.filter(F.col("timeframe").isin("1d", "4h") & F.col("close").isNotNull() & F.col("volume").isNotNull())
+    daily, when = F.col("timeframe") == "1d", F.col("datetime")
+    days = fit.groupBy("symbol", utc_date("datetime").alias("date")).agg(
+        F.max_by(F.when(daily, F.struct("close", "volume")), F.when(daily, when)).alias("day"),
+        F.max_by("close", F.when(~daily, when)).alias("close"),
+        F.sum(F.when(~daily, F.col("volume"))).alias("volume"), F.count_if(~daily).alias("n"))
+    whole = F.col("day").isNotNull()
+    return days.select("symbol", "date", F.when(whole, F.col("day.close")).otherwise(F.col("close")).alias("price"),
+                       F.when(whole, F.col("day.volume")).otherwise(F.col("volume")).alias("volume"),
+                       F.when(whole, "1d").otherwise("4h").alias("timeframe"),
+                       F.when(whole, 1).otherwise(F.col("n")).cast("int").alias("n_candles"))
+
+
+def candle_refetch_list(candles: DataFrame, timeframes=("1d", "4h")) -> DataFrame:
+    """(symbol, timeframe, since, until, n_candles, n_absent): unbroken ranges of
+    open times, in epoch milliseconds, whose candles should be fetched again.
+
+    Between a coin's first and last stored candle of a timeframe, that is every
+    time without a candle, without a close or volume, or fetched before the
+    candle had closed."""
+    step = F.create_map(*[F.lit(x) for t in timeframes for x in (t, timeframe_seconds(t) * 1000)])[F.col("timeframe")]
+    stored = candles.filter(F.col("timeframe").isin(*timeframes)).withColumn("step", step.cast("long"))
+    spans = stored.groupBy("symbol", "timeframe", "step").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    grid = spans.withColumn("lo", F.ceil(F.col("lo") / F.col("step")) * F.col("step")).filter("lo <= hi").select(
+        "symbol", "timeframe", "step", F.explode(F.sequence("lo", "hi", "step")).alias("timestamp"))
+    good = (F.col("close").isNotNull() & F.col("volume").isNotNull()
+            & (F.unix_millis("fetched_at") >= F.col("timestamp") + F.col("step")))
+    state = stored.select("symbol", "timeframe", "timestamp", F.coalesce(good, F.lit(False)).alias("good"))
+    again = grid.join(state, ["symbol", "timeframe", "timestamp"], "left").filter(~F.coalesce("good", F.lit(False)))
+    place = F.row_number().over(Window.partitionBy("symbol", "timeframe").orderBy("timestamp"))
+    runs = again.withColumn("run", F.col("timestamp") - place * F.col("step"))
+    return runs.groupBy("symbol", "timeframe", "run").agg(
+        F.min("timestamp").alias("since"), F.max("timestamp").alias("until"), F.count("*").alias("n_candles"),
+        F.count_if(F.col("good").isNull()).alias("n_absent")).drop("run")
+
+
+def _opened(candles: DataFrame, since=None, before=None, until=None) -> DataFrame:
+    """Candles by open time.  The stored milliseconds identify a candle, so the
+    filter applies before its fetches are compared."""
+    ms = F.col("timestamp")
+    if since is not None:
+        candles = candles.filter(ms >= math.ceil(epoch_seconds(since) * 1000))
+    if before is not None:
+        candles = candles.filter(ms < math.ceil(epoch_seconds(before) * 1000))
+    if until is not None:
+        candles = candles.filter(ms <= math.floor(epoch_seconds(until) * 1000))
+    return candles
+
+
 def price_volume(candles: DataFrame, start, end) -> DataFrame:
     """Daily prices for ``start <= date <= end`` (inclusive dates)."""
-    lo, hi = as_date(start), as_date(end)
-    return daily_prices(candles).filter((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
+    return daily_prices(_opened(candles, as_date(start), as_date(end) + dt.timedelta(days=1)))
 
 
 def ohlcv_resample(rows: DataFrame, timeframe: str = "1h", ts: str = "ts", price: str = "price",
@@ -204,7 +272,7 @@ def bias_forward_returns(daily_bias: DataFrame, prices: DataFrame, horizons=(1,
 
 def latest_ticker(candles: DataFrame, as_of, timeframe: str = "1d") -> DataFrame:
     """Per symbol, the newest candle at or before ``as_of`` (nulls in it stay)."""
-    c = candles.filter((F.col("timeframe") == timeframe) & (F.col("datetime") <= ts_literal(as_of)))
+    c = _opened(candles.filter(F.col("timeframe") == timeframe), until=as_of)
     best = c.groupBy("symbol").agg(F.max_by(F.struct("datetime", *OHLCV), F.col("datetime")).alias("r"))
     return best.select("symbol", "r.datetime", *[f"r.{x}" for x in OHLCV])
 
@@ -214,7 +282,7 @@ def candle_slice(candles: DataFrame, limit: int = 100, since=None, timeframe: st
     ``limit`` without it."""
     c = candles if timeframe is None else candles.filter(F.col("timeframe") == timeframe)
     if since is not None:
-        c = c.filter(F.col("datetime") >= ts_literal(since))
+        c = _opened(c, since)
         order = F.col("datetime").asc()
     else:
         order = F.col("datetime").desc()

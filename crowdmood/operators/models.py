@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import path_exists
 from .features import FEATURE_COLUMNS, scaler_apply, scaler_fit
 
 K = 3
@@ -120,6 +121,13 @@ def class_probabilities(model, df: DataFrame, col: str = "features", prob_col: s
     return scored.withColumn(out, vector_to_array(F.col(prob_col))).drop(prob_col, *drop)
 
 
+def fingerprint(features: DataFrame) -> str:
+    """A name for the content of feature rows, whatever their order."""
+    values = [F.round(c, 9) for c in FEATURE_COLUMNS]
+    n, total = features.agg(F.count("*"), F.sum(F.xxhash64("symbol", "date", *values).cast("decimal(38,0)"))).first()
+    return f"{n}-{int(total or 0) % 2 ** 64:016x}"
+
+
 @dataclass
 class ModelBundle:
     """Scaler statistics, renumbered k-means centres and both classifiers."""
@@ -130,12 +138,17 @@ class ModelBundle:
     cost: float = float("nan")
 
     def save(self, path: str) -> None:
+        """Write all parts; the description comes last and marks the bundle as complete."""
         self.stats.write.mode("overwrite").parquet(f"{path}/scaler")
+        self.logistic.write().overwrite().save(f"{path}/logistic")
+        self.forest.write().overwrite().save(f"{path}/forest")
         spark = self.stats.sparkSession
         meta = json.dumps({"centres": self.centres, "cost": self.cost, "features": list(FEATURE_COLUMNS)})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-        self.logistic.write().overwrite().save(f"{path}/logistic")
-        self.forest.write().overwrite().save(f"{path}/forest")
+
+    @staticmethod
+    def is_complete(spark: SparkSession, path: str) -> bool:
+        return path_exists(spark, f"{path}/meta/_SUCCESS")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ModelBundle":

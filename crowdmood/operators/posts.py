@@ -15,13 +15,14 @@ RAW_COLUMNS = ["post_id", "community", "created_utc", "title", "selftext"]
 
 
 def post_keyword_search(raw_posts: DataFrame, keywords=DEFAULT_KEYWORDS, communities=DEFAULT_COMMUNITIES,
-                        match: str = "any") -> DataFrame:
+                        match: str = "any", keep=()) -> DataFrame:
     """Posts of the chosen communities (exact names) whose title or body holds a
-    keyword as a whole word, ignoring case.  Repeated rows stay."""
+    keyword as a whole word, ignoring case.  Repeated rows stay.  Columns named
+    in ``keep`` are carried along."""
     df = raw_posts
     if communities is not None:
         df = df.filter(F.col("community").isin(list(communities)))
-    return df.filter(matches_keywords(post_text(), keywords, match)).select(*RAW_COLUMNS)
+    return df.filter(matches_keywords(post_text(), keywords, match)).select(*RAW_COLUMNS, *keep)
 
 
 def posts_in_range(raw_posts: DataFrame, start, end) -> DataFrame:
@@ -66,17 +67,30 @@ def window_days(windows: DataFrame) -> DataFrame:
                           F.explode(F.sequence("start_date", "end_date")).alias("date"))
 
 
-def event_window_join(posts: DataFrame, windows: DataFrame) -> DataFrame:
+def event_window_join(posts: DataFrame, windows: DataFrame, keep=()) -> DataFrame:
     """Assign posts to the event windows they fall in (start 00:00:00 UTC to end
     00:00:00 UTC, both inclusive).  A post in two overlapping windows gives two
     rows.  Windows are expanded to days, so this is an equi-join on the day
-    (the expanded window table is small and checked before it is broadcast)."""
+    (the expanded window table is small and checked before it is broadcast).
+    The first and last moment of all windows bound the scan.  Columns named in
+    ``keep`` are carried along."""
     days = small_side(window_days(windows))
+    first, last = windows.agg(F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date"))).first()
+    if first is not None and last is not None:
+        posts = posts.filter(F.col("created_utc").between(float(first * SECONDS_PER_DAY), float(last * SECONDS_PER_DAY)))
     p = posts.withColumn("_day", utc_date_of_seconds("created_utc"))
     joined = p.join(days, p["_day"] == days["date"], "inner")
     end_s = F.unix_date("end_date").cast("double") * SECONDS_PER_DAY
     return (joined.filter(F.col("created_utc") <= end_s)
-            .select("window_name", "post_id", "created_utc", "title", "selftext"))
+            .select("window_name", "post_id", "created_utc", "title", "selftext", *keep))
+
+
+def event_posts(raw_posts: DataFrame, windows: DataFrame, **search) -> DataFrame:
+    """Posts of the event windows that match the keyword search.  The windows
+    apply first, so only their posts are searched."""
+    found = event_window_join(raw_posts, windows, keep=("community",))
+    return post_keyword_search(found, keep=("window_name",), **search).select(
+        "window_name", "post_id", "created_utc", "title", "selftext")
 
 
 def daily_text(posts: DataFrame) -> DataFrame:

@@ -1,29 +1,39 @@
 """Stored emotion-model replies: parsing, retry resolution and daily bias.
 
 A reply counts when its status is 200 and it is a JSON list whose first
-element is a non-empty list of ``{label, score}`` objects.  Each scored
+element is a non-empty list of objects with a string label and a numeric
+score; what follows that element doesn't matter.  Each scored
 chunk (run, day, chunk) is decided by its latest usable request; failed
 chunks are left out of the daily divisor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import NO_BIAS, emotion_to_bias
 from .emotions import top_emotion
 
-REPLY_SCHEMA = "array<array<struct<label:string,score:double>>>"
+#: JSON types of a numeric score.
+NUMERIC = "^(BIGINT|DECIMAL|DOUBLE)"
 CHUNK_KEYS = ["run_id", "day", "chunk_no"]
 
 
 def _parsed_scores() -> F.Column:
     """Label scores of a usable reply (last occurrence of a repeated label
     wins), or null when the reply is unusable."""
-    first = F.get(F.from_json(F.col("reply"), REPLY_SCHEMA), 0)
-    well_formed = (F.col("status") == 200) & first.isNotNull() & (F.size(first) > 0) & F.forall(
-        first, lambda x: x.isNotNull() & x["label"].isNotNull() & x["score"].isNotNull())
+    # In brackets of its own, a reply with text after its end is no single list.
+    outer = F.from_json(F.concat(F.lit("["), "reply", F.lit("]")), "array<array<string>>")
+    items = F.try_parse_json(F.when(F.size(outer) == 1, F.get(F.get(outer, F.lit(0)), F.lit(0)))).try_cast("array<variant>")
+
+    def kind(x: Column, path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(x, path, "variant"))
+
+    well_formed = (F.col("status") == 200) & (F.size(items) > 0) & F.forall(items, lambda x: F.coalesce(
+        (kind(x, "$.label") == "STRING") & kind(x, "$.score").rlike(NUMERIC), F.lit(False)))
+    first = F.transform(items, lambda x: F.struct(F.try_variant_get(x, "$.label", "string").alias("label"),
+                                                  F.try_variant_get(x, "$.score", "double").alias("score")))
     indexed = F.transform(first, lambda x, i: F.struct(x["label"].alias("label"), x["score"].alias("score"), i.alias("i")))
     last_only = F.filter(indexed, lambda x: ~F.exists(
         indexed, lambda y: (y["label"] == x["label"]) & (y["i"] > x["i"])))

@@ -50,14 +50,15 @@ def min_max_scale(history: DataFrame, current: DataFrame) -> DataFrame:
                     ((F.col("volume") - F.col("v_min")) / F.col("v_rng")).alias("scaled_volume"))
 
 
-def history_similarity(history: DataFrame, current: DataFrame) -> DataFrame:
+def history_similarity(history: DataFrame, current: DataFrame, keep=()) -> DataFrame:
     """Best cosine of each current (symbol, date) to the coin's history days::
 
         cos = (same + pc*ph + vc*vh) / (sqrt(known + pc^2 + vc^2) * sqrt(1 + ph^2 + vh^2))
 
     ``same`` is 1 when the biases are equal and ``known`` is 1 when the current
     bias occurs in the coin's history.  An all-zero current vector scores 0.
-    The best match may carry another bias and the score may be negative."""
+    The best match may carry another bias and the score may be negative.
+    Columns of ``current`` named in ``keep`` are carried along."""
     h = history.filter(F.col("price").isNotNull() & F.col("volume").isNotNull())
     st = history_stats(h)
     scaled = h.join(st, "symbol", "inner").select(
@@ -79,4 +80,4 @@ def history_similarity(history: DataFrame, current: DataFrame) -> DataFrame:
         F.when(x["bias"] == F.col("bias"), F.lit(1.0)).otherwise(F.lit(0.0))
         + F.col("_pc") * x["ph"] + F.col("_vc") * x["vh"]) / (F.col("_nc") * x["nh"]))
     sim = F.when(F.col("_nc") == 0, F.lit(0.0)).otherwise(F.array_max(cosines))
-    return j.select("symbol", "date", "bias", "price", "volume", sim.alias("similarity_score"))
+    return j.select(*keep, "symbol", "date", "bias", "price", "volume", sim.alias("similarity_score"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -61,12 +63,18 @@ def _matches(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> Data
             .groupBy("symbol", "tweet_id").agg(F.min(F.col("slang_only").cast("int")).alias("slang_only")))
 
 
-def tweet_search(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
+def tweet_search(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS, since=None, before=None) -> DataFrame:
     """English original tweets mentioning each coin by a term, one row per
     (symbol, tweet_id).  Tokens are runs of letters, digits and '#'; a token
     matches a term after trimming, dropping one leading '#' and ignoring case.
     Repeated tweet rows (same id) collapse map-side; the text joins the
-    matches once per tweet, after the matching."""
+    matches once per tweet, after the matching.  With ``since`` or ``before``
+    only tweets of that time are searched; rows with one id are copies, so the
+    raw rows are filtered, as far down as the scan."""
+    if since is not None:
+        raw_tweets = raw_tweets.filter(F.col("created_at") >= ts_literal(since))
+    if before is not None:
+        raw_tweets = raw_tweets.filter(F.col("created_at") < ts_literal(before))
     tweets = _eligible(raw_tweets).select("tweet_id", "text", "created_at").dropDuplicates(["tweet_id"])
     return _matches(raw_tweets, coins, slang).join(tweets, "tweet_id", "inner").select(*SEARCH_COLUMNS)
 
@@ -90,37 +98,30 @@ def newest_tweets(tweets: DataFrame, max_tweets: int | None = 100, with_rank: bo
     return ranked if with_rank else ranked.drop("rank")
 
 
-def tweet_time_modes(tweets: DataFrame, start=None, end=None, archive: bool = False, as_of=None,
-                     max_tweets: int | None = 100, lookback_days: int = 7) -> DataFrame:
-    """Restrict searched tweets to ``[lo, hi)`` chosen by the bounds given, then
-    keep the newest per symbol.
+def time_bounds(start=None, end=None, archive: bool = False, as_of=None, lookback_days: int = 7):
+    """The range ``[lo, hi)`` that the given bounds choose.
 
-    * archive: needs both bounds and caps at 500 instead of ``max_tweets``;
+    * archive: needs both bounds;
     * start and end: ``[start, end)``;
     * end only: ``[end - 7 days, end)``;
     * start only: ``[start, as_of)``;
     * neither: ``[as_of - 7 days, as_of)``.
     """
-    import datetime as dt
-
-    if archive:
-        if start is None or end is None:
-            raise ValueError("archive mode needs both start and end")
-        lo, hi, cap = as_utc_datetime(start), as_utc_datetime(end), 500
-    else:
-        cap = max_tweets
-        if start is not None and end is not None:
-            lo, hi = as_utc_datetime(start), as_utc_datetime(end)
-        elif end is not None:
-            hi = as_utc_datetime(end)
-            lo = hi - dt.timedelta(days=lookback_days)
-        else:
-            if as_of is None:
-                raise ValueError("as_of is required when end is not given")
-            hi = as_utc_datetime(as_of)
-            lo = as_utc_datetime(start) if start is not None else hi - dt.timedelta(days=lookback_days)
+    if archive and (start is None or end is None):
+        raise ValueError("archive mode needs both start and end")
+    if end is None and as_of is None:
+        raise ValueError("as_of is required when end is not given")
+    hi = as_utc_datetime(as_of if end is None else end)
+    return as_utc_datetime(start) if start is not None else hi - dt.timedelta(days=lookback_days), hi
+
+
+def tweet_time_modes(tweets: DataFrame, start=None, end=None, archive: bool = False, as_of=None,
+                     max_tweets: int | None = 100, lookback_days: int = 7) -> DataFrame:
+    """Restrict searched tweets to the range of :func:`time_bounds`, then keep
+    the newest ``max_tweets`` per symbol (500 in archive mode)."""
+    lo, hi = time_bounds(start, end, archive, as_of, lookback_days)
     ranged = tweets.filter((F.col("created_at") >= ts_literal(lo)) & (F.col("created_at") < ts_literal(hi)))
-    return newest_tweets(ranged, cap)
+    return newest_tweets(ranged, 500 if archive else max_tweets)
 
 
 def _argmax_label(scores):
@@ -133,29 +134,33 @@ def _argmax_label(scores):
 
 
 def tweet_sentiment(tweets: DataFrame, scorer, labels=SENTIMENT_LABELS) -> DataFrame:
-    """Top label and its score for each tweet's raw text."""
+    """Top label and its score for each tweet's raw text.
+
+    A tweet that names several coins has a row for each, but its text is
+    scored once."""
+    texts = tweets.select("tweet_id", "text").dropDuplicates(["tweet_id"])
+    scores = _text_sentiment(texts, scorer, labels)
+    return tweets.join(scores, "tweet_id").select("symbol", "tweet_id", "text", "label", "score", "created_at")
+
+
+def _text_sentiment(texts: DataFrame, scorer, labels) -> DataFrame:
+    """(tweet_id, label, score) of (tweet_id, text)."""
     if isinstance(scorer, ColumnScorer):
         scored = [(lab, scorer.score(F.col("text"), lab).cast("double")) for lab in labels]
         label, score = _argmax_label([(F.lit(lab), sc) for lab, sc in scored])
-        return tweets.select("symbol", "tweet_id", "text", label.alias("label"), score.alias("score"), "created_at")
+        return texts.select("tweet_id", label.alias("label"), score.alias("score"))
     if isinstance(scorer, BatchScorer):
-        fields = tweets.select("symbol", "tweet_id", "text", "created_at").schema.fields
-        schema = StructType(fields[:3] + [StructField("label", StringType()), StructField("score", DoubleType())] + fields[3:])
+        schema = StructType([texts.schema["tweet_id"], StructField("label", StringType()), StructField("score", DoubleType())])
         factory, size = scorer.factory, scorer.batch_size
 
         def run(batches):
             model = factory()
             for pdf in batches:
-                labs, scs = [], []
-                for start in range(0, len(pdf), size):
-                    for reply in model(pdf["text"].iloc[start:start + size].tolist()):
-                        labs.append(reply["label"])
-                        scs.append(float(reply["score"]))
-                out = pdf[["symbol", "tweet_id", "text"]].copy()
-                out["label"], out["score"], out["created_at"] = labs, scs, pdf["created_at"]
-                yield out
-
-        return tweets.select("symbol", "tweet_id", "text", "created_at").mapInPandas(run, schema)
+                replies = [reply for start in range(0, len(pdf), size)
+                           for reply in model(pdf["text"].iloc[start:start + size].tolist())]
+                yield pdf[["tweet_id"]].assign(label=[r["label"] for r in replies], score=[float(r["score"]) for r in replies])
+
+        return texts.mapInPandas(run, schema)
     raise TypeError("scorer must be a ColumnScorer or a BatchScorer")
 
 

@@ -11,7 +11,7 @@ from ..operators.emotions import top_emotion as top_of_means
 from ..operators.features import date_bounds as bounds_of, price_bias_join as join_prices
 from ..sources import archive as A
 from ..sources.tables import read_written, union_batches as bag_union, write_table
-from .inputs import Inputs, daily_bias_of_posts
+from .inputs import Inputs, Settings
 
 
 def bias_archive_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +50,12 @@ def first_run_batch(replies: DataFrame) -> DataFrame:
 
 
 def bias_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the first scoring run's daily biases to the archive folder
-    (created from the landed archive if absent); stored dates are skipped, so
-    a rerun adds nothing."""
+    """The landed archive and the first scoring run's daily biases for days that
+    it lacks.  New days are stored once, so a rerun adds nothing."""
     inp = Inputs(spark, data_dir)
-    path = inp.work("bias_archive")
-    A.seed_archive(spark, inp.bias_archive(), path)
-    A.append_bias_archive(spark, first_run_batch(inp.replies()), path)
-    return A.read_bias_archive(spark, path)
+    path = inp.work("added_biases")
+    A.append_bias_archive(spark, first_run_batch(inp.replies()), path, landed=inp.bias_archive())
+    return A.archive_with_added(spark, inp.bias_archive(), path)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,30 +73,24 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounds_of(Inputs(spark, data_dir).bias_archive())
 
 
-def build_event_history(inp: Inputs, scorer=None) -> str:
+def build_event_history(inp: Inputs) -> str:
     """Resume the event archive and write the history table; returns its path.
 
-    The archive (created from the landed one if absent) is read first; only
-    posts of event-window days it lacks are cleaned and scored, each distinct
-    post once even when windows overlap.  New days are appended, then the
-    history (archive joined to daily prices) is rewritten."""
-    spark = inp.spark
-    path = inp.work("event_archive")
-    A.seed_archive(spark, inp.bias_archive(), path)
-    stored = A.read_bias_archive(spark, path).select("date").where(F.col("date").isNotNull()).distinct()
-    in_windows = P.event_window_join(P.post_keyword_search(inp.posts()), inp.windows()) \
-        .drop("window_name").distinct()
+    Only posts of event-window days that the archive lacks are cleaned and
+    scored, each distinct post once even when windows overlap.  New days are
+    stored, then the history (archive joined to daily prices) is rewritten."""
+    spark, landed = inp.spark, inp.bias_archive()
+    path = inp.work("added_event_biases")
+    stored = A.archive_with_added(spark, landed, path).select("date").where(F.col("date").isNotNull()).distinct()
+    in_windows = P.event_posts(inp.posts(), inp.windows()).drop("window_name").distinct()
     fresh = (in_windows.withColumn("_d", F.date_from_unix_date(F.floor(F.col("created_utc") / 86400).cast("int")))
              .join(stored.withColumnRenamed("date", "_d"), "_d", "left_anti").drop("_d"))
-    fresh = fresh.withColumn("community", F.lit(None).cast("string"))
-    new_bias = daily_bias_of_posts(fresh, scorer).select("date", "bias")
-    A.append_bias_archive(spark, new_bias, path)
-    history = join_prices(A.read_bias_archive(spark, path), inp.daily_prices())
+    A.append_bias_archive(spark, inp.daily_bias(fresh).select("date", "bias"), path, landed=landed)
+    history = join_prices(A.archive_with_added(spark, landed, path), inp.daily_prices())
     out = inp.work("history")
     write_table(history, out)
     return out
 
 
-def event_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return read_written(spark, build_event_history(inp), schemas.HISTORY)
+def event_history_build(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    return read_written(spark, build_event_history(Inputs(spark, data_dir, settings)), schemas.HISTORY)

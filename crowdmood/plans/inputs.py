@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,44 @@ from ..functions.timeconv import as_date, epoch_seconds
 from ..operators import chunks, emotions, market, posts as P, tweets as T
 from ..operators.features import price_bias_join
 from ..functions.scorers import hash_scorer
-from ..session import job_dir, table_path
+from ..session import cut_lineage, job_dir, table_path
 from ..sources import archive, tables
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What a run scores texts with, and the days that it covers (ends included).
+
+    Without scorers the hash scorer stands in; without a tokenizer chunks hold
+    words.  Tweets from ``tweets_start`` to just before ``tweets_end`` are scored,
+    the newest ``max_tweets`` of each coin (None: all).  Models learn from the
+    days up to ``train_end``.
+    """
+
+    start: dt.date = dt.date(2025, 6, 1)
+    end: dt.date = dt.date(2025, 6, 30)
+    train_end: dt.date = dt.date(2025, 6, 20)
+    tweets_start: dt.date = dt.date(2025, 6, 1)
+    tweets_end: dt.date = dt.date(2025, 6, 8)
+    max_tweets: int | None = 100
+    emotion_scorer: object = None
+    sentiment_scorer: object = None
+    tokenizer: object = None
+    stop_words: object = None
+
+    @staticmethod
+    def until(as_of, **others) -> "Settings":
+        """The month up to ``as_of``: its first 20 days train, tweets come from its first week."""
+        end = as_date(as_of)
+        first = end.replace(day=1)
+        return Settings(first, end, first.replace(day=20), first, first.replace(day=8), **others)
+
+
 @dataclass
 class Inputs:
     spark: SparkSession
     data_dir: str
+    settings: Settings = Settings()
     fmt: str = "parquet"
 
     def path(self, name: str) -> str:
@@ -65,8 +96,15 @@ class Inputs:
     def valid_trades(self) -> DataFrame:
         return market.trade_ingest(self.trades())[0]
 
-    def searched_tweets(self) -> DataFrame:
-        return T.tweet_search(self.tweets(), self.coins())
+    def searched_tweets(self, since=None, before=None) -> DataFrame:
+        return T.tweet_search(self.tweets(), self.coins(), since=since, before=before)
+
+    def sentiment_scorer(self):
+        return self.settings.sentiment_scorer or hash_scorer()
+
+    def daily_bias(self, raw_posts: DataFrame) -> DataFrame:
+        s = self.settings
+        return daily_bias_of_posts(raw_posts, s.emotion_scorer, s.stop_words, s.tokenizer)
 
 
 def posts_between_dates(raw_posts: DataFrame, start, end) -> DataFrame:
@@ -88,10 +126,10 @@ def day_chunks(prepared: DataFrame, tokenizer=None) -> DataFrame:
 def daily_bias_of_posts(raw_posts: DataFrame, scorer=None, stop_words=None, tokenizer=None) -> DataFrame:
     """(date, bias, top_emotion, top_score) for every day with cleaned posts."""
     scorer = hash_scorer() if scorer is None else scorer
-    prepared = P.prepare_posts(raw_posts, stop_words)
-    # Every day with a cleaned post has at least one chunk, so the days are
-    # taken from the chunks and the posts are cleaned once.
-    ch = day_chunks(prepared, tokenizer)
+    # The chunker reads the cleaned posts twice, and the chunks give both the
+    # scores and the days (a day with a cleaned post has a chunk): with both set
+    # down once, the raw posts are read and cleaned once.
+    ch = cut_lineage(day_chunks(cut_lineage(P.prepare_posts(raw_posts, stop_words)), tokenizer))
     scores = emotions.emotion_scores(ch, scorer)
     top = emotions.top_emotion(emotions.emotion_means(scores))
     return emotions.bias_of_days(ch, top)

@@ -57,7 +57,7 @@ def trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     good, bad = M.trade_ingest(inp.trades())
     path = inp.work("trades")
-    write_table(good.repartitionByRange("date", "trade_id"), path, partition_by=["date"])
+    write_table(good.repartitionByRange("date", "trade_id"), path, partition_by=["date"], whole=True)
     write_table(bad, inp.work("trades_quarantine"))
     return spark.read.parquet(path).select("trade_id", "symbol", "ts", "price", "qty", "side", "received_at", "date")
 
@@ -66,6 +66,16 @@ def price_volume(spark: SparkSession, data_dir: str, start=dt.date(2024, 3, 1),
     return M.price_volume(Inputs(spark, data_dir).candles(), start, end)
 
 
+def daily_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily prices, from finer candles where no usable daily candle exists."""
+    return M.daily_price_fill(Inputs(spark, data_dir).candles())
+
+
+def candle_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of missing, incomplete or unfinished candles, to be fetched again."""
+    return M.candle_refetch_list(cut_lineage(Inputs(spark, data_dir).candles()))
+
+
 def ohlcv_resample(spark: SparkSession, data_dir: str, timeframe: str = "1h") -> DataFrame:
     return M.ohlcv_resample(Inputs(spark, data_dir).valid_trades(), timeframe)
 

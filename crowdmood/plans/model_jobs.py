@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,16 @@ from ..operators import features as Fe, models as Mo, signals as Si
 from ..sources.tables import path_exists, read_written, write_table
 from .bias_jobs import build_event_history
 from .feature_jobs import feature_rows
-from .inputs import Inputs
-from ..session import cut_lineage
+from .inputs import Inputs, Settings
+from ..session import Scratch, cut_lineage
 
 UTC = dt.timezone.utc
-TRAIN_START = dt.date(2025, 6, 1)
-TRAIN_END = dt.date(2025, 6, 20)
-SCORE_START = dt.date(2025, 6, 1)
-SCORE_END = dt.date(2025, 6, 30)
 AS_OF = dt.datetime(2025, 6, 30, tzinfo=UTC)
 
 
-def training_rows(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None) -> DataFrame:
-    return feature_rows(inp, start, end, history)
+def training_rows(inp: Inputs) -> DataFrame:
+    """Feature rows of the settings' training days."""
+    return feature_rows(replace(inp, settings=replace(inp.settings, end=inp.settings.train_end)))
 
 
 def _standardised(feats: DataFrame) -> DataFrame:
@@ -36,15 +34,13 @@ def _standardised(feats: DataFrame) -> DataFrame:
     return Fe.scaler_apply(rows, stats).select("symbol", "date", "features")
 
 
-def kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_labels(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Three k-means pseudo-labels for the pooled standardised training rows."""
-    train = cut_lineage(_standardised(training_rows(Inputs(spark, data_dir))))
-    centres, _ = Mo.fit_kmeans(train)
-    return Mo.kmeans_labels(train, centres).select("symbol", "date", "cluster")
+    return _labelled(spark, data_dir, settings).select("symbol", "date", "cluster")
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = cut_lineage(_standardised(training_rows(Inputs(spark, data_dir))))
+def _labelled(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    train = cut_lineage(_standardised(training_rows(Inputs(spark, data_dir, settings))))
     centres, _ = Mo.fit_kmeans(train)
     return cut_lineage(Mo.kmeans_labels(train, centres))
 
@@ -53,87 +49,87 @@ def _probability_columns(scored: DataFrame) -> DataFrame:
     return scored.select("symbol", "date", "cluster", *[F.col("p")[i].alias(f"p{i}") for i in range(Mo.K)])
 
 
-def logistic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = _labelled(spark, data_dir)
+def logistic_probabilities(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    labelled = _labelled(spark, data_dir, settings)
     model = Mo.fit_logistic(labelled)
     return _probability_columns(Mo.class_probabilities(model, labelled, prob_col="_p_lr"))
 
 
-def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = _labelled(spark, data_dir)
+def forest_probabilities(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    labelled = _labelled(spark, data_dir, settings)
     model = Mo.fit_forest(labelled)
     return _probability_columns(Mo.class_probabilities(model, labelled, prob_col="_p_rf"))
 
 
-def bundle_path(inp: Inputs, start=TRAIN_START, end=TRAIN_END, tag: str = "archive") -> str:
-    return inp.work("model_bundle", f"{tag}-{start.isoformat()}-{end.isoformat()}")
-
+def fitted_bundle(inp: Inputs, rows: DataFrame, again: bool = False) -> str:
+    """Folder of the models that these feature rows give, fitted and saved if
+    they aren't there yet or ``again`` is set.
 
-def fit_and_save(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None, tag: str = "archive",
-                 features: DataFrame | None = None) -> str:
-    """Fit the bundle on the feature rows of ``[start, end]`` (``features``
-    when the caller already has them) and save it; returns its folder."""
-    rows = training_rows(inp, start, end, history) if features is None else features
-    bundle, labelled = Mo.train_bundle(rows)
-    path = bundle_path(inp, start, end, tag)
-    bundle.save(path)
-    labelled.unpersist()
+    The folder is named after the rows' content, so changed data or history
+    never meets older models, and a bundle that was saved in part is fitted anew."""
+    rows = cut_lineage(rows)
+    path = inp.work("model_bundle", Mo.fingerprint(rows))
+    if again or not Mo.ModelBundle.is_complete(inp.spark, path):
+        bundle, labelled = Mo.train_bundle(rows)
+        bundle.save(path)
+        labelled.unpersist()
     return path
 
 
-def load_or_train(inp: Inputs, start=TRAIN_START, end=TRAIN_END, history=None, tag: str = "archive",
-                  features: DataFrame | None = None) -> Mo.ModelBundle:
-    """The saved bundle for this input and training range, fitted first if absent."""
-    path = bundle_path(inp, start, end, tag)
-    if not path_exists(inp.spark, f"{path}/forest"):
-        fit_and_save(inp, start, end, history, tag, features)
-    return Mo.ModelBundle.load(inp.spark, path)
+def _days(rows: DataFrame, start, end) -> DataFrame:
+    return rows.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end)))
 
 
-def _in_range(rows: DataFrame, start, end) -> DataFrame:
-    return rows.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end)))
+def _scored_month(inp: Inputs, history: DataFrame | None = None, again: bool = False) -> tuple[DataFrame, Mo.ModelBundle]:
+    """The settings' feature rows and the models that their training days give.
+    A coin-day's feature row does not depend on the range it is built in, so
+    the month's rows are built once and the training rows taken from them."""
+    month = cut_lineage(feature_rows(inp, history))
+    path = fitted_bundle(inp, _days(month, inp.settings.start, inp.settings.train_end), again)
+    return month, Mo.ModelBundle.load(inp.spark, path)
 
 
-def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_models(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit and save the bundle; returns one row describing it."""
-    inp = Inputs(spark, data_dir)
-    path = fit_and_save(inp)
+    inp = Inputs(spark, data_dir, settings)
+    path = fitted_bundle(inp, training_rows(inp), again=True)
     b = Mo.ModelBundle.load(spark, path)
     info = [(path, json.dumps(b.centres), float(b.cost), b.logistic.numClasses, b.forest.getNumTrees)]
     return spark.createDataFrame(info, "bundle_path string, centres string, kmeans_cost double, "
                                        "n_classes int, n_trees int")
 
 
-def predict_trade_signal(spark: SparkSession, data_dir: str, as_of=AS_OF, pick: str = "earliest") -> DataFrame:
-    """One signal per coin for the last month, from the saved bundle; written
-    to the signals table.  A coin-day's feature row does not depend on the
-    range it is built in, so the month's rows are built once and the
-    training rows (if a fit is needed) are taken from them."""
-    inp = Inputs(spark, data_dir)
-    scoring = cut_lineage(feature_rows(inp, SCORE_START, SCORE_END))
-    bundle = load_or_train(inp, features=_in_range(scoring, TRAIN_START, TRAIN_END))
-    signals = Si.predict_trade_signal(scoring, bundle, as_of, pick)
+def predict_trade_signal(spark: SparkSession, data_dir: str, as_of=AS_OF, pick: str = "earliest",
+                         settings: Settings | None = None) -> DataFrame:
+    """One signal per coin for the month up to ``as_of`` (or the settings'
+    days), from the saved bundle; written to the signals table."""
+    inp = Inputs(spark, data_dir, settings or Settings.until(as_of))
+    month, bundle = _scored_month(inp)
     out = inp.work("signals")
-    write_table(signals, out)
+    write_table(Si.predict_trade_signal(month, bundle, as_of, pick), out)
     return read_written(spark, out, schemas.SIGNALS)
 
 
-def signal_backfill(spark: SparkSession, data_dir: str, first=dt.date(2025, 6, 21), last=dt.date(2025, 6, 30)) -> DataFrame:
+def signal_backfill(spark: SparkSession, data_dir: str, first=dt.date(2025, 6, 21), last=dt.date(2025, 6, 30),
+                    settings: Settings | None = None) -> DataFrame:
     """Signals for each day D of ``[first, last]`` from that day's own row of
     the feature table, scored with the saved bundle.  A feature row of day D
     uses only data up to D (that day's price and crowd bias, the archived
     history, tweets of the sentiment range), so each day's signal is what a
-    run on D would have reported.  Written partitioned by date; rerunning a
-    day replaces it."""
-    inp = Inputs(spark, data_dir)
-    month = cut_lineage(feature_rows(inp, SCORE_START, SCORE_END))
-    bundle = load_or_train(inp, features=_in_range(month, TRAIN_START, TRAIN_END))
-    rows = _in_range(month, first, last)
-    decided = Si.score_rows(rows, bundle).select(
+    run on D would have reported.  The table is partitioned by date; a rerun
+    replaces the days asked for, also those without rows now, and returns them."""
+    inp = Inputs(spark, data_dir, settings or Settings.until(last))
+    month, bundle = _scored_month(inp)
+    decided = Si.score_rows(_days(month, first, last), bundle).select(
         "symbol", "date", "signal", "confidence", "predicted_cluster", F.lit(Si.SIGNAL_SOURCE).alias("source"))
     out = inp.work("signal_backfill")
-    write_table(decided, out, partition_by=["date"])
-    return spark.read.parquet(out).select("symbol", "date", "signal", "confidence", "predicted_cluster", "source")
+    with Scratch(spark) as scratch:
+        if path_exists(spark, f"{out}/_SUCCESS"):
+            stored = spark.read.schema(decided.schema).parquet(out)
+            decided = stored.filter(~F.col("date").between(F.lit(first), F.lit(last))).unionByName(decided)
+        write_table(scratch.keep(decided), out, partition_by=["date"], whole=True)
+    columns = ["symbol", "date", "signal", "confidence", "predicted_cluster", "source"]
+    return _days(spark.read.schema(decided.schema).parquet(out), first, last).select(columns)
 
 
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,15 +141,13 @@ def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Si.signal_outcomes(signals, inp.daily_prices())
 
 
-def daily_signal_run(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def daily_signal_run(spark: SparkSession, data_dir: str, as_of=AS_OF, settings: Settings | None = None) -> DataFrame:
     """Build or resume the event history, train on it, and write today's
     signals for every coin.  Reruns append nothing to the archive and give
     the same signals."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, settings or Settings.until(as_of))
     history = spark.read.parquet(build_event_history(inp))
-    scoring = cut_lineage(feature_rows(inp, SCORE_START, SCORE_END, history=history))
-    bundle = load_or_train(inp, history=history, tag="events", features=_in_range(scoring, TRAIN_START, TRAIN_END))
-    signals = Si.predict_trade_signal(scoring, bundle, as_of)
+    month, bundle = _scored_month(inp, history, again=True)
     out = inp.work("daily_signals")
-    write_table(signals, out)
+    write_table(Si.predict_trade_signal(month, bundle, as_of), out)
     return read_written(spark, out, schemas.SIGNALS)

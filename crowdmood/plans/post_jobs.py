@@ -44,7 +44,7 @@ def prepare_posts(spark: SparkSession, data_dir: str, stop_words=None) -> DataFr
 def event_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword-matching posts assigned to the named event windows."""
     inp = Inputs(spark, data_dir)
-    return P.event_window_join(P.post_keyword_search(inp.posts()), inp.windows())
+    return P.event_posts(inp.posts(), inp.windows())
 
 
 def daily_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +137,12 @@ def community_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land posts: typed, deduplicated versions partitioned by date; invalid
-    rows to a quarantine table.  A rerun replaces the dates it lands.
+    rows to a quarantine table.  A rerun replaces the table.
     Repeated rows collapse map-side before the de-duplication shuffle; the
     unique versions are range-partitioned by (date, id) for the write."""
     inp = Inputs(spark, data_dir)
     good, bad = P.ingest_posts(inp.posts())
     out, quarantine = inp.work("posts"), inp.work("posts_quarantine")
-    write_table(good.repartitionByRange("date", "post_id"), out, partition_by=["date"])
+    write_table(good.repartitionByRange("date", "post_id"), out, partition_by=["date"], whole=True)
     write_table(bad, quarantine)
     return spark.read.parquet(out).select("post_id", "community", "created_at", "date", "title", "selftext")

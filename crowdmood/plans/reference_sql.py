@@ -336,8 +336,9 @@ FROM scored GROUP BY ALL"""
 
 
 def _num(i: int) -> str:
-    v = f"TRY_CAST(json_extract_string(pj, '$[{i}]') AS DOUBLE)"
-    return f"CASE WHEN isfinite({v}) THEN {v} END"
+    text = f"trim(json_extract_string(pj, '$[{i}]'))"
+    v = f"TRY_CAST({text} AS DOUBLE)"
+    return f"CASE WHEN isfinite({v}) AND regexp_full_match({text}, '[-+.0-9eE]+') THEN {v} END"
 
 
 _DECODED = f"""guarded AS (
@@ -378,6 +379,33 @@ PRICE_VOLUME_SQL = f"""
 WITH {_CANDLES}
 SELECT symbol, date, price, volume FROM prices WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'"""
 
+DAILY_PRICE_FILL_SQL = f"""
+WITH {_CANDLES},
+fit AS (SELECT *, CAST(datetime AS DATE) AS date FROM candles
+        WHERE timeframe IN ('1d', '4h') AND close IS NOT NULL AND volume IS NOT NULL),
+whole AS (SELECT symbol, date, arg_max(close, datetime) AS price, arg_max(volume, datetime) AS volume
+          FROM fit WHERE timeframe = '1d' GROUP BY ALL)
+SELECT symbol, date, price, volume, '1d' AS timeframe, 1 AS n_candles FROM whole
+UNION ALL
+SELECT symbol, date, arg_max(close, datetime), sum(volume), '4h', CAST(count(*) AS INTEGER)
+FROM fit ANTI JOIN whole USING (symbol, date) GROUP BY symbol, date"""
+
+CANDLE_REFETCH_LIST_SQL = f"""
+WITH {_CANDLES},
+stored AS (SELECT *, CASE timeframe WHEN '1d' THEN 86400000 WHEN '4h' THEN 14400000 END AS step FROM candles),
+spans AS (SELECT symbol, timeframe, step, min(timestamp) AS lo, max(timestamp) AS hi FROM stored
+          WHERE step IS NOT NULL GROUP BY ALL),
+grid AS (SELECT symbol, timeframe, step, k * step AS timestamp
+         FROM spans, range(CAST(ceil(lo / step) AS BIGINT), CAST(floor(hi / step) AS BIGINT) + 1) AS r(k)),
+again AS (
+  SELECT g.*, s.symbol IS NULL AS absent, g.timestamp // g.step - row_number() OVER (
+           PARTITION BY g.symbol, g.timeframe ORDER BY g.timestamp) AS run
+  FROM grid g LEFT JOIN stored s USING (symbol, timeframe, timestamp)
+  WHERE s.close IS NULL OR s.volume IS NULL OR epoch_ms(s.fetched_at) < g.timestamp + g.step)
+SELECT symbol, timeframe, min(timestamp) AS since, max(timestamp) AS until, count(*) AS n_candles,
+       count(*) FILTER (WHERE absent) AS n_absent
+FROM again GROUP BY symbol, timeframe, run"""
+
 LATEST_TICKER_SQL = f"""
 WITH {_CANDLES}
 SELECT symbol, datetime, open, high, low, close, volume FROM (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.scorers import hash_scorer
 from ..operators import tweets as T
 from ..sources.tables import write_table
-from .inputs import Inputs
+from .inputs import Inputs, Settings
 
 RANGE_START = dt.date(2025, 6, 1)
 RANGE_END = dt.date(2025, 6, 8)
@@ -34,7 +34,8 @@ def tweet_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_time_modes(spark: SparkSession, data_dir: str, start=RANGE_START, end=RANGE_END, archive: bool = False,
                      as_of=None, max_tweets: int | None = 100) -> DataFrame:
-    return T.tweet_time_modes(Inputs(spark, data_dir).searched_tweets(), start, end, archive, as_of, max_tweets)
+    found = Inputs(spark, data_dir).searched_tweets(*T.time_bounds(start, end, archive, as_of))
+    return T.tweet_time_modes(found, start, end, archive, as_of, max_tweets)
 
 
 def newest_tweets(spark: SparkSession, data_dir: str, max_tweets: int = 100) -> DataFrame:
@@ -51,19 +52,20 @@ def daily_tweet_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> Da
     return T.daily_tweet_sentiment(tweet_sentiment(spark, data_dir, scorer))
 
 
-def scored_range(inp: Inputs, start=RANGE_START, end=RANGE_END, max_tweets: int | None = 100, scorer=None) -> DataFrame:
-    scorer = hash_scorer() if scorer is None else scorer
-    capped = T.tweet_time_modes(inp.searched_tweets(), start, end, max_tweets=max_tweets)
-    return T.tweet_sentiment(capped, scorer)
+def scored_range(inp: Inputs) -> DataFrame:
+    """The newest tweets of each coin in the settings' range, with their sentiment."""
+    s = inp.settings
+    found = inp.searched_tweets(s.tweets_start, s.tweets_end)
+    capped = T.tweet_time_modes(found, s.tweets_start, s.tweets_end, max_tweets=s.max_tweets)
+    return T.tweet_sentiment(capped, inp.sentiment_scorer())
 
 
-def analyzed_tweets(spark: SparkSession, data_dir: str, start=RANGE_START, end=RANGE_END,
-                    max_tweets: int | None = 100, scorer=None) -> DataFrame:
+def analyzed_tweets(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Searched, capped and scored tweets of a range; written as the scored
     tweet table the features read."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, settings)
     out = inp.work("scored_tweets")
-    write_table(scored_range(inp, start, end, max_tweets, scorer), out)
+    write_table(scored_range(inp), out)
     return spark.read.parquet(out)
 
 
@@ -80,6 +82,6 @@ def tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     good, bad = T.ingest_tweets(inp.tweets())
     out = inp.work("tweets")
-    write_table(good.repartitionByRange("date", "tweet_id"), out, partition_by=["date"])
+    write_table(good.repartitionByRange("date", "tweet_id"), out, partition_by=["date"], whole=True)
     write_table(bad, inp.work("tweets_quarantine"))
     return spark.read.parquet(out).select("tweet_id", "text", "created_at", "lang", "is_retweet", "date")

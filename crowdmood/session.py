@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     since a machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.getCheckpointDir():
+        # Spark adds a folder of its own for each session; job tables outlive sessions.
+        root = os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -61,6 +63,32 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+class Scratch:
+    """Tables that a job needs only while it runs.
+
+    Used as a context manager: every frame given to ``keep`` is written once
+    to a new shared folder, and the folders are deleted at the end, also after
+    an error.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{checkpoint_root(self._spark)}/scratch-{uuid.uuid4().hex}"
+        self._made.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_error) -> None:
+        for path in self._made:
+            hadoop_path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder (reliable, survives
     executor loss) so later stages and retries do not recompute its lineage."""

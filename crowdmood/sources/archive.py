@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..session import Scratch
 from .tables import empty, path_exists
 
 ARCHIVE_COLUMNS = ["date", "bias"]
@@ -35,36 +36,32 @@ def new_archive_rows(archive: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.select(*ARCHIVE_COLUMNS).join(stored, "date", "left_anti")
 
 
-def append_bias_archive(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Append the batch's new dates to the archive, creating it if absent.
+def archive_with_added(spark: SparkSession, landed: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """The landed archive and the days that runs have added under ``path``.
 
-    Returns the number of rows appended.  An empty batch (or one whose dates
-    are all stored) writes nothing.  The new rows are checkpointed before the
-    write, so the append never re-reads the folder it is adding to.
+    The landed rows are never copied, so no interrupted run can lose them.  A
+    day that the landed archive has by now counts from there alone.
     """
-    archive = read_bias_archive(spark, path, fmt)
-    new = new_archive_rows(archive, batch)
-    from ..session import cut_lineage
+    return landed.select(*ARCHIVE_COLUMNS).unionByName(new_archive_rows(landed, read_bias_archive(spark, path, fmt)))
 
-    new = cut_lineage(new)
-    n = new.count()
-    if n == 0:
-        return 0
-    # A batch holds at most one row per new day, so one file per append.
-    w = new.coalesce(1).write.mode("append")
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    else:
-        w.parquet(path)
-    return n
 
+def append_bias_archive(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "parquet",
+                        landed: DataFrame | None = None) -> int:
+    """Add the batch's days that neither ``path`` nor the ``landed`` archive has.
 
-def seed_archive(spark: SparkSession, source: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Create the archive from existing rows if it does not exist yet."""
-    if path_exists(spark, path):
-        return
-    w = source.select(*ARCHIVE_COLUMNS).write.mode("errorifexists")
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    else:
-        w.parquet(path)
+    Returns the number of rows added.  An empty batch (or one whose dates are
+    all stored) writes nothing.  The new rows are set aside before the write,
+    so the append never re-reads the folder it is adding to.
+    """
+    with Scratch(spark) as scratch:
+        stored = read_bias_archive(spark, path, fmt) if landed is None else archive_with_added(spark, landed, path, fmt)
+        new = scratch.keep(new_archive_rows(stored, batch))
+        n = new.count()
+        if n:
+            # A batch holds at most one row per new day, so one file per append.
+            w = new.coalesce(1).write.mode("append")
+            if fmt == "csv":
+                w.option("header", True).csv(path)
+            else:
+                w.parquet(path)
+    return n

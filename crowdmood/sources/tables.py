@@ -81,13 +81,15 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite", fmt: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite", fmt: str = "parquet",
+                whole: bool = False) -> None:
     """Write a job table.  With ``partition_by`` and ``mode='overwrite'`` only
     the partitions present in ``df`` are replaced (dynamic overwrite), so a
-    rerun of one day replaces that day and leaves the others alone."""
+    rerun of one day replaces that day and leaves the others alone.  A job that
+    reads all its input sets ``whole``: then partitions that ``df`` lacks go."""
     w = df.write.mode(mode).format(fmt)
     if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "static" if whole else "dynamic")
     if fmt == "csv":
         w = w.option("header", True)
     w.save(path)

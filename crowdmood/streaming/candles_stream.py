@@ -2,28 +2,32 @@
 
 A trade counts when its price and quantity are positive and it arrived at
 most 10 minutes after it happened (``received_at - ts``); later trades go to
-a side table.  Replays (same trade id) are dropped by Spark's streaming
-deduplication, kept within the event-time watermark, and the candles are a
-streaming aggregation whose state is evicted once the watermark passes.
-Each batch's updated minutes are upserted into the candle table: the touched
-days are rewritten from the stored rows plus the updates, so a re-run batch
-writes the same values again.  A minute is final once the watermark (10
-minutes behind the newest trade time) has passed it; final minutes are also
-appended, once each, to a table of finished minutes.
+a side table.  Files may land in any order: each batch stores its on-time
+trades once per trade id, then works out the minutes that they touch again from
+all stored trades of those minutes.  So one batch or many, in whatever order,
+give the same candles, and a batch that runs twice changes nothing.
+
+A minute counts as finished once a trade 10 minutes past its end has been
+seen.  Finished minutes are appended to a table of their own.  If an older file
+brings more trades for one afterwards, its corrected candle is appended with
+the next revision; ``latest_revisions`` gives the candles that count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.timeconv import utc_date
-from ..session import cut_lineage
+from ..functions.timeconv import floor_timestamp, utc_date
+from ..operators.market import ohlcv_resample
+from ..session import Scratch
 from ..sources.tables import path_exists
 from .common import read_stream, run_until_caught_up
 
 CANDLE_COLUMNS = ["symbol", "datetime", "open", "high", "low", "close", "volume", "n_trades"]
+CANDLES = ("symbol string, datetime timestamp, open double, high double, low double, "
+           "close double, volume double, n_trades bigint")
 
 
 def _valid(df: DataFrame) -> DataFrame:
@@ -36,78 +40,87 @@ def _lateness_ok(max_late_seconds: int):
     return (F.unix_micros("received_at") - F.unix_micros("ts")) <= max_late_seconds * 1_000_000
 
 
-def upsert_minutes(updates: DataFrame, table: str, finished_table: str | None = None,
-                   max_late_seconds: int = 600) -> None:
-    """Upsert the batch's updated minutes into the candle table (the touched
-    days are rewritten from the stored rows plus the updates), then append
-    the minutes that have become final to ``finished_table``."""
-    spark = updates.sparkSession
-    rows = updates.select(F.col("symbol"), F.col("window.start").alias("datetime"), "open", "high", "low",
-                          "close", "volume", "n_trades").withColumn("day", utc_date("datetime"))
-    rows = cut_lineage(rows)
-    newest = rows.agg(F.max(F.unix_micros("datetime"))).first()[0]
-    merged = rows
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table).join(rows.select("day").distinct(), "day", "left_semi")
-        keep = stored.join(rows.select("symbol", "datetime"), ["symbol", "datetime"], "left_anti")
-        merged = keep.select(*CANDLE_COLUMNS, "day").unionByName(rows)
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
-    if finished_table is not None and newest is not None:
-        append_finished_minutes(spark, table, finished_table, newest, max_late_seconds)
-
-
-def append_finished_minutes(spark: SparkSession, table: str, finished_table: str, newest_micros: int,
-                            max_late_seconds: int) -> None:
-    """Append the minutes that can no longer change.
-
-    ``newest_micros`` is the start (epoch microseconds) of the newest minute
-    this batch touched, so ``newest - lateness`` is at or below the stream's
-    watermark: a minute ending by then receives no more trades.  Minutes
-    become final in time order, so the new ones are those after the newest
-    minute already appended; a re-run batch therefore appends nothing twice."""
-    cutoff = int(newest_micros) - (int(max_late_seconds) + 60) * 1_000_000
-    done = None
-    if path_exists(spark, finished_table):
-        done = spark.read.parquet(finished_table).agg(F.max(F.unix_micros("datetime"))).first()[0]
-    if done is not None and done >= cutoff:
-        return
-    micros = F.unix_micros("datetime")
-    cand = spark.read.parquet(table).filter(micros <= F.lit(cutoff))
-    if done is not None:
-        first_day = F.date_from_unix_date(F.lit(int(done // 86_400_000_000)))
-        cand = cand.filter((F.col("day") >= first_day) & (micros > F.lit(int(done))))
-    cand = cut_lineage(cand)
-    if cand.isEmpty():
+def _stored(spark: SparkSession, table: str, days: DataFrame) -> DataFrame | None:
+    """Rows of the given days of a table partitioned by day, if it exists."""
+    return spark.read.parquet(table).join(F.broadcast(days), "day", "left_semi") if path_exists(spark, table) else None
+
+
+def candle_batch(trades: DataFrame, trade_table: str, candle_table: str, finished_table: str | None = None,
+                 max_late_seconds: int = 600) -> None:
+    """Store a batch of on-time trades and bring the minutes they touch up to date."""
+    spark = trades.sparkSession
+    with Scratch(spark) as scratch:
+        batch = scratch.keep(trades.dropDuplicates(["trade_id"]).withColumn("day", utc_date("ts")))
+        days = batch.select("day").distinct()  # a row for each day that the batch has trades of
+        known = _stored(spark, trade_table, days)
+        new = batch if known is None else batch.join(known.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
+        scratch.keep(new).write.mode("append").partitionBy("day").parquet(trade_table)
+        minute = floor_timestamp("ts", 60)
+        # Also minutes whose trades were stored before: a run may have stopped between the two tables.
+        touched = batch.select("day", "symbol", minute.alias("minute")).distinct()
+        all_trades = _stored(spark, trade_table, days)
+        if all_trades is None:
+            return
+        rows = all_trades.withColumn("minute", minute).join(touched, ["day", "symbol", "minute"], "left_semi")
+        minutes = ohlcv_resample(rows, "1m").select(*CANDLE_COLUMNS).withColumn("day", utc_date("datetime"))
+        stored = _stored(spark, candle_table, days)
+        # Days without a changed candle keep their files.
+        changed = scratch.keep(minutes if stored is None else minutes.join(stored, minutes.columns, "left_anti"))
+        merged = changed
+        if stored is not None:
+            others = stored.join(changed.select("day").distinct(), "day", "left_semi").join(
+                changed, ["day", "symbol", "datetime"], "left_anti")
+            merged = scratch.keep(others.select(changed.columns).unionByName(changed))
+        if not changed.isEmpty():
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day").parquet(candle_table))
+        if finished_table is not None and path_exists(spark, candle_table):
+            append_finished_minutes(spark, candle_table, finished_table, max_late_seconds)
+
+
+def latest_revisions(finished: DataFrame) -> DataFrame:
+    """The candle that counts for each finished minute."""
+    newest = Window.partitionBy("symbol", "datetime").orderBy(F.desc("revision"))
+    return finished.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+
+
+def append_finished_minutes(spark: SparkSession, candle_table: str, finished_table: str, max_late_seconds: int) -> None:
+    """Append minutes that are finished now and those whose finished candle has changed."""
+    candles = spark.read.parquet(candle_table)
+    newest = candles.agg(F.max(F.unix_micros("datetime"))).first()[0]
+    if newest is None:
         return
-    cand.write.mode("append").partitionBy("day").parquet(finished_table)
+    done = candles.filter(F.unix_micros("datetime") <= newest - (max_late_seconds + 60) * 1_000_000)
+    done = done.select(*CANDLE_COLUMNS, "day", F.lit(0).alias("revision"))
+    if path_exists(spark, finished_table):
+        values = F.struct(*CANDLE_COLUMNS[2:])
+        last = latest_revisions(spark.read.parquet(finished_table)).select(
+            "symbol", "datetime", values.alias("was"), (F.col("revision") + 1).alias("next"))
+        done = done.join(last, ["symbol", "datetime"], "left").where(~values.eqNullSafe(F.col("was"))).select(
+            *CANDLE_COLUMNS, "day", F.coalesce("next", F.lit(0)).alias("revision"))
+    with Scratch(spark) as scratch:
+        done = scratch.keep(done)
+        if not done.isEmpty():
+            done.write.mode("append").partitionBy("day").parquet(finished_table)
 
 
 def trade_candles_stream(spark: SparkSession, source: str, candle_table: str, late_table: str, checkpoint: str,
                          max_late_seconds: int = 600, max_files: int | None = None,
-                         finished_table: str | None = None) -> DataFrame:
-    """Run the candle stream until it has caught up and return the candle
-    table (every minute with counted trades, the newest ones still open).
-    With ``finished_table``, minutes that can no longer change are also
-    appended there, each once."""
+                         finished_table: str | None = None, trade_table: str | None = None) -> DataFrame:
+    """Run the candle stream until it has caught up and return the candle table.
+
+    On-time trades are kept in ``trade_table`` (default: beside the candles).
+    With ``finished_table``, finished minutes are also appended there."""
     trades = _valid(read_stream(spark, source, schemas.TRADES, max_files))
     late = trades.filter(~_lateness_ok(max_late_seconds))
     q_late = (late.writeStream.format("parquet").option("path", late_table)
               .option("checkpointLocation", f"{checkpoint}/late").trigger(availableNow=True).start())
-    on_time = (trades.filter(_lateness_ok(max_late_seconds))
-               .withWatermark("ts", f"{max_late_seconds} seconds")
-               .dropDuplicatesWithinWatermark(["trade_id"]))
-    order = F.struct("ts", "trade_id")
-    minutes = on_time.groupBy("symbol", F.window("ts", "1 minute")).agg(
-        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"), F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("n_trades"))
-    q = (minutes.writeStream.outputMode("update").foreachBatch(
-        lambda df, _id: upsert_minutes(df, candle_table, finished_table, max_late_seconds))
+    kept = trade_table or f"{candle_table}_trades"
+    q = (trades.filter(_lateness_ok(max_late_seconds)).writeStream.foreachBatch(
+        lambda df, _id: candle_batch(df, kept, candle_table, finished_table, max_late_seconds))
          .option("checkpointLocation", f"{checkpoint}/candles").trigger(availableNow=True).start())
     run_until_caught_up(q)
     run_until_caught_up(q_late)
     if not path_exists(spark, candle_table):
-        return spark.createDataFrame([], "symbol string, datetime timestamp, open double, high double, low double, "
-                                         "close double, volume double, n_trades bigint")
+        return spark.createDataFrame([], CANDLES)
     return spark.read.parquet(candle_table).select(*CANDLE_COLUMNS)

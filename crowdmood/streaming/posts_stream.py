@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.text import clean_text, post_text
 from ..functions.timeconv import seconds_to_timestamp, utc_date_of_seconds
-from ..session import cut_lineage
+from ..session import Scratch
 from ..sources.tables import path_exists
 from .common import read_stream, run_until_caught_up
 
@@ -33,8 +33,8 @@ def land_post_batch(batch: DataFrame, table: str, stop_words=None) -> None:
         rows = rows.join(stored, cond, "left_anti")
     landed = rows.select(*RAW, "date", clean_text(post_text(), stop_words).alias("post"),
                          seconds_to_timestamp(F.col("created_utc")).alias("created_at"))
-    landed = cut_lineage(landed)
-    landed.write.mode("append").partitionBy("date").parquet(table)
+    with Scratch(spark) as scratch:
+        scratch.keep(landed).write.mode("append").partitionBy("date").parquet(table)
 
 
 def post_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str, stop_words=None,

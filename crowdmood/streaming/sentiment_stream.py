@@ -16,31 +16,32 @@ from .. import schemas
 from ..functions.scorers import hash_scorer
 from ..functions.timeconv import utc_date
 from ..operators import tweets as T
-from ..session import cut_lineage
+from ..session import Scratch, cut_lineage
 from ..sources.tables import path_exists
 from .common import read_stream, run_until_caught_up
 
 
 def sentiment_batch(batch: DataFrame, coins: DataFrame, scored_table: str, daily_table: str, scorer) -> None:
     spark = batch.sparkSession
-    found = cut_lineage(T.tweet_search(batch, coins).withColumn("date", utc_date("created_at")))
-    # Every day the batch touches is recomputed, also when a re-run finds
-    # its tweets already landed, so a stop between the two writes heals.
-    touched = found.select("date").distinct()
-    if path_exists(spark, scored_table):
-        stored = spark.read.parquet(scored_table).select("symbol", "tweet_id", "date")
-        stored = stored.join(found.select("date").distinct(), "date", "left_semi")
-        found = found.join(stored, ["symbol", "tweet_id", "date"], "left_anti")
-    scored = T.tweet_sentiment(found.drop("date"), scorer).withColumn("date", utc_date("created_at"))
-    scored = cut_lineage(scored)
-    scored.write.mode("append").partitionBy("date").parquet(scored_table)
-    if not path_exists(spark, scored_table):
-        return
-    current = spark.read.parquet(scored_table).join(touched, "date", "left_semi")
-    daily = (current.groupBy("symbol", "date")
-             .agg(F.avg("score").alias("twitter_sentiment_score"), F.count(F.lit(1)).alias("n_tweets")))
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(daily_table))
+    with Scratch(spark) as scratch:
+        found = scratch.keep(T.tweet_search(batch, coins).withColumn("date", utc_date("created_at")))
+        # Every day the batch touches is recomputed, also when a re-run finds
+        # its tweets already landed, so a stop between the two writes heals.
+        touched = found.select("date").distinct()
+        if path_exists(spark, scored_table):
+            stored = spark.read.parquet(scored_table).select("symbol", "tweet_id", "date")
+            stored = stored.join(found.select("date").distinct(), "date", "left_semi")
+            found = found.join(stored, ["symbol", "tweet_id", "date"], "left_anti")
+        scored = T.tweet_sentiment(found.drop("date"), scorer).withColumn("date", utc_date("created_at"))
+        scored = scratch.keep(scored)
+        scored.write.mode("append").partitionBy("date").parquet(scored_table)
+        if not path_exists(spark, scored_table):
+            return
+        current = spark.read.parquet(scored_table).join(touched, "date", "left_semi")
+        daily = (current.groupBy("symbol", "date")
+                 .agg(F.avg("score").alias("twitter_sentiment_score"), F.count(F.lit(1)).alias("n_tweets")))
+        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(daily_table))
 
 
 def tweet_sentiment_stream(spark: SparkSession, source: str, coins: DataFrame, scored_table: str, daily_table: str,
