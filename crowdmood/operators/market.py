@@ -30,6 +30,12 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), _finite(text.try_cast("double")))
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that others build on.  As the one element of an
+    exploded array it is worked out once a row, not again for each of them."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def symbol_base(symbol="symbol") -> Column:
     """Base asset: the pair symbol up to its first '/'."""
     return F.substring_index(F.col(symbol) if isinstance(symbol, str) else symbol, "/", 1)
@@ -56,12 +62,12 @@ def candle_decode(raw: DataFrame) -> DataFrame:
     outer = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<array<string>>")
     arr = F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
     ms = _number(F.get(F.col("_a"), 0))
-    decoded = raw.withColumn("_a", arr).withColumn("_ms", ms)
+    decoded = _once(_once(raw, "_a", arr), "_ms", ms)
     reason = (F.when(F.col("_a").isNull(), F.lit("not a JSON array"))
               .when(F.size("_a") != 6, F.lit("not six elements"))
               .when(F.col("_ms").isNull() | (F.col("_ms") != F.floor("_ms")), F.lit("open_ms not an integer"))
               .when(F.col("_ms").try_cast("bigint").isNull(), F.lit("open_ms out of range")))
-    decoded = decoded.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    decoded = _once(decoded, "reason", reason).withColumn("valid", F.col("reason").isNull())
     ok = F.col("valid")
     ts = F.when(ok, F.col("_ms").cast("bigint"))
     values = [F.when(ok, _number(F.get(F.col("_a"), i + 1))).alias(n) for i, n in enumerate(OHLCV)]

@@ -20,13 +20,16 @@ NUMERIC = "^(BIGINT|DECIMAL|DOUBLE)"
 CHUNK_KEYS = ["run_id", "day", "chunk_no"]
 
 
-def _parsed_scores() -> F.Column:
-    """Label scores of a usable reply (last occurrence of a repeated label
-    wins), or null when the reply is unusable."""
+def _reply_items() -> Column:
+    """The elements of a reply's first list, or null when there is no such list."""
     # In brackets of its own, a reply with text after its end is no single list.
     outer = F.from_json(F.concat(F.lit("["), "reply", F.lit("]")), "array<array<string>>")
-    items = F.try_parse_json(F.when(F.size(outer) == 1, F.get(F.get(outer, F.lit(0)), F.lit(0)))).try_cast("array<variant>")
+    return F.try_parse_json(F.when(F.size(outer) == 1, F.get(F.get(outer, F.lit(0)), F.lit(0)))).try_cast("array<variant>")
+
 
+def _parsed_scores(items: Column) -> Column:
+    """Label scores of a usable reply (last occurrence of a repeated label
+    wins), or null when the reply is unusable."""
     def kind(x: Column, path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(x, path, "variant"))
 
@@ -42,7 +45,9 @@ def _parsed_scores() -> F.Column:
 
 
 def with_scores(replies: DataFrame) -> DataFrame:
-    return replies.withColumn("scores", _parsed_scores())
+    # Exploding an array of one value parses each reply once, and works out its scores once.
+    items = replies.select("*", F.explode(F.array(_reply_items())).alias("_items"))
+    return items.select(*replies.columns, F.explode(F.array(_parsed_scores(F.col("_items")))).alias("scores"))
 
 
 def emotion_reply_parse(replies: DataFrame) -> DataFrame:
