@@ -51,13 +51,13 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
         if not left:
             break
         further = jump.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("total").alias("add"))
-        # A parent that is missing makes its replies roots of nothing: they keep pointing at it.
-        jump = cut_lineage(jump.join(further, ["tree", "up"], "left").select(
+        # Messages that have reached their root stay as they are.  A reply to a missing message never does.
+        on = jump.where("up is not null").join(further, ["tree", "up"], "left").select(
             "tree", "node", F.when(F.col("more").isNull(), F.col("up")).otherwise(F.col("next")).alias("up"),
-            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), (F.col("total") + F.coalesce("add", F.lit(0.0))).alias("total")))
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), (F.col("total") + F.coalesce("add", F.lit(0.0))).alias("total"))
+        jump = cut_lineage(jump.where("up is null").unionByName(on))
         jumps.append(jump)
-        now = jump.where("up is not null").count()
-        left = now
+        left = jump.where("up is not null").count()
     leaves = jump.where("up is null").join(known.select("tree", F.col("m.parent").alias("node")).distinct(), ["tree", "node"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "node"))
     path = leaves.withColumn("rank", rank).where(F.col("rank") <= best).select("tree", F.col("node").alias("leaf"), "node", (F.col("steps") - 1).alias("place"))
