@@ -20,10 +20,15 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3, bits=3)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near copies: the one with the smallest id, nulls last.
+
+    Rows are told apart by numbers of their own, since ids can be missing or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows, "_row", words=3, bits=3).select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
