@@ -23,8 +23,11 @@ LISTS = 2
 
 
 def _best(query: np.ndarray, key: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """Places of each query's ``k`` highest scores, of equal ones those with the smallest keys."""
-    order = np.lexsort((key, -score, query))
+    """Places of each query's ``k`` best keys by their highest scores, of equal ones the smallest keys."""
+    order = np.lexsort((-score, key, query))
+    again = (query[order][1:] == query[order][:-1]) & (key[order][1:] == key[order][:-1])
+    order = order[np.append(True, ~again)[:len(order)]]
+    order = order[np.lexsort((key[order], -score[order], query[order]))]
     sorted_query = query[order]
     first = np.searchsorted(sorted_query, sorted_query)
     return order[np.arange(len(order)) - first < k]
@@ -62,13 +65,15 @@ def top_k(df: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", ve
     Components x count as floor(256 x), and a score is the integer inner
     product.  Both tables have ``key`` (an integer) and ``vector``.  A row with
     the query's key is not its own answer; equal scores are ranked by key.
+    Rows that share a key count as one, in both tables: a key is found once for
+    a query, with the highest score that any of their vectors reach together.
     Vectors that are null, empty, of another length than the query or with null
     or non-finite components take no part, nor do rows with a null key.
     Queries and candidates meet in blocks, each pair in a task of its own.
     """
     def rows(table: DataFrame, name: str) -> DataFrame:
         fit = table.where(usable(vector) & F.col(key).isNotNull())
-        return stored(fit.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"), F.size(vector).alias("size")), name)
+        return stored(fit.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"), F.size(vector).alias("size")).distinct(), name)
 
     asked, given = rows(queries, "queries"), rows(df, "candidates")
     ask_blocks, blocks = (1 + t.count() // n for t, n in ((asked, QUERIES), (given, CANDIDATES)))
@@ -83,6 +88,7 @@ def top_k(df: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", ve
         met = spread(asked, True).unionByName(spread(given.withColumn("cutoff", F.lit(None).cast("double")), False))
         found = met.groupBy("size", "ask_block", "block").applyInArrow(
             lambda table: _search(table, k, cut), "query_id long, vec_id long, score long")
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # a key can have vectors of several lengths
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 

@@ -152,3 +152,21 @@ def test_search_equals_ranking_all_rows(spark, monkeypatch):
     got = topk.top_k(table, table.where("vec_id % 10 = 0 or vec_id = 3001"), 5)
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert topk.top_k(table.limit(0), table, 5).count() == 0
+
+
+def test_rows_that_share_a_key_are_found_once(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERIES", 20)
+    monkeypatch.setattr(topk, "CANDIDATES", 70)
+    rng = np.random.default_rng(9)
+    rows = [(k, rng.normal(size=8).astype("f4").tolist(), 0) for k in range(100)]
+    rows += rows + [(k, rng.normal(size=size).astype("f4").tolist(), 0) for k in range(0, 100, 5) for size in (8, 8, 3)]
+    best = {}
+    for q, x, _ in rows:
+        for k, y, _ in rows:
+            if q % 10 == 0 and k != q and len(x) == len(y):
+                score = int(np.floor(256 * np.array(x, "f8")) @ np.floor(256 * np.array(y, "f8")))
+                best.setdefault(q, {})[k] = max(score, best.get(q, {}).get(k, score))
+    want = [(q, rank, k, score) for q, found in best.items()
+            for rank, (k, score) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:5], 1)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, topk.top_k(table, table.where("vec_id % 10 = 0"), 5).collect())) == sorted(want)
