@@ -58,7 +58,8 @@ def cover_tree(apart: np.ndarray, members: np.ndarray, reach: float = 1.0) -> No
 
 def near_pairs(a: Node, b: Node, cosines: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a vector below ``a`` and one below ``b`` with a cosine of at least ``least``."""
-    limit, found, open_pairs = float(distances(np.array(least))) + 1e-9, [], [(a, b)]
+    # Rounded cosines put the distance of nearly equal vectors, and so a radius, wrong by some 1e-8.
+    limit, found, open_pairs = float(distances(np.array(least))) + 1e-6, [], [(a, b)]
     while open_pairs:
         (at_a, wide_a, below_a), (at_b, wide_b, below_b) = (n.parts() for n in open_pairs.pop())
         alike = cosines[np.ix_(at_a, at_b)]

@@ -139,6 +139,14 @@ def test_near_vectors_equal_comparing_all_pairs(spark, monkeypatch):
     assert 0 < len(links) and len(set(root.values())) < len(root)
 
 
+def test_a_near_vector_is_found_behind_a_centre_that_is_almost_equal():
+    angle = np.arccos(0.93 - 2e-9)
+    own, other = np.array([[1, 0], [1, 1e-8]]), np.array([[np.cos(angle), np.sin(angle)]])
+    trees = [embedding_dedup.cover_tree(embedding_dedup.distances(x @ x.T), np.arange(len(x))) for x in (own, other)]
+    a, b = embedding_dedup.near_pairs(*trees, own @ other.T, 0.93)
+    assert (a.tolist(), b.tolist()) == ([1], [0])
+
+
 def test_search_equals_ranking_all_rows(spark, monkeypatch):
     monkeypatch.setattr(topk, "QUERIES", 20)
     monkeypatch.setattr(topk, "CANDIDATES", 70)
