@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -61,32 +61,35 @@ class TokenCounts:
 
         ``changes`` has an integer ``key``, text, source, lang and deleted (null:
         false).  A document that is known already is revised, also if its source,
-        language or tokenizer ``version`` is new.  Of rows with one key the last
-        by source, lang and tokens counts, before any deletion.  Deleting an
-        unknown document changes nothing.  Rows without a key are left out, since
-        they could never be revised; a null source or language is a group.
+        language or tokenizer ``version`` is new.  Rows of a batch that share a key
+        all count, whether or not the batch also deletes it; a later batch with
+        that key replaces or deletes them together.  Deleting an unknown document
+        changes nothing.  Rows without a key count too, but can never be revised.
+        A null source or language is a group.
         """
         done = self._commits()
         if batch in done:
             return False
         place = 1 + max((p for p, _ in done.values()), default=-1)
         folder = f"{self._path}/batches/{uuid.uuid4().hex}"
-        rows = changes.where(F.col(key).isNotNull()).select(
+        rows = changes.select(
             F.col(key).cast("long").alias("key"), "source", "lang", F.when(~F.coalesce("deleted", F.lit(False)), F.col("text")).alias("text"),
             F.coalesce("deleted", F.lit(False)).alias("deleted"))
         counted = count_tokens(rows, definition).drop("text")
-        last = counted.groupBy("key").agg(F.max(F.struct((~F.col("deleted")).alias("stays"), "source", "lang", "tokens")).alias("r"))
         # Deleted documents stay in the ledger without a count.
-        now = last.select("key", "r.source", "r.lang", F.lit(version).alias("version"),
-                          F.when(F.col("r.stays"), F.col("r.tokens")).alias("tokens"), F.lit(place).cast("long").alias("place"))
+        now = counted.select("key", "source", "lang", F.lit(version).alias("version"),
+                             F.when(~F.col("deleted"), F.col("tokens")).alias("tokens"), F.lit(place).cast("long").alias("place"))
         earlier = self._read("ledger", LEDGER)
         now.write.parquet(f"{folder}/ledger")
         now = self._spark.read.schema(LEDGER).parquet(f"{folder}/ledger")
-        before = earlier.join(now.select("key"), "key", "left_semi").groupBy("key").agg(
-            F.max_by(F.struct("source", "lang", "version", "tokens"), "place").alias("r")).select("r.*")
-        signed = now.select("source", "lang", "version", "tokens", F.lit(1).alias("sign")).unionByName(before.withColumn("sign", F.lit(-1)))
-        totals = signed.where("tokens is not null").groupBy("source", "lang", "version").agg(
-            F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+        group = ["source", "lang", "version"]
+        # Summed up first, so that a key which many rows share has few rows in the window.
+        held = earlier.join(now.select("key"), "key", "left_semi").groupBy("key", "place", *group).agg(
+            F.count("tokens").alias("documents"), F.sum("tokens").alias("tokens"))
+        before = held.withColumn("last", F.max("place").over(Window.partitionBy("key"))).where("place = last")
+        signed = now.where("tokens is not null").select(*group, F.lit(1).cast("long").alias("documents"), "tokens").unionByName(
+            before.where("documents > 0").select(*group, (-F.col("documents")).alias("documents"), (-F.col("tokens")).alias("tokens")))
+        totals = signed.groupBy(*group).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         totals.write.parquet(f"{folder}/totals")
         self._spark.createDataFrame([(batch, place, folder)], COMMIT).coalesce(1).write.mode("append").parquet(f"{self._path}/commits")
         return True

@@ -166,8 +166,21 @@ def test_totals_follow_inserts_revisions_and_deletions_once(spark, definition):
     assert totals() == {}
     first = batch((1, "one two", "a", "en", None), (2, None, None, "en", False), (3, "x", "b", None, False), (None, "lost", "a", "en", False))
     assert counts.commit("1", first, definition, "v1") and not counts.commit("1", first, definition, "v1")
-    assert totals() == {("a", "en", "v1"): (1, 2), (None, "en", "v1"): (1, 0), ("b", None, "v1"): (1, 1)}
+    assert totals() == {("a", "en", "v1"): (2, 3), (None, "en", "v1"): (1, 0), ("b", None, "v1"): (1, 1)}
     counts.commit("2", batch((1, "one two three", "a", "en", False), (3, None, None, None, True), (8, None, "a", "en", True)), definition, "v2")
-    assert totals() == {("a", "en", "v2"): (1, 3), (None, "en", "v1"): (1, 0)}
+    assert totals() == {("a", "en", "v2"): (1, 3), ("a", "en", "v1"): (1, 1), (None, "en", "v1"): (1, 0)}
     counts.commit("3", batch((3, "back again", "b", "en", False)), definition, "v2")
     assert totals()["b", "en", "v2"] == (1, 2)
+
+
+def test_totals_cover_documents_without_a_key_and_with_a_shared_one(spark, definition):
+    def commit(name, *rows):
+        counts.commit(name, spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, deleted boolean"), definition, "v")
+        return {r.source: (r.documents, r.tokens) for r in counts.totals().collect()}
+
+    counts = TokenCounts(spark, new_folder(spark, "test-counts"))
+    first = [(None, "one", "a", "en", False), (None, "one two", "a", "en", False), (None, "x", "a", "en", True),
+             (5, "one", "b", "en", False), (5, "one", "b", "en", False), (5, "one two", "c", "en", False)]
+    assert commit("1", *first) == {"a": (2, 3), "b": (2, 2), "c": (1, 2)}
+    assert commit("2", (5, "one two three", "b", "en", False), (None, "one", "a", "en", False)) == {"a": (3, 4), "b": (1, 3)}
+    assert commit("3", (5, None, None, None, True)) == {"a": (3, 4)}
