@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import bpe, chat, embedding_dedup, packing, simhash, substring_dedup, token_files, topk, toxicity
+from . import bpe, byte_bpe, centroids, chat, embedding_dedup, packing, simhash, substring_dedup, term_counts, token_files, topk, toxicity
 from .workspace import new_folder
 
 
@@ -35,6 +35,21 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_token_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Encode and decode every document with a multilingual byte-level vocabulary; digests of both."""
+    ranks = byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    digest = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                            F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return byte_bpe.decode(digest, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, to find odd or mislabelled ones."""
+    return term_counts.divergence(table(spark, data_dir, "documents"))
+
+
 def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read them back: place, length and checksum of each."""
     docs = table(spark, data_dir, "documents")
@@ -90,6 +105,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return topk.top_k(rows, rows.where(F.col("vec_id") % 50 == 0), k)
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of embeddings, the same on every run and cluster, for sampling and review by topic."""
+    return centroids.k_means(table(spark, data_dir, "embeddings"))
+
+
 def formatted_conversations(rows: DataFrame) -> DataFrame:
     """Every conversation as a transcript, with digests of what is read back from it."""
     done = chat.transcripts(chat.threads(rows))
