@@ -14,19 +14,22 @@ from __future__ import annotations
 import re
 from array import array
 from base64 import b64decode
+from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from .batches import with_column
+from .batches import slices, with_column
 
-#: Pieces, and pairs of tokens, that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 500_000
+#: Pieces, and pairs of tokens, after which a Python worker begins to forget those it no longer meets.
+REMEMBERED = 300_000
 #: The split pattern that byte-level vocabularies of 50,000 tokens are made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: By that pattern, a space before a word always starts a piece.  So a text without such other
@@ -44,6 +47,7 @@ class ByteBpe:
         for token, i in self._ids.items():
             self.tokens[i] = token
         self._size = [*map(len, self.tokens)]
+        self._most = max(self._size)
         # Of each token: the longest shorter token that it begins with, and the two that merging joined to make it.
         self._shorter, self._left, self._right = ([-1] * len(self.tokens) for _ in range(3))
         self._merges: dict[int, int] = {}
@@ -55,6 +59,7 @@ class ByteBpe:
         self._matches.make_automaton()
         self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def _add(self, token: bytes, i: int) -> None:
         """Find how a token was made from earlier ones."""
@@ -86,33 +91,37 @@ class ByteBpe:
                 before, right = right + 1, self._left[right]
         return False
 
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether the tokens can be neighbours, remembered for each pair."""
+        pair = (left << 32) + right
+        if (known := self._apart.get(pair)) is None:
+            known = self._apart[pair] = self._stay_apart(left, right)
+        return known
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
         if (whole := self._ids.get(piece)) is not None:
             return [whole]
-        size, shorter, apart = self._size, self._shorter, self._apart
-        longest = [-1] * (len(piece) + 1)
-        for last, token in self._matches.iter(piece.decode("latin-1")):
-            longest[last + 1 - size[token]] = token  # matches come by their ends, so the longest stays
-        path, at, token, dead = [], 0, longest[0], bytearray(len(piece) + 1)
-        while at < len(piece):
-            end, fits = at + size[token], True
-            if dead[end]:
-                fits = False
-            elif path:
-                pair = (path[-1] << 32) + token
-                if (fits := apart.get(pair)) is None:
-                    fits = apart[pair] = self._stay_apart(path[-1], token)
-            if fits:
+        letters, fits, longest, size = piece.decode("latin-1"), self._fits, self._matches.iter_long, self._size
+        path = [token for _, token in longest(letters)]
+        wrong = next((k for k in range(1, len(path)) if not fits(path[k - 1], path[k])), None)
+        if wrong is None:
+            return path
+        token, path, dead = path[wrong], path[:wrong], set()
+        at = sum([size[i] for i in path])
+        while True:
+            end = at + size[token]
+            if end not in dead and (not path or fits(path[-1], token)):
                 path.append(token)
-                at, token = end, longest[end]
-            elif shorter[token] >= 0:
-                token = shorter[token]
+                if end == len(piece):
+                    return path
+                at, (_, token) = end, next(longest(letters[end:end + self._most]))
+            elif self._shorter[token] >= 0:
+                token = self._shorter[token]
             else:  # no token fits here, so the one before must end elsewhere
-                dead[at] = 1
+                dead.add(at)
                 token = path.pop()
                 at -= size[token]
-        return path
 
     def _words(self, text: str) -> list[str]:
         """The text in parts that can be encoded on their own."""
@@ -124,22 +133,30 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text is empty."""
         cut = [self._words(text or "") for text in texts]
-        new = {word for own in cut for word in own} - self._known.keys()
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known = {word: self._known[word] for own in cut for word in own if word in self._known}
-        if len(self._apart) > REMEMBERED:
+        if len(self._known) > REMEMBERED:
+            self._known, self._before = {}, self._known
+        if len(self._apart) > 2 * REMEMBERED:
             self._apart.clear()
-        known = self._known
-        for word in new:
+        known, before = self._known, self._before
+        for word in {word for own in cut for word in own} - known.keys():
+            if word in before:
+                known[word] = before[word]
+                continue
             pieces = self._pieces(word)
             for piece in pieces:
                 if piece not in known:
-                    known[piece] = array("I", self.encode_piece(piece.encode())).tobytes()
+                    known[piece] = before.get(piece) or array("I", self.encode_piece(piece.encode())).tobytes()
             known[word] = b"".join([known[piece] for piece in pieces])
         return [b"".join(map(known.__getitem__, own)) for own in cut]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, rows: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each row of token ids; a null row gives null."""
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.append(0, np.take(self._size, ids)))
+        counts = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)))
+        data = pa.py_buffer(b"".join(map(self.tokens.__getitem__, ids.tolist())))
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends[counts].astype("i8")), data])
+        return pc.if_else(rows.is_valid(), found, None).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -173,12 +190,19 @@ def encode(df: DataFrame, ranks: bytes, pattern: str = PATTERN, text: str = "tex
 def decode(df: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids stand for; null ids give null.
 
-    They are bytes because a token can end within a character.
+    They are bytes because a token can end within a character.  A column called
+    ``into`` is replaced.
     """
     sent = df.sparkSession.sparkContext.broadcast(ranks)
+    df = df.select(*[f"`{c}`" for c in df.columns if c != into or c == ids])
+    left = [field for field in df.schema.fields if field.name != into]
 
-    def start():
+    source, kept = df.columns.index(ids), [df.columns.index(field.name) for field in left]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(sent.value, PATTERN)
-        return lambda rows: [None if row is None else bpe.decode(row) for row in rows]
+        for batch in slices(batches):
+            columns = [*[batch.column(k) for k in kept], bpe.decode(batch.column(source))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*[field.name for field in left], into])
 
-    return with_column(df, into, BinaryType(), ids, start)
+    return df.mapInArrow(run, StructType([*left, StructField(into, BinaryType())]))

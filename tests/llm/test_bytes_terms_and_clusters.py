@@ -55,6 +55,10 @@ def test_texts_come_back_and_rows_stay(spark, ranks, library):
     assert [bytes(r.decoded).decode() for r in done] == [text or "" for text in [*ODD, ODD[5]]]
     assert [list(r.ids) for r in done] == [library.encode_ordinary(text or "") for text in [*ODD, ODD[5]]]
     assert byte_bpe.encode(rows.limit(0), ranks).count() == 0
+    some = spark.createDataFrame([(1, [72, 73]), (2, None), (3, []), (4, [74])], "ids long, tokens array<int>")
+    words = byte_bpe.ByteBpe(ranks).tokens
+    done = byte_bpe.decode(some, ranks, "tokens", into="ids").collect()
+    assert [(r.tokens, r.ids) for r in done] == [([72, 73], words[72] + words[73]), (None, None), ([], b""), ([74], words[74])]
 
 
 @pytest.mark.parametrize("folder", [lambda: scale_dir("0.001"), lambda: scale_dir("0.01"), lambda: data_folder("odd")])
@@ -88,6 +92,7 @@ def test_sources_are_compared_alike_in_blocks_of_any_size(spark, monkeypatch):
     whole = sorted(term_counts.divergence(table, least_docs=5).collect())
     assert [tuple(r)[1:] for r in whole if r.lang == "c"] == [("1", "pair", "2", 0, 1), ("2", "pair", "1", 0, 1)]
     monkeypatch.setattr(term_counts, "CELLS", 10)
+    monkeypatch.setattr(term_counts, "PAIRS", 10)
     assert sorted(term_counts.divergence(table, least_docs=5).collect()) == whole
     assert term_counts.divergence(table.limit(0)).count() == 0
 
