@@ -23,8 +23,8 @@ from .workspace import stored
 
 #: Bytes of text whose terms a task counts at once.
 CHUNK = 8 << 20
-#: Values of sources and terms that are compared in one task.
-CELLS = 1 << 20
+#: Values of sources and terms, and pairs of sources, that are compared in one group.
+CELLS, PAIRS = 1 << 15, 1 << 20
 #: Shares are counted in these parts of a whole, and every count is raised by this much.
 WHOLE, RAISED = 1_000_000_000, 5
 COUNTED = "lang string, source string, term string, count long, docs long"
@@ -186,7 +186,7 @@ def divergence(docs: DataFrame, least_docs: int = 30, ranks: int = 50) -> DataFr
     sizes = groups.groupBy("lang").agg(F.count("*").alias("sources"))
     groups = groups.join(sizes, "lang").join(whole, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
     groups = groups.withColumn("blocks", F.ceil(F.greatest(F.lit(1), F.col("terms")) * F.col("sources") / CELLS)).withColumn(
-        "stripes", F.ceil(F.col("sources") * F.col("sources") / CELLS))
+        "stripes", F.ceil(F.col("sources") * F.col("sources") / PAIRS))
     groups = small_side(stored(groups, "term-groups"))
     shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share("count", "total", "terms"))
 
