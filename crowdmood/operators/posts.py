@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import (
     DEFAULT_COMMUNITIES, DEFAULT_KEYWORDS, clean_text, matches_keywords, post_text, whitespace_tokens,
 )
 from ..functions.timeconv import SECONDS_PER_DAY, epoch_seconds, seconds_to_timestamp, utc_date_of_seconds
-from ..session import small_side
+from ..session import cut_lineage, small_side
 
 RAW_COLUMNS = ["post_id", "community", "created_utc", "title", "selftext"]
 
@@ -67,13 +67,13 @@ def window_days(windows: DataFrame) -> DataFrame:
                           F.explode(F.sequence("start_date", "end_date")).alias("date"))
 
 
-def event_window_join(posts: DataFrame, windows: DataFrame, keep=()) -> DataFrame:
-    """Assign posts to the event windows they fall in (start 00:00:00 UTC to end
-    00:00:00 UTC, both inclusive).  A post in two overlapping windows gives two
-    rows.  Windows are expanded to days, so this is an equi-join on the day
-    (the expanded window table is small and checked before it is broadcast).
-    The first and last moment of all windows bound the scan.  Columns named in
-    ``keep`` are carried along."""
+def in_windows(posts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Posts (created_utc, ...) with the name of each event window they fall in:
+    start 00:00:00 UTC to end 00:00:00 UTC, both inclusive.  A post in two
+    overlapping windows gives two rows.  Windows are expanded to days, so this is
+    an equi-join on the day (the expanded window table is small and checked
+    before it is broadcast).  The first and last moment of all windows bound the
+    scan."""
     days = small_side(window_days(windows))
     first, last = windows.agg(F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date"))).first()
     if first is not None and last is not None:
@@ -81,8 +81,41 @@ def event_window_join(posts: DataFrame, windows: DataFrame, keep=()) -> DataFram
     p = posts.withColumn("_day", utc_date_of_seconds("created_utc"))
     joined = p.join(days, p["_day"] == days["date"], "inner")
     end_s = F.unix_date("end_date").cast("double") * SECONDS_PER_DAY
-    return (joined.filter(F.col("created_utc") <= end_s)
-            .select("window_name", "post_id", "created_utc", "title", "selftext", *keep))
+    return joined.filter(F.col("created_utc") <= end_s).select("window_name", *posts.columns)
+
+
+def event_window_join(posts: DataFrame, windows: DataFrame, keep=()) -> DataFrame:
+    """Posts assigned to the event windows of :func:`in_windows`.  Columns named
+    in ``keep`` are carried along."""
+    return in_windows(posts, windows).select("window_name", "post_id", "created_utc", "title", "selftext", *keep)
+
+
+def event_vocabulary(raw_posts: DataFrame, windows: DataFrame, top: int = 20, stop_words=None) -> DataFrame:
+    """(window_name, rank, word, n_inside, n_outside, score): the words that most set each window's posts apart.
+
+    Every distinct version of a post counts, and a word once for each.  The score
+    is the log-likelihood ratio of the four counts of posts: with or without the
+    word, inside or outside the window.  Only words with a higher share inside
+    qualify; equal scores are ranked by word."""
+    words = F.array_distinct(whitespace_tokens(clean_text(post_text(), stop_words)))
+    posts = cut_lineage(raw_posts.select(*RAW_COLUMNS).distinct().select("created_utc", words.alias("words")).where(F.size("words") > 0))
+    inside = in_windows(posts, windows)
+    n_posts = posts.count()
+    sizes = inside.groupBy("window_name").agg(F.count("*").alias("n_window"))
+    used = posts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    counts = inside.select("window_name", F.explode("words").alias("word")).groupBy("window_name", "word").agg(
+        F.count("*").alias("n_inside")).join(used, "word").join(small_side(sizes), "window_name")
+    n, of_word, of_window, both = F.lit(n_posts).cast("double"), F.col("n_word"), F.col("n_window"), F.col("n_inside")
+
+    def cell(observed, row, column):
+        return F.when(observed > 0, observed * F.ln(observed * n / (row.cast("double") * column))).otherwise(0.0)
+
+    score = 2 * (cell(both, of_word, of_window) + cell(of_word - both, of_word, n - of_window)
+                 + cell(of_window - both, n - of_word, of_window) + cell(n - of_word - of_window + both, n - of_word, n - of_window))
+    best = Window.partitionBy("window_name").orderBy(F.desc("score"), "word")
+    more = (n_posts > of_window) & (both * (n - of_window) > (of_word - both) * of_window.cast("double"))
+    return counts.where(more).withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "window_name", "rank", "word", "n_inside", (of_word - both).alias("n_outside"), "score")
 
 
 def event_posts(raw_posts: DataFrame, windows: DataFrame, **search) -> DataFrame:

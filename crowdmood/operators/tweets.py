@@ -39,7 +39,7 @@ def term_keys(coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
     slang-only when none of the coin's own terms has it."""
     own = (coins.select("symbol", F.explode(own_terms(coin_name(), F.col("ticker"))).alias("term"))
            .select("symbol", match_key("term").alias("key"), F.lit(0).alias("slang")))
-    sl = coins.select("symbol", F.explode(F.array(*[F.lit(s) for s in slang])).alias("term")) \
+    sl = coins.select("symbol", F.explode(F.array(*[F.lit(s) for s in slang]).cast("array<string>")).alias("term")) \
         .select("symbol", match_key("term").alias("key"), F.lit(1).alias("slang"))
     return (own.unionByName(sl).filter(F.col("key").isNotNull() & (F.col("key") != ""))
             .groupBy("symbol", "key").agg((F.min("slang") == 1).alias("slang_only")))

@@ -47,6 +47,13 @@ def event_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.event_posts(inp.posts(), inp.windows())
 
 
+def event_vocabulary(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The words that set each market event's posts apart, to see what moved the
+    crowd and to extend the search keywords."""
+    inp = Inputs(spark, data_dir)
+    return P.event_vocabulary(inp.posts(), inp.windows(), top)
+
+
 def daily_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.daily_text(P.prepare_posts(Inputs(spark, data_dir).posts()))
 

@@ -491,6 +491,60 @@ FROM fwd GROUP BY bias, symbol"""
 
 SYMBOL_FORMS_SQL = "SELECT symbol, split_part(symbol, '/', 1) AS base, replace(symbol, '/', '') AS exchange_symbol FROM coins"
 
+TWEET_PRICE_REACTION_SQL = f"""
+WITH {_SEARCH}, {_TRADES},
+tagged AS (SELECT symbol, tweet_id, created_at, {_SENTIMENT} AS label FROM searched WHERE slang_only = 0),
+around AS (
+  SELECT t.symbol, t.tweet_id, t.label, h.h AS horizon_hours,
+         arg_max(v.price, (v.ts, v.trade_id)) FILTER (WHERE v.ts <= t.created_at) AS before,
+         arg_max(v.price, (v.ts, v.trade_id)) FILTER (WHERE v.ts > t.created_at) AS after
+  FROM tagged t, (VALUES (1), (6), (24)) AS h(h), valid_trades v
+  WHERE v.symbol = t.symbol AND v.ts BETWEEN t.created_at - to_hours(h.h) AND t.created_at + to_hours(h.h)
+  GROUP BY ALL)
+SELECT symbol, label, horizon_hours, count(*) AS n_tweets, avg(after / before - 1) AS mean_return,
+       avg(CASE WHEN after > before THEN 1.0 ELSE 0.0 END) AS share_up
+FROM around WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY ALL"""
+
+PUMP_WATCH_SQL = f"""
+WITH {_SEARCH}, {_CANDLES},
+named_days AS (SELECT symbol, CAST(created_at AS DATE) AS date, count(*) AS n FROM searched WHERE slang_only = 0 GROUP BY ALL),
+days AS (
+  SELECT p.*, coalesce(n.n, 0) AS mentions,
+         (SELECT coalesce(sum(x.n), 0) FROM named_days x
+          WHERE x.symbol = p.symbol AND x.date BETWEEN p.date - 30 AND p.date - 1) AS mentions_30d,
+         (SELECT avg(x.volume) FROM prices x
+          WHERE x.symbol = p.symbol AND x.date BETWEEN p.date - 30 AND p.date - 1) AS usual
+  FROM prices p LEFT JOIN named_days n USING (symbol, date))
+SELECT d.symbol, d.date, d.mentions, CAST(d.mentions_30d AS BIGINT) AS mentions_30d, d.volume / d.usual AS volume_ratio,
+       CASE WHEN y.price <> 0 THEN d.price / y.price - 1 END AS return_1d,
+       CASE WHEN d.price <> 0 THEN w.price / d.price - 1 END AS return_7d
+FROM days d LEFT JOIN prices y ON y.symbol = d.symbol AND y.date = d.date - 1
+LEFT JOIN prices w ON w.symbol = d.symbol AND w.date = d.date + 7
+WHERE d.mentions >= 2 AND 10 * d.mentions >= d.mentions_30d AND d.usual <> 0 AND d.volume / d.usual >= 2"""
+
+EVENT_VOCABULARY_SQL = f"""
+WITH versions AS (
+  SELECT row_number() OVER () AS id, created_utc, list_distinct(string_split(post, ' ')) AS words
+  FROM (SELECT created_utc, {_clean(_POST_TEXT)} AS post FROM (SELECT DISTINCT * FROM forum_posts)) WHERE post <> ''),
+inside AS (
+  SELECT w.window_name, v.words FROM versions v JOIN event_windows w
+    ON v.created_utc >= epoch(CAST(w.start_date AS TIMESTAMP)) AND v.created_utc <= epoch(CAST(w.end_date AS TIMESTAMP))),
+total AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM versions),
+sizes AS (SELECT window_name, CAST(count(*) AS DOUBLE) AS n_window FROM inside GROUP BY ALL),
+used AS (SELECT word, count(*) AS n_word FROM (SELECT unnest(words) AS word FROM versions) GROUP BY ALL),
+counts AS (
+  SELECT window_name, word, a, n_word - a AS b, n_window - a AS c, n - n_window - n_word + a AS d, n, n_window, n_word
+  FROM (SELECT window_name, word, count(*) AS a FROM (SELECT window_name, unnest(words) AS word FROM inside) GROUP BY ALL)
+  JOIN used USING (word) JOIN sizes USING (window_name), total),
+scored AS (
+  SELECT window_name, word, a, b,
+         2 * (a * ln(a * n / (n_word * n_window)) + CASE WHEN b > 0 THEN b * ln(b * n / (n_word * (n - n_window))) ELSE 0 END
+              + CASE WHEN c > 0 THEN c * ln(c * n / ((n - n_word) * n_window)) ELSE 0 END
+              + CASE WHEN d > 0 THEN d * ln(d * n / ((n - n_word) * (n - n_window))) ELSE 0 END) AS score
+  FROM counts WHERE n > n_window AND a * (n - n_window) > b * n_window)
+SELECT window_name, CAST(rank AS INTEGER) AS rank, word, a AS n_inside, b AS n_outside, score
+FROM (SELECT *, row_number() OVER (PARTITION BY window_name ORDER BY score DESC, word) AS rank FROM scored) WHERE rank <= 20"""
+
 # ---------------------------------------------------------------- bias archive and replies
 
 BIAS_ARCHIVE_READ_SQL = "SELECT date, bias FROM bias_archive"

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.scorers import hash_scorer
-from ..operators import tweets as T
+from ..operators import reactions as Re, tweets as T
 from ..sources.tables import write_table
 from .inputs import Inputs, Settings
 
@@ -74,6 +74,22 @@ def coin_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.coin_mention_counts(inp.tweets(), inp.coins())
 
 
+def tweet_price_reaction(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+    """How a coin's traded price moved after bullish, bearish and neutral tweets
+    that name it; shared slang names no coin."""
+    inp = Inputs(spark, data_dir)
+    named = T.tweet_search(inp.tweets(), inp.coins(), slang=())
+    return Re.tweet_price_reaction(T.tweet_sentiment(named, scorer or hash_scorer()), inp.valid_trades())
+
+
+def pump_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a coin's mentions and traded volume surge together, the mark of
+    a coordinated pump, with the price move that day and in the week after."""
+    inp = Inputs(spark, data_dir)
+    counts = T.coin_mention_counts(inp.tweets(), inp.coins(), slang=())
+    return Re.pump_watch(inp.daily_prices(), counts.select("symbol", "date", counts["n_tweets"].alias("mentions")))
+
+
 def tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land tweets: one row per id, partitioned by UTC date; null ids or times
     go to quarantine.  Reruns give the same table.  Copies collapse
