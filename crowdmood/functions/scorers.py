@@ -8,6 +8,9 @@ A scorer is supplied by the caller.  Two kinds are supported:
   returns a function from a list of texts to a list of ``{label: score}``
   dicts (for ONNX or other in-process models, run through Arrow batches).
 
+Jobs keep the emotion scores of a scorer that has a ``name`` and never ask it for
+the same text again.  Give a model that was trained anew a new name.
+
 :func:`hash_scorer` is a deterministic stand-in that needs no model: the score
 of a (text, label) pair is the first four hex digits of the MD5 of
 ``text|label`` divided by 65536.  Sums of such values are exact in a double,
@@ -29,12 +32,14 @@ SENTIMENT_LABELS = ("BEARISH", "BULLISH", "NEUTRAL")
 @dataclass(frozen=True)
 class ColumnScorer:
     score: Callable[[Column, str], Column]
+    name: str | None = None
 
 
 @dataclass(frozen=True)
 class BatchScorer:
     factory: Callable[[], Callable[[list], list]]
     batch_size: int = 64
+    name: str | None = None
 
 
 def md5_unit(text: Column, label: str) -> Column:

@@ -11,8 +11,9 @@ from ..functions.scorers import BatchScorer, ColumnScorer
 from ..functions.text import WHITESPACE_CLASS
 
 
-def _blank(c):
-    return F.coalesce(F.col(c), F.lit("")).rlike(rf"^(?U)[{WHITESPACE_CLASS}]*$")
+def has_text(c):
+    """Whether a column holds more than white space."""
+    return ~F.coalesce(F.col(c), F.lit("")).rlike(rf"^(?U)[{WHITESPACE_CLASS}]*$")
 
 
 def emotion_scores(chunks: DataFrame, scorer, labels=EMOTION_LABELS, keys=("date", "chunk_no"),
@@ -24,7 +25,7 @@ def emotion_scores(chunks: DataFrame, scorer, labels=EMOTION_LABELS, keys=("date
     once per task.  A batch scorer may return an empty dict for a text it
     rejects; such a chunk gets no rows."""
     keys = list(keys)
-    base = chunks.filter(~_blank(text)).select(*keys, text)
+    base = chunks.filter(has_text(text)).select(*keys, text)
     if isinstance(scorer, ColumnScorer):
         pairs = F.array(*[F.struct(F.lit(lab).alias("label"), scorer.score(F.col(text), lab).cast("double").alias("score"))
                           for lab in labels])

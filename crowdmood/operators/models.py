@@ -10,6 +10,8 @@ This numbering is a convention, not a forecast of returns.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -20,10 +22,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import path_exists
+from ..sources.tables import read_written
 from .features import FEATURE_COLUMNS, scaler_apply, scaler_fit
 
 K = 3
+#: One row for each saved bundle: its folder, when it was complete, and its description.
+PUBLISHED = "version string, at long, meta string"
+
+
+class TooFewRows(ValueError):
+    """There are not enough different rows to learn from."""
 
 
 def _vectors(df: DataFrame, col: str = "features") -> DataFrame:
@@ -33,7 +41,7 @@ def _vectors(df: DataFrame, col: str = "features") -> DataFrame:
 def require_distinct_rows(df: DataFrame, k: int = K, col: str = "features") -> None:
     n = df.select(col).distinct().limit(k).count()
     if n < k:
-        raise ValueError(f"need at least {k} distinct training rows, got {n}")
+        raise TooFewRows(f"need at least {k} distinct training rows, got {n}")
 
 
 def ordered_centres(centres) -> list[list[float]]:
@@ -138,24 +146,33 @@ class ModelBundle:
     cost: float = float("nan")
 
     def save(self, path: str) -> None:
-        """Write all parts; the description comes last and marks the bundle as complete."""
-        self.stats.write.mode("overwrite").parquet(f"{path}/scaler")
-        self.logistic.write().overwrite().save(f"{path}/logistic")
-        self.forest.write().overwrite().save(f"{path}/forest")
-        spark = self.stats.sparkSession
+        """Write all parts to a new folder under ``path`` and then publish it.
+
+        Until then the bundle published before stays in use, so a save that is
+        stopped does no harm."""
+        version, spark = uuid.uuid4().hex, self.stats.sparkSession
+        self.stats.write.parquet(f"{path}/{version}/scaler")
+        self.logistic.save(f"{path}/{version}/logistic")
+        self.forest.save(f"{path}/{version}/forest")
         meta = json.dumps({"centres": self.centres, "cost": self.cost, "features": list(FEATURE_COLUMNS)})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(version, time.time_ns(), meta)], PUBLISHED).coalesce(1).write.mode("append").json(f"{path}/published")
+
+    @staticmethod
+    def _published(spark: SparkSession, path: str):
+        """The bundle published last, if any."""
+        return read_written(spark, f"{path}/published", PUBLISHED, "json").orderBy(F.desc("at"), "version").first()
 
     @staticmethod
     def is_complete(spark: SparkSession, path: str) -> bool:
-        return path_exists(spark, f"{path}/meta/_SUCCESS")
+        return ModelBundle._published(spark, path) is not None
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ModelBundle":
-        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        return ModelBundle(stats=spark.read.parquet(f"{path}/scaler"), centres=meta["centres"],
-                           logistic=LogisticRegressionModel.load(f"{path}/logistic"),
-                           forest=RandomForestClassificationModel.load(f"{path}/forest"),
+        last = ModelBundle._published(spark, path)
+        meta, parts = json.loads(last.meta), f"{path}/{last.version}"
+        return ModelBundle(stats=spark.read.parquet(f"{parts}/scaler"), centres=meta["centres"],
+                           logistic=LogisticRegressionModel.load(f"{parts}/logistic"),
+                           forest=RandomForestClassificationModel.load(f"{parts}/forest"),
                            cost=meta.get("cost", float("nan")))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import (
-    DEFAULT_COMMUNITIES, DEFAULT_KEYWORDS, clean_text, matches_keywords, post_text, whitespace_tokens,
+    DEFAULT_COMMUNITIES, DEFAULT_KEYWORDS, WHITESPACE_CLASS, clean_text, matches_keywords, post_text, whitespace_tokens,
 )
 from ..functions.timeconv import SECONDS_PER_DAY, epoch_seconds, seconds_to_timestamp, utc_date_of_seconds
 from ..session import cut_lineage, small_side
@@ -126,6 +126,18 @@ def event_posts(raw_posts: DataFrame, windows: DataFrame, **search) -> DataFrame
         "window_name", "post_id", "created_utc", "title", "selftext")
 
 
+def withdrawn_posts(raw_posts: DataFrame) -> DataFrame:
+    """Ids of posts that their authors or moderators took down, at least in one of their rows."""
+    text = F.regexp_replace("selftext", rf"(?U)^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
+    return raw_posts.where(text.isin("[removed]", "[deleted]")).select("post_id").distinct()
+
+
+def purged_days(flagged: DataFrame) -> DataFrame:
+    """(date, n_purged, n_left) of each day with a post that is ``gone``, from rows marked so."""
+    per_post = flagged.select(utc_date_of_seconds("created_utc").alias("date"), "post_id", "gone").distinct()
+    return per_post.groupBy("date").agg(F.count_if("gone").alias("n_purged"), F.count_if(~F.col("gone")).alias("n_left")).where("n_purged > 0")
+
+
 def daily_text(posts: DataFrame) -> DataFrame:
     """Each day's cleaned posts joined by single spaces, in (created_at,
     post_id, post) order, and the number of posts joined.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from ..operators import chunks, emotions, market, posts as P, tweets as T
 from ..operators.features import price_bias_join
 from ..functions.scorers import hash_scorer
 from ..session import cut_lineage, job_dir, table_path
-from ..sources import archive, tables
+from ..sources import archive, score_store, tables
 
 
 @dataclass(frozen=True)
@@ -39,10 +39,15 @@ class Settings:
 
     @staticmethod
     def until(as_of, **others) -> "Settings":
-        """The month up to ``as_of``: its first 20 days train, tweets come from its first week."""
-        end = as_date(as_of)
-        first = end.replace(day=1)
-        return Settings(first, end, first.replace(day=20), first, first.replace(day=8), **others)
+        """The 30 days up to ``as_of``: the first 20 train, tweets come from the first week."""
+        return Settings(**others).ending(as_of)
+
+    def ending(self, last) -> "Settings":
+        """The same settings for the 30 days up to ``last``."""
+        end = as_date(last)
+        start = end - dt.timedelta(days=29)
+        return replace(self, start=start, end=end, train_end=start + dt.timedelta(days=19),
+                       tweets_start=start, tweets_end=start + dt.timedelta(days=7))
 
 
 @dataclass
@@ -102,9 +107,19 @@ class Inputs:
     def sentiment_scorer(self):
         return self.settings.sentiment_scorer or hash_scorer()
 
+    def chunk_scores(self, chunks: DataFrame, scorer=None, keys=("date", "chunk_no")) -> DataFrame:
+        """Emotion scores of chunks; those of a scorer with a name are kept for all jobs."""
+        scorer = scorer or self.settings.emotion_scorer or hash_scorer()
+        if scorer.name is None:
+            return emotions.emotion_scores(chunks, scorer, keys=keys)
+        return score_store.scores_once(chunks, scorer, self.score_path(scorer), keys)
+
+    def score_path(self, scorer) -> str:
+        return self.work("text_scores", scorer.name)
+
     def daily_bias(self, raw_posts: DataFrame) -> DataFrame:
         s = self.settings
-        return daily_bias_of_posts(raw_posts, s.emotion_scorer, s.stop_words, s.tokenizer)
+        return daily_bias_of_posts(raw_posts, None, s.stop_words, s.tokenizer, self.chunk_scores)
 
 
 def posts_between_dates(raw_posts: DataFrame, start, end) -> DataFrame:
@@ -123,13 +138,15 @@ def day_chunks(prepared: DataFrame, tokenizer=None) -> DataFrame:
     return chunks.subword_chunks(prepared, tokenizer)
 
 
-def daily_bias_of_posts(raw_posts: DataFrame, scorer=None, stop_words=None, tokenizer=None) -> DataFrame:
-    """(date, bias, top_emotion, top_score) for every day with cleaned posts."""
-    scorer = hash_scorer() if scorer is None else scorer
+def daily_bias_of_posts(raw_posts: DataFrame, scorer=None, stop_words=None, tokenizer=None, score=None) -> DataFrame:
+    """(date, bias, top_emotion, top_score) for every day with cleaned posts.
+
+    ``score`` gives the scores of chunks; by default the scorer is asked."""
+    score = score or (lambda chunks: emotions.emotion_scores(chunks, scorer or hash_scorer()))
     # The chunker reads the cleaned posts twice, and the chunks give both the
     # scores and the days (a day with a cleaned post has a chunk): with both set
     # down once, the raw posts are read and cleaned once.
     ch = cut_lineage(day_chunks(cut_lineage(P.prepare_posts(raw_posts, stop_words)), tokenizer))
-    scores = emotions.emotion_scores(ch, scorer)
+    scores = score(ch)
     top = emotions.top_emotion(emotions.emotion_means(scores))
     return emotions.bias_of_days(ch, top)

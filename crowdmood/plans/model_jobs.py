@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.timeconv import as_date
 from ..operators import features as Fe, models as Mo, signals as Si
-from ..sources.tables import path_exists, read_written, write_table
+from ..sources.tables import empty, read_written, replace_partitions, union_batches, write_table
 from .bias_jobs import build_event_history
 from .feature_jobs import feature_rows
 from .inputs import Inputs, Settings
-from ..session import Scratch, cut_lineage
+from ..session import cut_lineage
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2025, 6, 30, tzinfo=UTC)
+BACKFILLED = "symbol string, date date, signal string, confidence double, predicted_cluster int, source string"
 
 
 def training_rows(inp: Inputs) -> DataFrame:
@@ -101,8 +103,11 @@ def train_models(spark: SparkSession, data_dir: str, settings: Settings = Settin
 
 def predict_trade_signal(spark: SparkSession, data_dir: str, as_of=AS_OF, pick: str = "earliest",
                          settings: Settings | None = None) -> DataFrame:
-    """One signal per coin for the month up to ``as_of`` (or the settings'
-    days), from the saved bundle; written to the signals table."""
+    """One signal per coin for the 30 days up to ``as_of`` (or the settings'
+    days), from the saved bundle; written to the signals table.
+
+    By default it reports on each coin's earliest day.  With ``pick="latest"`` it
+    reports on the latest one, which the models have not learned from."""
     inp = Inputs(spark, data_dir, settings or Settings.until(as_of))
     month, bundle = _scored_month(inp)
     out = inp.work("signals")
@@ -112,24 +117,69 @@ def predict_trade_signal(spark: SparkSession, data_dir: str, as_of=AS_OF, pick:
 
 def signal_backfill(spark: SparkSession, data_dir: str, first=dt.date(2025, 6, 21), last=dt.date(2025, 6, 30),
                     settings: Settings | None = None) -> DataFrame:
-    """Signals for each day D of ``[first, last]`` from that day's own row of
-    the feature table, scored with the saved bundle.  A feature row of day D
-    uses only data up to D (that day's price and crowd bias, the archived
-    history, tweets of the sentiment range), so each day's signal is what a
-    run on D would have reported.  The table is partitioned by date; a rerun
-    replaces the days asked for, also those without rows now, and returns them."""
-    inp = Inputs(spark, data_dir, settings or Settings.until(last))
-    month, bundle = _scored_month(inp)
-    decided = Si.score_rows(_days(month, first, last), bundle).select(
-        "symbol", "date", "signal", "confidence", "predicted_cluster", F.lit(Si.SIGNAL_SOURCE).alias("source"))
-    out = inp.work("signal_backfill")
-    with Scratch(spark) as scratch:
-        if path_exists(spark, f"{out}/_SUCCESS"):
-            stored = spark.read.schema(decided.schema).parquet(out)
-            decided = stored.filter(~F.col("date").between(F.lit(first), F.lit(last))).unionByName(decided)
-        write_table(scratch.keep(decided), out, partition_by=["date"], whole=True)
-    columns = ["symbol", "date", "signal", "confidence", "predicted_cluster", "source"]
-    return _days(spark.read.schema(decided.schema).parquet(out), first, last).select(columns)
+    """Signals for each day of ``[first, last]`` from that day's own feature row,
+    as a run on that day could have reported them.
+
+    The range is worked off in steps of up to ten days, the latest first.  Each
+    has its own features and models: those of the 30 days up to the step's end,
+    of which only the 20 before the step train.  So nothing later than a day has a
+    part in its signal.  Steps without enough earlier rows to learn from give no
+    signals.  The table is partitioned by date; each step replaces its own days,
+    also those without rows now, and leaves all others alone."""
+    inp = Inputs(spark, data_dir, settings or Settings())
+    out, first, end = inp.work("signal_backfill"), as_date(first), as_date(last)
+    while end >= first:
+        step = replace(inp, settings=inp.settings.ending(end))
+        since = max(first, step.settings.train_end + dt.timedelta(days=1))
+        try:
+            month, bundle = _scored_month(step)
+            decided = Si.score_rows(_days(month, since, end), bundle).select(
+                "symbol", "date", "signal", "confidence", "predicted_cluster", F.lit(Si.SIGNAL_SOURCE).alias("source"))
+        except Mo.TooFewRows:
+            decided = empty(spark, BACKFILLED)
+        replace_partitions(decided, out, "date", [since + dt.timedelta(days=k) for k in range((end - since).days + 1)])
+        end = since - dt.timedelta(days=1)
+    return _days(read_written(spark, out, BACKFILLED), first, as_date(last))
+
+
+def quarters_after(start: dt.date, end: dt.date) -> list[dt.date]:
+    """The first days of the quarters that begin in the months after ``start``, up to ``end``."""
+    months = range(12 * start.year + start.month, 12 * end.year + end.month)
+    return [dt.date(m // 12, m % 12 + 1, 1) for m in months if m % 3 == 0]
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, start=dt.date(2024, 1, 1), end=dt.date(2025, 6, 30),
+                          settings: Settings | None = None) -> DataFrame:
+    """Would following the signals have paid?  One row per coin and month, from the
+    second quarter of the range on.
+
+    Each quarter's models learn from all feature rows before it, and from nothing
+    later.  They decide on the coin's first day of each month, if the coin is among
+    the rows they learned from.  The signal is set against the move from that day's
+    price to the month's last; a SELL gains what the price loses."""
+    start, end = as_date(start), as_date(end)
+    inp = Inputs(spark, data_dir, replace(settings or Settings(), start=start, end=end, tweets_start=start,
+                                          tweets_end=end + dt.timedelta(days=1), max_tweets=None))
+    rows = cut_lineage(feature_rows(inp).withColumn("month", F.trunc("date", "month")))
+    first = rows.groupBy("symbol", "month").agg(F.min("date").alias("date"))
+    asked = cut_lineage(rows.join(first, ["symbol", "month", "date"]))
+    signals = []
+    for quarter in quarters_after(start, end):
+        try:
+            bundle, labelled = Mo.train_bundle(rows.where(F.col("date") < F.lit(quarter)))
+        except Mo.TooFewRows:
+            continue
+        now = asked.where(F.trunc("date", "quarter") == F.lit(quarter))
+        decided = Si.score_rows(now.join(bundle.stats.select("symbol"), "symbol", "left_semi"), bundle)
+        signals.append(cut_lineage(decided.select("symbol", "month", "date", "signal", "confidence", F.col("price").alias("entry_price"))))
+        labelled.unpersist()
+    last = inp.daily_prices().groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.max_by("price", "date").alias("exit_price"))
+    kept = union_batches(*signals) if signals else empty(spark, "symbol string, month date, date date, signal string, confidence double, entry_price double")
+    move = F.when(F.col("entry_price") != 0, F.col("exit_price") / F.col("entry_price") - 1)
+    side = F.when(F.col("signal") == "BUY", 1.0).when(F.col("signal") == "SELL", -1.0).otherwise(0.0)
+    return kept.join(last, ["symbol", "month"]).withColumn("month_return", move).select(
+        "symbol", "month", "date", "signal", "confidence", "entry_price", "exit_price", "month_return",
+        F.when(F.col("signal") == "HOLD", 0.0).otherwise(side * F.col("month_return")).alias("strategy_return"))
 
 
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

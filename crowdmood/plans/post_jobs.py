@@ -9,9 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.scorers import hash_scorer
 from ..operators import chunks, emotions, market, posts as P
 from ..session import cut_lineage
 from ..sources.tables import read_written, write_table
@@ -69,25 +69,21 @@ def token_chunks(spark: SparkSession, data_dir: str, max_tokens: int = chunks.MA
 
 
 def emotion_scores(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None) -> DataFrame:
-    scorer = hash_scorer() if scorer is None else scorer
-    ch = day_chunks(P.prepare_posts(Inputs(spark, data_dir).posts()), tokenizer)
-    return emotions.emotion_scores(ch, scorer)
+    inp = Inputs(spark, data_dir)
+    return inp.chunk_scores(day_chunks(P.prepare_posts(inp.posts()), tokenizer), scorer)
 
 
 def daily_bias(spark: SparkSession, data_dir: str, scorer=None, tokenizer=None) -> DataFrame:
     """Daily bias of all posts.  The chunks are materialised once; their
-    scores are written (scoring is the expensive step and is reused), then
-    the bias table, whose days come from the chunks."""
+    scores are written, by month, then the bias table, whose days come from the
+    chunks.  A scorer with a name is asked only for texts that it never scored."""
     inp = Inputs(spark, data_dir)
-    scorer = hash_scorer() if scorer is None else scorer
-    prepared = P.prepare_posts(inp.posts())
+    ch = cut_lineage(day_chunks(P.prepare_posts(inp.posts()), tokenizer))
     scores_path, bias_path = inp.work("chunk_scores"), inp.work("daily_bias")
-    ch = cut_lineage(day_chunks(prepared, tokenizer))
-    scores = emotions.emotion_scores(ch, scorer)
-    write_table(scores.repartitionByRange("date", "chunk_no"), scores_path, partition_by=None)
-    stored = read_written(spark, scores_path, schemas.CHUNK_SCORES)
-    top = emotions.top_emotion(emotions.emotion_means(stored))
-    bias = emotions.bias_of_days(ch, top)
+    scores = inp.chunk_scores(ch, scorer).repartitionByRange("date", "chunk_no").withColumn("month", F.trunc("date", "month"))
+    write_table(scores, scores_path, partition_by=["month"], whole=True)
+    stored = read_written(spark, scores_path, scores.schema).drop("month")
+    bias = emotions.bias_of_days(ch, emotions.top_emotion(emotions.emotion_means(stored)))
     write_table(bias, bias_path)
     return read_written(spark, bias_path, schemas.DAILY_BIAS)
 
@@ -98,9 +94,8 @@ def private_daily_bias(inp: Inputs, scorer=None, tokenizer=None) -> DataFrame:
     checkpoints (each under its own name in the checkpoint folder), so the
     posts are chunked and scored once and no shared table is rewritten: such
     jobs can run at the same time over the same input."""
-    scorer = hash_scorer() if scorer is None else scorer
     ch = cut_lineage(day_chunks(P.prepare_posts(inp.posts()), tokenizer))
-    scores = cut_lineage(emotions.emotion_scores(ch, scorer))
+    scores = cut_lineage(inp.chunk_scores(ch, scorer))
     return emotions.bias_of_days(ch, emotions.top_emotion(emotions.emotion_means(scores)))
 
 
@@ -125,11 +120,10 @@ def community_daily_bias(spark: SparkSession, data_dir: str, scorer=None) -> Dat
     forum leads the overall mood.  Whitespace chunks keyed by (community,
     day); chunks and scores are cut with reliable checkpoints, so each is
     computed once and no shared table is rewritten."""
-    scorer = hash_scorer() if scorer is None else scorer
-    keys = ("community", "date")
-    prepared = P.prepare_posts(Inputs(spark, data_dir).posts(), keep=("community",))
+    inp, keys = Inputs(spark, data_dir), ("community", "date")
+    prepared = P.prepare_posts(inp.posts(), keep=("community",))
     ch = cut_lineage(chunks.post_chunks(prepared, keys=keys))
-    scores = cut_lineage(emotions.emotion_scores(ch, scorer, keys=(*keys, "chunk_no")))
+    scores = cut_lineage(inp.chunk_scores(ch, scorer, (*keys, "chunk_no")))
     top = emotions.top_emotion(emotions.emotion_means(scores, keys=keys), keys=keys)
     return emotions.bias_of_days(ch, top, keys=keys)
 
@@ -152,4 +146,4 @@ def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, quarantine = inp.work("posts"), inp.work("posts_quarantine")
     write_table(good.repartitionByRange("date", "post_id"), out, partition_by=["date"], whole=True)
     write_table(bad, quarantine)
-    return spark.read.parquet(out).select("post_id", "community", "created_at", "date", "title", "selftext")
+    return read_written(spark, out, good.schema).select("post_id", "community", "created_at", "date", "title", "selftext")

@@ -174,6 +174,19 @@ EMOTION_SCORES_SQL = (f"WITH {_prepared('forum_posts')}, {_DAILY_TEXT}, {_CHUNKS
 
 DAILY_BIAS_SQL = f"WITH {_bias_pipeline('forum_posts')} SELECT date, bias, top_emotion, top_score FROM daily_bias"
 
+TAKEDOWN_REBUILD_SQL = f"""
+WITH withdrawn AS (SELECT DISTINCT post_id FROM forum_posts
+                   WHERE regexp_replace(selftext, '^[{_WS}]+|[{_WS}]+$', '', 'g') IN ('[removed]', '[deleted]')),
+remaining AS (SELECT * FROM forum_posts ANTI JOIN withdrawn USING (post_id)),
+old AS (WITH {_bias_pipeline('forum_posts')} SELECT date, bias FROM daily_bias),
+new AS (WITH {_bias_pipeline('remaining')} SELECT date, bias FROM daily_bias),
+days AS (
+  SELECT CAST({_POST_TS} AS DATE) AS date, count(DISTINCT w.post_id) AS n_purged,
+         count(DISTINCT CASE WHEN w.post_id IS NULL THEN p.post_id END) AS n_left
+  FROM forum_posts p LEFT JOIN withdrawn w USING (post_id) GROUP BY ALL)
+SELECT d.date, d.n_purged, d.n_left, old.bias AS bias_before, new.bias AS bias_after
+FROM days d LEFT JOIN old USING (date) LEFT JOIN new USING (date) WHERE d.n_purged > 0"""
+
 COMMUNITY_DAILY_BIAS_SQL = f"""
 WITH prepared AS (
   SELECT post_id, community, CAST({_POST_TS} AS DATE) AS date, post, {_POST_TS} AS created_at

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas
+from ..session import Scratch
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
@@ -95,7 +96,23 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     w.save(path)
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
+def replace_partitions(df: DataFrame, path: str, by: str, values) -> None:
+    """Make the rows of ``df`` the only ones that a table partitioned by ``by`` holds
+    for these values; its other partitions keep their files.
+
+    The rows may come from the table itself.  A value that ``df`` has no rows of
+    is left with an empty file."""
+    spark = df.sparkSession
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(df)
+        write_table(rows, path, partition_by=[by])
+        left = {r[0] for r in rows.select(by).distinct().collect()}
+        for value in set(values) - left:
+            if path_exists(spark, f"{path}/{by}={value}"):
+                write_table(rows.drop(by).limit(0), f"{path}/{by}={value}")
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read back a job table; a missing table reads as empty when a schema is given."""
     if schema is not None and not _path_exists(spark, path):
         return empty(spark, schema)
