@@ -20,6 +20,10 @@ OHLCV = ["open", "high", "low", "close", "volume"]
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+#: Epoch milliseconds from the first to the last day that a date can hold (years 1 to 9999).
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def _finite(c: Column) -> Column:
     """A double, or null when it is NaN or infinite."""
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("double")).otherwise(c)
@@ -54,7 +58,8 @@ def candle_decode(raw: DataFrame) -> DataFrame:
     """Decode each ``[open_ms, open, high, low, close, volume]`` payload.
 
     Elements may be JSON numbers or numeric strings.  A payload that is not as a
-    whole a six-element array, or whose open_ms is not an integer, is invalid
+    whole a six-element array, or whose open_ms is not an integer or lies outside
+    the calendar (such as nanoseconds), is invalid
     (all values null, ``reason`` says why).  Other values that are not finite
     numbers ('NaN', 'n/a', '12d', null) become null.
     """
@@ -66,7 +71,7 @@ def candle_decode(raw: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_a").isNull(), F.lit("not a JSON array"))
               .when(F.size("_a") != 6, F.lit("not six elements"))
               .when(F.col("_ms").isNull() | (F.col("_ms") != F.floor("_ms")), F.lit("open_ms not an integer"))
-              .when(F.col("_ms").try_cast("bigint").isNull(), F.lit("open_ms out of range")))
+              .when(~F.col("_ms").between(*CALENDAR_MS), F.lit("open_ms out of range")))
     decoded = _once(decoded, "reason", reason).withColumn("valid", F.col("reason").isNull())
     ok = F.col("valid")
     ts = F.when(ok, F.col("_ms").cast("bigint"))

@@ -10,7 +10,7 @@ from ..functions.rules import NO_ADVICE
 from ..operators import features as Fe, replies as R, similarity as S, tweets as T
 from ..operators.signals import signal_day as pick_day
 from ..session import cut_lineage
-from ..sources.tables import write_table
+from ..sources.tables import read_written, write_table
 from .inputs import Inputs, Settings, posts_between_dates
 from .tweet_jobs import scored_range
 
@@ -69,8 +69,9 @@ def behavior_features(spark: SparkSession, data_dir: str, settings: Settings = S
     """The feature table of the settings' days, written partitioned by date."""
     inp = Inputs(spark, data_dir, settings)
     out = inp.work("features")
-    write_table(feature_rows(inp), out, partition_by=["date"], whole=True)
-    return spark.read.parquet(out).select(*Fe.FEATURE_TABLE_COLUMNS)
+    rows = feature_rows(inp)
+    write_table(rows, out, partition_by=["date"], whole=True)
+    return read_written(spark, out, rows.schema).select(*Fe.FEATURE_TABLE_COLUMNS)
 
 
 def standardize(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -80,8 +81,9 @@ def standardize(spark: SparkSession, data_dir: str, settings: Settings = Setting
     inp = Inputs(spark, data_dir, settings)
     feats = cut_lineage(feature_rows(inp).select("symbol", "date", *Fe.FEATURE_COLUMNS))
     stats_path = inp.work("scaler_stats")
-    write_table(Fe.scaler_fit(feats), stats_path)
-    return Fe.scaler_apply(feats, spark.read.parquet(stats_path)).select("symbol", "date", "features")
+    stats = Fe.scaler_fit(feats)
+    write_table(stats, stats_path)
+    return Fe.scaler_apply(feats, read_written(spark, stats_path, stats.schema)).select("symbol", "date", "features")
 
 
 def signal_day(spark: SparkSession, data_dir: str, pick: str = "earliest", settings: Settings = Settings()) -> DataFrame:

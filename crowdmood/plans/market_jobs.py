@@ -12,7 +12,7 @@ from ..functions.timeconv import utc_date
 from ..operators import market as M
 from ..operators import tweets as T
 from ..session import cut_lineage
-from ..sources.tables import path_exists, write_table
+from ..sources.tables import path_exists, read_written, write_table
 from .inputs import Inputs
 
 UTC = dt.timezone.utc
@@ -37,14 +37,14 @@ def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = inp.work("candles")
     batch = good.withColumn("month", F.trunc(utc_date("datetime"), "month"))
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = read_written(spark, path, batch.schema)
         touched = batch.select("timeframe", "month").distinct()
         merged = M.upsert_candles(stored.join(touched, ["timeframe", "month"], "left_semi").drop("month"),
                                   batch.drop("month")).withColumn("month", F.trunc(utc_date("datetime"), "month"))
         batch = cut_lineage(merged)
     write_table(batch, path, partition_by=["timeframe", "month"])
     write_table(bad, inp.work("candles_quarantine"))
-    return spark.read.parquet(path).select("symbol", "timeframe", "timestamp", "datetime", *M.OHLCV, "fetched_at")
+    return read_written(spark, path, batch.schema).select("symbol", "timeframe", "timestamp", "datetime", *M.OHLCV, "fetched_at")
 
 
 def trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = inp.work("trades")
     write_table(good.repartitionByRange("date", "trade_id"), path, partition_by=["date"], whole=True)
     write_table(bad, inp.work("trades_quarantine"))
-    return spark.read.parquet(path).select("trade_id", "symbol", "ts", "price", "qty", "side", "received_at", "date")
+    return read_written(spark, path, good.schema).select("trade_id", "symbol", "ts", "price", "qty", "side", "received_at", "date")
 
 
 def price_volume(spark: SparkSession, data_dir: str, start=dt.date(2024, 3, 1), end=dt.date(2024, 4, 30)) -> DataFrame:

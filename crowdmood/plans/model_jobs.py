@@ -196,7 +196,7 @@ def daily_signal_run(spark: SparkSession, data_dir: str, as_of=AS_OF, settings:
     signals for every coin.  Reruns append nothing to the archive and give
     the same signals."""
     inp = Inputs(spark, data_dir, settings or Settings.until(as_of))
-    history = spark.read.parquet(build_event_history(inp))
+    history = read_written(spark, build_event_history(inp), schemas.HISTORY)
     month, bundle = _scored_month(inp, history, again=True)
     out = inp.work("daily_signals")
     write_table(Si.predict_trade_signal(month, bundle, as_of), out)

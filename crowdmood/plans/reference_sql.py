@@ -359,7 +359,7 @@ _DECODED = f"""guarded AS (
 decoded AS (
   SELECT symbol, timeframe, {_utc('fetched_at')} AS fetched_at, payload, pj,
          coalesce(json_type(pj) = 'ARRAY' AND json_array_length(pj) = 6
-                  AND {_num(0)} IS NOT NULL AND {_num(0)} = floor({_num(0)}), false) AS valid
+                  AND {_num(0)} BETWEEN -62135596800000 AND 253402300799999 AND {_num(0)} = floor({_num(0)}), false) AS valid
   FROM guarded),
 values_ AS (
   SELECT symbol, timeframe, fetched_at, payload, pj, valid,

@@ -11,9 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..functions.scorers import hash_scorer
 from ..operators import reactions as Re, tweets as T
-from ..sources.tables import write_table
+from ..sources.tables import read_written, write_table
 from .inputs import Inputs, Settings
 
 RANGE_START = dt.date(2025, 6, 1)
@@ -66,7 +67,7 @@ def analyzed_tweets(spark: SparkSession, data_dir: str, settings: Settings = Set
     inp = Inputs(spark, data_dir, settings)
     out = inp.work("scored_tweets")
     write_table(scored_range(inp), out)
-    return spark.read.parquet(out)
+    return read_written(spark, out, schemas.SCORED_TWEETS)
 
 
 def coin_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +101,4 @@ def tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = inp.work("tweets")
     write_table(good.repartitionByRange("date", "tweet_id"), out, partition_by=["date"], whole=True)
     write_table(bad, inp.work("tweets_quarantine"))
-    return spark.read.parquet(out).select("tweet_id", "text", "created_at", "lang", "is_retweet", "date")
+    return read_written(spark, out, good.schema).select("tweet_id", "text", "created_at", "lang", "is_retweet", "date")

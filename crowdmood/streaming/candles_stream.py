@@ -22,12 +22,15 @@ from .. import schemas
 from ..functions.timeconv import floor_timestamp, utc_date
 from ..operators.market import ohlcv_resample
 from ..session import Scratch
-from ..sources.tables import path_exists
+from ..sources.tables import read_written
 from .common import read_stream, run_until_caught_up
 
 CANDLE_COLUMNS = ["symbol", "datetime", "open", "high", "low", "close", "volume", "n_trades"]
 CANDLES = ("symbol string, datetime timestamp, open double, high double, low double, "
-           "close double, volume double, n_trades bigint")
+           "close double, volume double, n_trades bigint, day date")
+FINISHED = f"{CANDLES}, revision int"
+TRADES = ("trade_id bigint, symbol string, ts timestamp, price double, qty double, side string, "
+          "received_at timestamp, day date")
 
 
 def _valid(df: DataFrame) -> DataFrame:
@@ -40,9 +43,9 @@ def _lateness_ok(max_late_seconds: int):
     return (F.unix_micros("received_at") - F.unix_micros("ts")) <= max_late_seconds * 1_000_000
 
 
-def _stored(spark: SparkSession, table: str, days: DataFrame) -> DataFrame | None:
-    """Rows of the given days of a table partitioned by day, if it exists."""
-    return spark.read.parquet(table).join(F.broadcast(days), "day", "left_semi") if path_exists(spark, table) else None
+def _stored(spark: SparkSession, table: str, schema: str, days: list) -> DataFrame:
+    """Rows of the given days of a table partitioned by day; only their files are read."""
+    return read_written(spark, table, schema).where(F.col("day").isin(days))
 
 
 def candle_batch(trades: DataFrame, trade_table: str, candle_table: str, finished_table: str | None = None,
@@ -51,31 +54,27 @@ def candle_batch(trades: DataFrame, trade_table: str, candle_table: str, finishe
     spark = trades.sparkSession
     with Scratch(spark) as scratch:
         batch = scratch.keep(trades.dropDuplicates(["trade_id"]).withColumn("day", utc_date("ts")))
-        days = batch.select("day").distinct()  # a row for each day that the batch has trades of
-        known = _stored(spark, trade_table, days)
-        new = batch if known is None else batch.join(known.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
-        scratch.keep(new).write.mode("append").partitionBy("day").parquet(trade_table)
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        if not days:
+            return
+        known = _stored(spark, trade_table, TRADES, days)
+        new = scratch.keep(batch.join(known.select("day", "trade_id"), ["day", "trade_id"], "left_anti"))
+        new.write.mode("append").partitionBy("day").parquet(trade_table)
         minute = floor_timestamp("ts", 60)
         # Also minutes whose trades were stored before: a run may have stopped between the two tables.
         touched = batch.select("day", "symbol", minute.alias("minute")).distinct()
-        all_trades = _stored(spark, trade_table, days)
-        if all_trades is None:
-            return
-        rows = all_trades.withColumn("minute", minute).join(touched, ["day", "symbol", "minute"], "left_semi")
+        rows = _stored(spark, trade_table, TRADES, days).withColumn("minute", minute).join(touched, ["day", "symbol", "minute"], "left_semi")
         minutes = ohlcv_resample(rows, "1m").select(*CANDLE_COLUMNS).withColumn("day", utc_date("datetime"))
-        stored = _stored(spark, candle_table, days)
+        stored = _stored(spark, candle_table, CANDLES, days)
         # Days without a changed candle keep their files.
-        changed = scratch.keep(minutes if stored is None else minutes.join(stored, minutes.columns, "left_anti"))
-        merged = changed
-        if stored is not None:
+        changed = scratch.keep(minutes.join(stored, minutes.columns, "left_anti"))
+        if not changed.isEmpty():
             others = stored.join(changed.select("day").distinct(), "day", "left_semi").join(
                 changed, ["day", "symbol", "datetime"], "left_anti")
-            merged = scratch.keep(others.select(changed.columns).unionByName(changed))
-        if not changed.isEmpty():
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(candle_table))
-        if finished_table is not None and path_exists(spark, candle_table):
-            append_finished_minutes(spark, candle_table, finished_table, max_late_seconds)
+            (scratch.keep(others.select(changed.columns).unionByName(changed)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(candle_table))
+        if finished_table is not None:
+            append_finished_minutes(spark, candle_table, finished_table, max_late_seconds, days)
 
 
 def latest_revisions(finished: DataFrame) -> DataFrame:
@@ -84,20 +83,23 @@ def latest_revisions(finished: DataFrame) -> DataFrame:
     return finished.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
 
 
-def append_finished_minutes(spark: SparkSession, candle_table: str, finished_table: str, max_late_seconds: int) -> None:
-    """Append minutes that are finished now and those whose finished candle has changed."""
-    candles = spark.read.parquet(candle_table)
-    newest = candles.agg(F.max(F.unix_micros("datetime"))).first()[0]
-    if newest is None:
+def append_finished_minutes(spark: SparkSession, candle_table: str, finished_table: str, max_late_seconds: int, days: list) -> None:
+    """Append minutes that are finished now and those whose finished candle has changed.
+
+    ``days`` are those with changed candles.  Of the others, only days from the
+    last finished minute on can have minutes that finish now, so older ones
+    aren't read."""
+    candles, finished = read_written(spark, candle_table, CANDLES), read_written(spark, finished_table, FINISHED)
+    last_day, last_finished = (table.agg(F.max("day")).first()[0] for table in (candles, finished))
+    if last_day is None:
         return
-    done = candles.filter(F.unix_micros("datetime") <= newest - (max_late_seconds + 60) * 1_000_000)
-    done = done.select(*CANDLE_COLUMNS, "day", F.lit(0).alias("revision"))
-    if path_exists(spark, finished_table):
-        values = F.struct(*CANDLE_COLUMNS[2:])
-        last = latest_revisions(spark.read.parquet(finished_table)).select(
-            "symbol", "datetime", values.alias("was"), (F.col("revision") + 1).alias("next"))
-        done = done.join(last, ["symbol", "datetime"], "left").where(~values.eqNullSafe(F.col("was"))).select(
-            *CANDLE_COLUMNS, "day", F.coalesce("next", F.lit(0)).alias("revision"))
+    newest = candles.where(F.col("day") == F.lit(last_day)).agg(F.max(F.unix_micros("datetime"))).first()[0]
+    open_days = F.col("day").isin(days) | (F.col("day") >= F.lit(last_finished) if last_finished else F.lit(True))
+    done = candles.where(open_days & (F.unix_micros("datetime") <= newest - (max_late_seconds + 60) * 1_000_000))
+    values = F.struct(*CANDLE_COLUMNS[2:])
+    last = latest_revisions(finished.where(open_days)).select("symbol", "datetime", values.alias("was"), (F.col("revision") + 1).alias("next"))
+    done = done.join(last, ["symbol", "datetime"], "left").where(~values.eqNullSafe(F.col("was"))).select(
+        *CANDLE_COLUMNS, "day", F.coalesce("next", F.lit(0)).alias("revision"))
     with Scratch(spark) as scratch:
         done = scratch.keep(done)
         if not done.isEmpty():
@@ -121,6 +123,4 @@ def trade_candles_stream(spark: SparkSession, source: str, candle_table: str, la
          .option("checkpointLocation", f"{checkpoint}/candles").trigger(availableNow=True).start())
     run_until_caught_up(q)
     run_until_caught_up(q_late)
-    if not path_exists(spark, candle_table):
-        return spark.createDataFrame([], CANDLES)
-    return spark.read.parquet(candle_table).select(*CANDLE_COLUMNS)
+    return read_written(spark, candle_table, CANDLES).select(*CANDLE_COLUMNS)

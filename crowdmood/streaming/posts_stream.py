@@ -15,22 +15,23 @@ from .. import schemas
 from ..functions.text import clean_text, post_text
 from ..functions.timeconv import seconds_to_timestamp, utc_date_of_seconds
 from ..session import Scratch
-from ..sources.tables import path_exists
+from ..sources.tables import read_written
 from .common import read_stream, run_until_caught_up
 
 RAW = ["post_id", "community", "created_utc", "title", "selftext"]
+LANDED = ("post_id string, community string, created_utc double, title string, selftext string, post string, "
+          "created_at timestamp, date date")
 
 
 def land_post_batch(batch: DataFrame, table: str, stop_words=None) -> None:
     spark = batch.sparkSession
     rows = batch.select(*RAW).distinct().withColumn("date", utc_date_of_seconds("created_utc"))
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table).select(*RAW, "date")
-        stored = stored.join(rows.select("date").distinct(), "date", "left_semi")
-        cond = [rows["date"] == stored["date"], rows["post_id"] == stored["post_id"],
-                rows["created_utc"] == stored["created_utc"]] + \
-               [rows[c].eqNullSafe(stored[c]) for c in ("community", "title", "selftext")]
-        rows = rows.join(stored, cond, "left_anti")
+    stored = read_written(spark, table, LANDED).select(*RAW, "date")
+    stored = stored.join(rows.select("date").distinct(), "date", "left_semi")
+    cond = [rows["date"] == stored["date"], rows["post_id"] == stored["post_id"],
+            rows["created_utc"] == stored["created_utc"]] + \
+           [rows[c].eqNullSafe(stored[c]) for c in ("community", "title", "selftext")]
+    rows = rows.join(stored, cond, "left_anti")
     landed = rows.select(*RAW, "date", clean_text(post_text(), stop_words).alias("post"),
                          seconds_to_timestamp(F.col("created_utc")).alias("created_at"))
     with Scratch(spark) as scratch:
@@ -45,7 +46,5 @@ def post_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint:
     q = (stream.writeStream.foreachBatch(lambda df, _id: land_post_batch(df, table, stop_words))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(q)
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "post_id string, date date, post string, created_at timestamp")
-    return (spark.read.parquet(table).filter(F.col("post") != "")
+    return (read_written(spark, table, LANDED).filter(F.col("post") != "")
             .select("post_id", "date", "post", "created_at"))

@@ -17,10 +17,14 @@ from ..functions.scorers import hash_scorer
 from ..functions.timeconv import utc_date
 from ..operators import tweets as T
 from ..session import Scratch, cut_lineage
-from ..sources.tables import path_exists
+from ..sources.tables import read_written
 from .common import read_stream, run_until_caught_up
 
 
+SCORED = "symbol string, tweet_id bigint, text string, label string, score double, created_at timestamp, date date"
+DAILY = "symbol string, twitter_sentiment_score double, n_tweets bigint, date date"
+
+
 def sentiment_batch(batch: DataFrame, coins: DataFrame, scored_table: str, daily_table: str, scorer) -> None:
     spark = batch.sparkSession
     with Scratch(spark) as scratch:
@@ -28,16 +32,12 @@ def sentiment_batch(batch: DataFrame, coins: DataFrame, scored_table: str, daily
         # Every day the batch touches is recomputed, also when a re-run finds
         # its tweets already landed, so a stop between the two writes heals.
         touched = found.select("date").distinct()
-        if path_exists(spark, scored_table):
-            stored = spark.read.parquet(scored_table).select("symbol", "tweet_id", "date")
-            stored = stored.join(found.select("date").distinct(), "date", "left_semi")
-            found = found.join(stored, ["symbol", "tweet_id", "date"], "left_anti")
+        stored = read_written(spark, scored_table, SCORED).select("symbol", "tweet_id", "date").join(touched, "date", "left_semi")
+        found = found.join(stored, ["symbol", "tweet_id", "date"], "left_anti")
         scored = T.tweet_sentiment(found.drop("date"), scorer).withColumn("date", utc_date("created_at"))
         scored = scratch.keep(scored)
         scored.write.mode("append").partitionBy("date").parquet(scored_table)
-        if not path_exists(spark, scored_table):
-            return
-        current = spark.read.parquet(scored_table).join(touched, "date", "left_semi")
+        current = read_written(spark, scored_table, SCORED).join(touched, "date", "left_semi")
         daily = (current.groupBy("symbol", "date")
                  .agg(F.avg("score").alias("twitter_sentiment_score"), F.count(F.lit(1)).alias("n_tweets")))
         (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -53,6 +53,4 @@ def tweet_sentiment_stream(spark: SparkSession, source: str, coins: DataFrame, s
          .foreachBatch(lambda df, _id: sentiment_batch(df, coins, scored_table, daily_table, scorer))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(q)
-    if not path_exists(spark, daily_table):
-        return spark.createDataFrame([], "symbol string, date date, twitter_sentiment_score double, n_tweets bigint")
-    return spark.read.parquet(daily_table).select("symbol", "date", "twitter_sentiment_score", "n_tweets")
+    return read_written(spark, daily_table, DAILY).select("symbol", "date", "twitter_sentiment_score", "n_tweets")

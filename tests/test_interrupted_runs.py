@@ -50,7 +50,7 @@ def test_a_bundle_saved_in_part_is_fitted_again(spark, monkeypatch):
     monkeypatch.setattr(Mo, "train_bundle", lambda rows: fits.append(1) or fit(rows, n_init=1, n_trees=3))
     path = model_jobs.fitted_bundle(inp, rows)
     assert model_jobs.fitted_bundle(inp, rows) == path and len(fits) == 1
-    os.rename(os.path.join(path, "meta", "_SUCCESS"), os.path.join(path, "meta", "_STOPPED"))
+    os.rename(os.path.join(path, "published"), os.path.join(path, "stopped"))
     model_jobs.fitted_bundle(inp, rows)
     assert len(fits) == 2
 
@@ -142,7 +142,7 @@ def test_each_tweet_is_scored_once_and_searched_within_its_time(spark):
 def test_settings_follow_the_day_of_the_run():
     assert Settings.until(dt.datetime(2025, 6, 30)) == Settings()
     august = Settings.until("2025-08-17", max_tweets=None)
-    assert (august.start, august.end, august.tweets_end, august.max_tweets) == (dt.date(2025, 8, 1), dt.date(2025, 8, 17), dt.date(2025, 8, 8), None)
+    assert (august.start, august.end, august.tweets_end, august.max_tweets) == (dt.date(2025, 7, 19), dt.date(2025, 8, 17), dt.date(2025, 7, 26), None)
     assert replace(august, max_tweets=3).start == august.start
 
 

@@ -4,12 +4,12 @@ repeated keys."""
 
 import pytest
 
-from crowdmood.plans import bias_jobs, feature_jobs, market_jobs, post_jobs, stream_jobs, tweet_jobs
+from crowdmood.plans import bias_jobs, feature_jobs, market_jobs, post_jobs, stream_jobs, takedown_jobs, tweet_jobs
 from crowdmood.plans.reference_sql import reference_sql
 from support import data_folder, diff_rows, duck_connect
 
 JOBS = {}
-for module in (post_jobs, tweet_jobs, market_jobs, bias_jobs, feature_jobs, stream_jobs):
+for module in (post_jobs, tweet_jobs, market_jobs, bias_jobs, feature_jobs, stream_jobs, takedown_jobs):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
