@@ -130,7 +130,8 @@ def _single_windows(runs: DataFrame, window: int) -> DataFrame:
 
 def _with_least(rows: DataFrame) -> DataFrame:
     """Add ``least``: the smallest key of a document with the same words (label, whole)."""
-    return rows.join(rows.groupBy("label", "whole").agg(F.min("doc").alias("least")), ["label", "whole"])
+    # Read back from a table, the keys leave Spark free to split the rows of a very common passage.
+    return rows.join(stored(rows.groupBy("label", "whole").agg(F.min("doc").alias("least")), "least"), ["label", "whole"])
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
@@ -146,7 +147,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     kept = runs.where("doc = least")
     mixed = kept.groupBy("label").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("most > least")
     spans = kept.join(mixed.select("label"), "label", "left_semi").groupBy("doc", "version").agg(
-        F.collect_list(F.struct("label", "first", "number")).alias("spans"))
+        F.collect_set(F.struct("label", "first", "number")).alias("spans"))
     texts = docs.join(spans.hint("shuffle_hash"), ["doc", "version"]).select("doc", "version", "text", "spans")
     single = _with_least(stored(_single_windows(texts, window), "windows")).where("doc > least")
     return copied.unionByName(single.select("doc", "version", "first", F.lit(1).cast("long").alias("number")))
@@ -169,7 +170,7 @@ def remove_repeats(df: DataFrame, window: int = 50, key: str = "doc_id", text: s
     rows = df.select(F.struct(*[f"`{c}`" for c in names if c != text]).alias("row"), F.col(key).cast("long").alias("doc"),
                      F.hash(text).alias("version"), F.col(text).alias("text"))
     docs = rows.where("doc is not null and text is not null").select("doc", "version", "text")
-    spans = repeated_spans(docs, window).groupBy("doc", "version").agg(F.collect_list(F.struct("first", "number")).alias("spans"))
+    spans = repeated_spans(docs, window).groupBy("doc", "version").agg(F.collect_set(F.struct("first", "number")).alias("spans"))
     joined = rows.join(spans.hint("shuffle_hash"), ["doc", "version"], "left").select("row", "text", "spans")
     schema = StructType([joined.schema["row"], df.schema[text], *added])
 

@@ -4,6 +4,7 @@ All texts and vectors are made up for the tests.
 """
 
 import random
+import time
 
 import numpy as np
 import xxhash
@@ -178,3 +179,13 @@ def test_rows_that_share_a_key_are_found_once(spark, monkeypatch):
             for rank, (k, score) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:5], 1)]
     table = spark.createDataFrame(rows, SCHEMA)
     assert sorted(map(tuple, topk.top_k(table, table.where("vec_id % 10 = 0"), 5).collect())) == sorted(want)
+
+
+def test_many_copies_of_a_row_cost_no_more_than_their_number(spark):
+    rng = random.Random(11)
+    shared = [str(rng.random()) for _ in range(70)]
+    texts = {1: " ".join(shared), 2: " ".join(["other", *shared[5:], "end"])}
+    docs = spark.createDataFrame([(k, t) for k, t in texts.items() for _ in range(1000)], "doc_id long, text string")
+    began = time.monotonic()
+    got = {(r.doc_id, r.n_removed) for r in substring_dedup.remove_repeats(docs, 50).collect()}
+    assert got == {(1, 0), (2, 65)} and time.monotonic() - began < 60
