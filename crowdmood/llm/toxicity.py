@@ -29,8 +29,8 @@ from .batches import with_column
 LEARNED = 1500
 #: Weights, one for each hashed spelling feature.
 WEIGHTS = 1 << 18
-#: Words remembered by a task, and words of a sentence before it is cut.
-REMEMBERED, SENTENCE = 400_000, 100
+#: Words remembered by a task, and words of a sentence that are worked off in one go.
+REMEMBERED, PART = 400_000, 100
 #: Words with a lower marginal don't count towards a document's score.
 SUSPECT = 0.3
 #: The feature that tells how likely any word is toxic.
@@ -72,35 +72,71 @@ def _sentences(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     new = np.zeros(len(ends) + 1, bool)
     new[1:] = ends
     new[np.concatenate([[0], np.cumsum(lengths)])] = True
-    starts = np.flatnonzero(new[:-1])
-    parts = np.ceil(np.diff(np.append(starts, len(ends))) / SENTENCE).astype("i8")
-    return np.repeat(starts, parts) + SENTENCE * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    return np.flatnonzero(new[:-1])
+
+
+def _carried(here: np.ndarray, move: np.ndarray, first: np.ndarray, after: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each part of a sentence takes over from the words before it, and from those after it.
+
+    The words of a part are multiplied to one matrix, for all parts at once.  These
+    matrices then carry the chain's state from part to part."""
+    before, later = np.ones((2, len(first), 2))
+    long = np.flatnonzero(joined | np.append(joined[1:], False))
+    product = np.eye(2)[None] * here[first[long]][:, None, :]
+    product[joined[long]] = move @ product[joined[long]]
+    for t in range(1, PART):
+        inner = np.flatnonzero(first[long] + t < after[long])
+        product[inner] = product[inner] @ move * here[first[long][inner] + t][:, None, :]
+        product[inner] /= product[inner].sum((1, 2), keepdims=True)
+    for k in range(1, len(long)):
+        if joined[long[k]]:
+            state = before[long[k - 1]] @ product[k - 1]
+            before[long[k]] = state / state.sum()
+    for k in range(len(long) - 1, 0, -1):
+        if joined[long[k]]:
+            state = product[k] @ later[long[k]]
+            later[long[k - 1]] = state / state.sum()
+    return before, later
 
 
 def marginals(scores: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each word, how likely it is toxic; and how often each step between labels is expected.
 
     ``scores`` favour label 1 over 0 at each word, ``steps[a, b]`` favours b
-    after a.  All sentences move forward and backward together.
+    after a.  All sentences move forward and backward together.  Long ones do so
+    in parts, each of which takes over the chain's state from its neighbours, so
+    the result is that of the whole sentence.
     """
-    lengths = np.diff(np.append(starts, len(scores)))
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
+    sizes = np.diff(np.append(starts, len(scores)))
+    parts = -(-sizes // PART)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts, joined = np.repeat(starts, parts) + PART * number, number > 0
+    after = np.append(starts, len(scores))[1:]
     here, move = np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], 1), np.exp(steps)
+    before, later = _carried(here, move, starts, after, joined)
     forward, backward, expected = here.copy(), np.ones_like(here), np.zeros((2, 2))
-    active = [int(np.searchsorted(-lengths, -t, "left")) for t in range(1, int(lengths.max(initial=0)))]
+    forward[starts[joined]] *= before[joined] @ move
     forward[starts] /= forward[starts].sum(1, keepdims=True)
+    backward[after - 1] = later
+    order = np.argsort(starts - after, kind="stable")
+    ordered, lengths = starts[order], (after - starts)[order]
+    active = [int(np.searchsorted(-lengths, -t, "left")) for t in range(1, int(lengths.max(initial=0)))]
     for t, n in enumerate(active, 1):
-        at = starts[:n] + t
+        at = ordered[:n] + t
         now = (forward[at - 1] @ move) * here[at]
         forward[at] = now / now.sum(1, keepdims=True)
+
+    def step(at: np.ndarray) -> np.ndarray:
+        """How often each step to these words is expected."""
+        pair = forward[at - 1][:, :, None] * move * (here[at] * backward[at])[:, None, :]
+        return (pair / pair.sum((1, 2), keepdims=True)).sum(0)
+
     for t, n in reversed([*enumerate(active, 1)]):
-        at = starts[:n] + t
-        later = here[at] * backward[at]
-        pair = forward[at - 1][:, :, None] * move * later[:, None, :]
-        expected += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
-        before = later @ move.T
-        backward[at - 1] = before / before.sum(1, keepdims=True)
+        at = ordered[:n] + t
+        expected += step(at)
+        earlier = (here[at] * backward[at]) @ move.T
+        backward[at - 1] = earlier / earlier.sum(1, keepdims=True)
+    expected += step(starts[joined])
     both = forward * backward
     return both[:, 1] / both.sum(1), expected
 

@@ -6,6 +6,7 @@ All turns and texts, insults included, are made up for the tests.
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crowdmood.llm import chat, toxicity
@@ -42,7 +43,18 @@ def test_best_branches_become_conversations(spark):
     assert chat.transcripts(spark.createDataFrame([], MESSAGES)).count() == 0
 
 
-def test_marginals_equal_summing_over_all_labellings():
+def test_long_sentences_are_one_chain(monkeypatch):
+    rng = np.random.default_rng(4)
+    scores, steps, starts = 3 * rng.normal(size=2500), rng.normal(size=(2, 2)), np.array([0, 4, 104, 105, 1300, 1500])
+    parts, moves = toxicity.marginals(scores, starts, steps)
+    monkeypatch.setattr(toxicity, "PART", 5000)
+    whole, all_moves = toxicity.marginals(scores, starts, steps)
+    assert np.allclose(parts, whole) and np.allclose(moves, all_moves)
+
+
+@pytest.mark.parametrize("part", [1, 2, 3, 100])
+def test_marginals_equal_summing_over_all_labellings(part, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART", part)
     rng = np.random.default_rng(1)
     scores, steps, starts = rng.normal(size=9), rng.normal(size=(2, 2)), np.array([0, 4, 5])
     got, expected = toxicity.marginals(scores, starts, steps)
