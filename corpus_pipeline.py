@@ -32,14 +32,24 @@ def distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of 50 words or more that an earlier one has."""
+    """All documents, without passages of 50 words or more that an earlier one has.
+
+    Earlier means a smaller id, so documents without one, or with the same, are
+    not compared.  A document that loses all its words stays, with an empty text.
+    A column ``n_chars``, if there is one, follows the text.
+    """
     found = substring_dedup.remove_repeats(docs, window=50)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's pieces and their places in training sequences of 2048 tokens."""
+    """Each document's pieces and their places in training sequences of 2048 tokens.
+
+    A document without words is a piece of its own: the end token alone.
+    """
     return packing.pack(packing.pieces(docs, jobs.word_bpe(), 2048, end=0), 2048)
 
 
