@@ -4,6 +4,11 @@ A cover tree's nodes hold vectors within a radius of a centre, and the radii
 halve from level to level.  Two trees are walked together: if the centres of
 two nodes are further apart than both radii and the threshold together, no
 pair between them can be near, and both are left with all that is below them.
+
+No task could hold the tree of a large label, so its vectors are first dealt to
+the nearest of many centres.  A vector visits the cell of another centre only if
+it is near enough to the plane halfway between the two, since whatever is dealt
+to the other centre lies beyond that plane.
 """
 
 from __future__ import annotations
@@ -16,11 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components, small_components
-from .vectors import in_blocks, matrix, usable
+from .vectors import matrix, usable
 from .workspace import stored
 
-#: Vectors of one tree.
+#: Vectors of one tree, about; also one vector in so many is a centre.
 BLOCK = 2048
+#: Distances between vectors and centres that are held at once.
+HELD = 4_000_000
+#: Rounded cosines put the distance of nearly equal vectors, and so a radius, wrong by some 1e-8.
+SLACK = 1e-6
 
 
 @dataclass
@@ -41,28 +50,35 @@ def distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * cosines))
 
 
-def cover_tree(apart: np.ndarray, members: np.ndarray, reach: float = 1.0) -> Node:
-    """The tree of some vectors, given all distances; children lie within ``reach`` of their centres."""
-    node = Node(int(members[0]), float(apart[members[0], members].max()))
+def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
+    rows = matrix(column)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def cover_tree(unit: np.ndarray, members: np.ndarray, reach: float = 1.0) -> Node:
+    """The tree of some unit vectors; children lie within ``reach`` of their centres."""
+    node = Node(int(members[0]), float(distances(unit[members] @ unit[members[0]]).max()))
     if len(members) > 1:
         children, left = [], members
         while len(left):
-            near = apart[left[0], left] <= reach
+            near = distances(unit[left] @ unit[left[0]]) <= reach
             near[0] = True
             # Vectors this close are told apart one by one.
-            children += [cover_tree(apart, left[near], reach / 2)] if reach > 1e-3 else [Node(int(m)) for m in left[near]]
+            children += [cover_tree(unit, left[near], reach / 2)] if reach > 1e-3 else [Node(int(m)) for m in left[near]]
             left = left[~near]
         node.below = np.array([c.centre for c in children]), np.array([c.radius for c in children]), children
     return node
 
 
-def near_pairs(a: Node, b: Node, cosines: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a vector below ``a`` and one below ``b`` with a cosine of at least ``least``."""
-    # Rounded cosines put the distance of nearly equal vectors, and so a radius, wrong by some 1e-8.
-    limit, found, open_pairs = float(distances(np.array(least))) + 1e-6, [], [(a, b)]
+def near_pairs(a: Node, b: Node, unit_a: np.ndarray, unit_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a vector below ``a`` and one below ``b`` with a cosine of at least ``least``.
+
+    Cosines are worked out only between the children of nodes that may hold such a pair.
+    """
+    limit, found, open_pairs = float(distances(np.array(least))) + SLACK, [], [(a, b)]
     while open_pairs:
         (at_a, wide_a, below_a), (at_b, wide_b, below_b) = (n.parts() for n in open_pairs.pop())
-        alike = cosines[np.ix_(at_a, at_b)]
+        alike = unit_a[at_a] @ unit_b[at_b].T
         i, j = np.nonzero(distances(alike) <= wide_a[:, None] + wide_b + limit)
         single = np.array([c.below is None for c in below_a])[i] & np.array([c.below is None for c in below_b])[j]
         good = single & (alike[i, j] >= least)
@@ -75,19 +91,76 @@ def _compare(rows: pa.Table, least: float) -> pa.Table:
     """Links between two blocks or within one: for each vector their number, and the first vector of its cluster."""
     own = np.flatnonzero(rows["block"].to_numpy() == rows["low"].to_numpy())
     other = np.flatnonzero(rows["block"].to_numpy() == rows["high"].to_numpy())
-    nodes, copies, unit = rows["node"].to_numpy(), rows["copies"].to_numpy(), matrix(rows["vector"])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    nodes, copies, unit = rows["node"].to_numpy(), rows["copies"].to_numpy(), unit_vectors(rows["vector"])
     links, root = np.zeros(len(nodes), "i8"), np.arange(len(nodes))
     if len(own) and len(other):
-        trees = [cover_tree(distances(unit[x] @ unit[x].T), np.arange(len(x))) for x in (own, other)]
-        a, b = near_pairs(*trees, unit[own] @ unit[other].T, least)
+        within = rows["low"][0] == rows["high"][0]
+        tree = cover_tree(unit[own], np.arange(len(own)))
+        a, b = near_pairs(tree, tree if within else cover_tree(unit[other], np.arange(len(other))), unit[own], unit[other], least)
         a, b = own[a], other[b]
         a, b = a[a != b], b[a != b]
         np.add.at(links, a, copies[b])
-        if rows["low"][0] != rows["high"][0]:
+        if not within:
             np.add.at(links, b, copies[a])
         root = small_components(len(nodes), a, b)
-    return pa.table({"node": nodes, "links": links, "root": nodes[root]})
+    linked = links > 0
+    return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[root][linked]})
+
+
+def _deal(rows: pa.Table, centres: pa.Table, least: float) -> pa.Table:
+    """Each vector's nearest centre, and the earlier centres whose cells may hold a vector near it."""
+    centres = centres.sort_by("centre")
+    names, middle, unit = centres["centre"].to_numpy(), unit_vectors(centres["vector"]), unit_vectors(rows["vector"])
+    limit, step = float(distances(np.array(least))), max(1, HELD // len(names))
+    home, visits = [np.empty(0, "i8")], []
+    for start in range(0, len(unit), step):
+        alike = unit[start:start + step] @ middle.T
+        nearest = alike.argmax(axis=1)
+        # How far a vector is from the plane between two centres: the cosines' difference over the centres' distance.
+        lead = alike[np.arange(len(alike)), nearest][:, None] - alike
+        near = (lead <= limit * distances(middle[nearest] @ middle.T) + SLACK) & (np.arange(len(names)) < nearest[:, None])
+        home.append(names[nearest])
+        visits += [names[n] for n in near]
+    return pa.table({"node": rows["node"], "copies": rows["copies"], "vector": rows["vector"], "home": np.concatenate(home),
+                     "visits": pa.array(visits, pa.list_(pa.int64()))})
+
+
+def in_cells(vectors: DataFrame, least: float) -> DataFrame:
+    """(group, node, copies, vector, home, visits): the cells of its group in which each vector is to be compared."""
+    sizes = vectors.groupBy("group").agg(F.min("node").alias("first"), F.ceil(F.count("*") / (4 * BLOCK)).alias("slices"))
+    rows = vectors.join(sizes, "group")
+    chosen = (F.pmod(F.xxhash64("node", F.lit("centre")), F.lit(BLOCK)) == 0) | (F.col("node") == F.col("first"))
+    # New names for equal columns, so that Spark can tell the two sides apart.
+    centres = rows.where(chosen).select(F.col("group").alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+                                        F.col("node").alias("centre"), F.col("vector").alias("vector"))
+    sliced = rows.select("group", F.pmod(F.xxhash64("node"), F.col("slices")).alias("slice"), "node", "copies", "vector")
+
+    def deal(key: tuple, rows: pa.Table, centres: pa.Table) -> pa.Table:
+        dealt = _deal(rows, centres, least) if len(rows) else rows.select([]).slice(0, 0)
+        return dealt.add_column(0, "group", pa.array([key[0].as_py()] * len(dealt), pa.int64()))
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return sliced.groupBy("group", "slice").cogroup(centres.groupBy("group", "slice")).applyInArrow(
+        deal, f"group long, node long, copies long, vector {kind}, home long, visits array<long>")
+
+
+def in_pairs_of_blocks(dealt: DataFrame) -> DataFrame:
+    """Cut each cell into blocks, and copy its rows to every pair of blocks that must be compared.
+
+    The vectors at home in a cell are compared with each other and with the
+    visitors, but the visitors not among themselves.
+    """
+    placed = dealt.select("group", F.explode(F.concat(F.array("home"), "visits")).alias("cell"), "home", "node", "copies", "vector")
+    at_home = F.col("cell") == F.col("home")
+    counts = dealt.select("group", F.explode(F.concat(F.array("home"), "visits")).alias("cell"), "home").groupBy("group", "cell").agg(
+        F.ceil(F.count_if(at_home) / BLOCK).alias("homes"), F.ceil(F.count_if(~at_home) / BLOCK).alias("guests"))
+    spot = F.xxhash64("node")
+    block = F.when(at_home, F.pmod(spot, F.col("homes"))).otherwise(F.col("homes") + F.pmod(spot, F.col("guests")))
+    last = F.when(at_home, F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1
+    met = placed.join(counts, ["group", "cell"]).where("homes > 0").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return met.select("group", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      "block", "node", "copies", "vector")
 
 
 def near_duplicates(df: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -98,21 +171,20 @@ def near_duplicates(df: DataFrame, least: float = 0.93, key: str = "vec_id", vec
     lead to, the row's own included, and kept marks the rows that have it.
     Rows without a label, and vectors that are null, empty, zero or hold null or
     non-finite components, have no links.  Equal vectors are compared once.
-    Every pair of a label's blocks is compared in a task of its own.
+    Vectors are compared only in cells that may hold one near them, so clustered
+    vectors need far less work than all pairs; a large cell is cut into blocks.
     """
     rows = df.select(F.col(key).alias("_key"), F.col(label).alias("_label"), F.col(vector).alias("_vector"))
     fit = F.col("_label").isNotNull() & F.col("_key").isNotNull() & usable("_vector") & F.exists("_vector", lambda x: x != 0)
     equal = rows.where(fit).groupBy("_label", "_vector").agg(F.min("_key").cast("long").alias("node"), F.count("*").alias("copies"))
     equal = stored(equal.withColumn("group", F.xxhash64("_label", F.size("_vector"))), "vectors")
-    dealt = in_blocks(equal.select("group", "node", "copies", F.col("_vector").alias("vector")), "group", "node", BLOCK)
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "vector")
-    found = stored(paired.groupBy("group", "low", "high").applyInArrow(
+    dealt = stored(in_cells(equal.select("group", "node", "copies", F.col("_vector").alias("vector")), least), "cells")
+    found = stored(in_pairs_of_blocks(dealt).groupBy("group", "cell", "low", "high").applyInArrow(
         lambda table: _compare(table, least), "node long, links long, root long"), "links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(found.where("node != root"), "node", "root")
-    classes = equal.join(counts, "node").join(roots, "node", "left").select(
-        "_label", "_vector", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
+    classes = equal.join(counts, "node", "left").join(roots, "node", "left").select(
+        "_label", "_vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
     linked = rows.where(fit).join(classes, ["_label", "_vector"]).select("_key", "n_links", "component_id")
     alone = rows.where(~fit).select("_key", F.lit(0).cast("long").alias("n_links"), F.col("_key").cast("long").alias("component_id"))
     return linked.unionByName(alone).select(

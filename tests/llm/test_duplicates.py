@@ -143,14 +143,25 @@ def test_near_vectors_equal_comparing_all_pairs(spark, monkeypatch):
 def test_a_near_vector_is_found_behind_a_centre_that_is_almost_equal():
     angle = np.arccos(0.93 - 2e-9)
     own, other = np.array([[1, 0], [1, 1e-8]]), np.array([[np.cos(angle), np.sin(angle)]])
-    trees = [embedding_dedup.cover_tree(embedding_dedup.distances(x @ x.T), np.arange(len(x))) for x in (own, other)]
-    a, b = embedding_dedup.near_pairs(*trees, own @ other.T, 0.93)
+    trees = [embedding_dedup.cover_tree(x, np.arange(len(x))) for x in (own, other)]
+    a, b = embedding_dedup.near_pairs(*trees, own, other, 0.93)
     assert (a.tolist(), b.tolist()) == ([1], [0])
 
 
+def test_clustered_vectors_visit_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(50, 32))
+    rows = [(1, 100 * c + i, 1, (centres[c] + 0.02 * rng.normal(size=32)).tolist()) for c in range(50) for i in range(100)]
+    cells = embedding_dedup.in_cells(spark.createDataFrame(rows, "group long, node long, copies long, vector array<double>"), 0.93).collect()
+    assert sorted(r.node for r in cells) == [r[1] for r in rows]
+    # Without pruning, each would visit half of the cells.
+    assert 10 * sum(len(r.visits) for r in cells) / len(cells) < len({r.home for r in cells}) / 2
+
+
 def test_search_equals_ranking_all_rows(spark, monkeypatch):
-    monkeypatch.setattr(topk, "QUERIES", 20)
-    monkeypatch.setattr(topk, "CANDIDATES", 70)
+    monkeypatch.setattr(topk, "SENT", 200)
+    monkeypatch.setattr(topk, "HELD", 700)
     rows = vectors(np.random.default_rng(6), 300)
     fit = {k: np.floor(256 * np.array(v, "f8")) for k, v, _ in rows if v and None not in v and np.isfinite(np.array(v, "f8")).all()}
     want = []
@@ -164,8 +175,8 @@ def test_search_equals_ranking_all_rows(spark, monkeypatch):
 
 
 def test_rows_that_share_a_key_are_found_once(spark, monkeypatch):
-    monkeypatch.setattr(topk, "QUERIES", 20)
-    monkeypatch.setattr(topk, "CANDIDATES", 70)
+    monkeypatch.setattr(topk, "SENT", 200)
+    monkeypatch.setattr(topk, "HELD", 700)
     rng = np.random.default_rng(9)
     rows = [(k, rng.normal(size=8).astype("f4").tolist(), 0) for k in range(100)]
     rows += rows + [(k, rng.normal(size=size).astype("f4").tolist(), 0) for k in range(0, 100, 5) for size in (8, 8, 3)]
