@@ -1,10 +1,10 @@
-"""Embedding columns as matrices, and their rows in blocks."""
+"""Embedding columns as matrices."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -18,9 +18,3 @@ def matrix(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """One row for each vector, in double precision; all have one length."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).astype("f8").reshape(len(column), -1)
-
-
-def in_blocks(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
-    """Add ``block`` and ``blocks``: each group's rows are dealt by ``key`` to blocks of about ``size``."""
-    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias("blocks"))
-    return rows.join(counts, group).withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks")))
