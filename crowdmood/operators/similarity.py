@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .posts import window_days
+
 
 def _safe_range(lo, hi):
     r = hi - lo
@@ -81,3 +83,48 @@ def history_similarity(history: DataFrame, current: DataFrame, keep=()) -> DataF
         + F.col("_pc") * x["ph"] + F.col("_vc") * x["vh"]) / (F.col("_nc") * x["nh"]))
     sim = F.when(F.col("_nc") == 0, F.lit(0.0)).otherwise(F.array_max(cosines))
     return j.select(*keep, "symbol", "date", "bias", "price", "volume", sim.alias("similarity_score"))
+
+
+def event_analogs(history: DataFrame, current: DataFrame, prices: DataFrame, windows: DataFrame,
+                  top: int = 5, horizons=(7, 30)) -> DataFrame:
+    """The ``top`` past event days that each current (symbol, date) resembles most, and what came after them.
+
+    Similarity is that of :func:`history_similarity`; of equal ones the later day
+    ranks first.  A day stored with several biases counts once, with the bias
+    most similar to the current one (of equal ones the first).  ``return_Nd`` is the
+    coin's move within N days after the past day, null without both prices;
+    ``window_names`` lists the event windows that hold the day."""
+    h = history.filter(F.col("price").isNotNull() & F.col("volume").isNotNull())
+    st = history_stats(h)
+    past = h.groupBy("symbol", "date").agg(F.array_sort(F.collect_set("bias")).alias("biases"), F.first("price").alias("price"),
+                                           F.first("volume").alias("volume"))
+    for n in horizons:
+        later = prices.select("symbol", F.date_sub("date", n).alias("date"), F.col("price").alias("later"))
+        change = F.when(F.col("price") != 0, F.col("later") / F.col("price") - 1)
+        past = past.join(later, ["symbol", "date"], "left").withColumn(f"return_{n}d", change).drop("later")
+    names = window_days(windows.where("start_date <= end_date")).groupBy("date").agg(
+        F.array_sort(F.collect_set("window_name")).alias("window_names"))
+    past = past.join(names, "date", "left").join(st, "symbol").withColumn(
+        "ph", (F.col("price") - F.col("p_min")) / F.col("p_rng")).withColumn("vh", (F.col("volume") - F.col("v_min")) / F.col("v_rng"))
+    after = [f"return_{n}d" for n in horizons]
+    packed = past.groupBy("symbol").agg(F.collect_list(F.struct(
+        "date", "biases", "ph", "vh", F.sqrt(1 + F.col("ph") ** 2 + F.col("vh") ** 2).alias("nh"),
+        F.coalesce("window_names", F.array().cast("array<string>")).alias("window_names"), *after)).alias("hist"))
+
+    cur = current.filter(F.col("price").isNotNull() & F.col("volume").isNotNull()).join(st, "symbol").withColumn(
+        "_pc", (F.col("price") - F.col("p_min")) / F.col("p_rng")).withColumn("_vc", (F.col("volume") - F.col("v_min")) / F.col("v_rng"))
+    known = F.array_contains("slots", F.col("bias")).cast("double")
+    cur = cur.select("symbol", "date", "bias", "_pc", "_vc", F.sqrt(known + F.col("_pc") ** 2 + F.col("_vc") ** 2).alias("_nc"))
+
+    def compared(x):
+        same = F.array_contains(x["biases"], F.col("bias"))
+        cosine = F.when(F.col("_nc") == 0, F.lit(0.0)).otherwise(
+            (same.cast("double") + F.col("_pc") * x["ph"] + F.col("_vc") * x["vh"]) / (F.col("_nc") * x["nh"]))
+        return F.struct((-cosine).alias("distance"), (-F.unix_date(x["date"])).alias("recent"), x["date"].alias("past_date"),
+                        F.when(same, F.col("bias")).otherwise(x["biases"][0]).alias("past_bias"),
+                        x["window_names"].alias("window_names"), *[x[c].alias(c) for c in after])
+
+    best = F.slice(F.array_sort(F.transform("hist", compared)), 1, top)
+    return cur.join(packed, "symbol").select("symbol", "date", F.posexplode(best).alias("at", "past")).select(
+        "symbol", "date", (F.col("at") + 1).alias("rank"), (-F.col("past.distance")).alias("similarity"), "past.past_date",
+        "past.past_bias", "past.window_names", *[f"past.{c}" for c in after])

@@ -9,6 +9,7 @@ from .. import schemas
 from ..operators import posts as P, replies as R
 from ..operators.emotions import top_emotion as top_of_means
 from ..operators.features import date_bounds as bounds_of, price_bias_join as join_prices
+from ..operators.trust import bias_robustness as weigh_chunks
 from ..sources import archive as A
 from ..sources.tables import read_written, union_batches as bag_union, write_table
 from .inputs import Inputs, Settings
@@ -30,6 +31,11 @@ def daily_bias_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_bias_from_replies(Inputs(spark, data_dir).replies())
 
 
+def bias_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many chunks each day's bias hangs on, and its lead over the next one."""
+    return weigh_chunks(Inputs(spark, data_dir).replies())
+
+
 def daily_emotion_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_emotion_mean(Inputs(spark, data_dir).replies())
 

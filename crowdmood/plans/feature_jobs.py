@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import NO_ADVICE
 from ..operators import features as Fe, replies as R, similarity as S, tweets as T
 from ..operators.signals import signal_day as pick_day
+from ..operators.swings import advice_account as follow_advice
 from ..session import cut_lineage
 from ..sources.tables import read_written, write_table
 from .inputs import Inputs, Settings, posts_between_dates
@@ -40,6 +41,13 @@ def history_similarity(spark: SparkSession, data_dir: str, settings: Settings =
     return similar_days(Inputs(spark, data_dir, settings))
 
 
+def event_analogs(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """The past event days that each current coin-day resembles most, and the moves that followed them."""
+    inp = Inputs(spark, data_dir, settings)
+    prices = cut_lineage(inp.daily_prices())
+    return S.event_analogs(Fe.price_bias_join(inp.bias_archive(), prices), current_days(inp), prices, inp.windows())
+
+
 def bias_rules(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     ruled = Fe.bias_rules(similar_days(Inputs(spark, data_dir, settings)))
     return ruled.select("symbol", "date", "bias", "similarity_score", "irrationality_index",
@@ -101,3 +109,8 @@ def reply_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def advice_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price moved in the week after advice, for each pulse threshold, to choose thresholds by evidence."""
     return Fe.advice_calibration(cut_lineage(reply_advice(spark, data_dir)), Inputs(spark, data_dir).daily_prices())
+
+
+def advice_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily worth of an account that follows the advice from stored replies, and its peak so far."""
+    return follow_advice(cut_lineage(reply_advice(spark, data_dir)), Inputs(spark, data_dir).daily_prices())

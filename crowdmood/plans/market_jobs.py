@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ..functions.scorers import hash_scorer
 from ..functions.timeconv import utc_date
 from ..operators import market as M
+from ..operators import posts as P
+from ..operators import swings as Sw
 from ..operators import tweets as T
+from ..operators.trust import candle_trade_check as check_candles
 from ..session import cut_lineage
 from ..sources.tables import path_exists, read_written, write_table
 from .inputs import Inputs
@@ -76,6 +79,19 @@ def candle_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.candle_refetch_list(cut_lineage(Inputs(spark, data_dir).candles()))
 
 
+def candle_trade_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's candle agrees with the coin's actual trades."""
+    inp = Inputs(spark, data_dir)
+    return check_candles(inp.candles(), inp.valid_trades())
+
+
+def event_window_finder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's great rallies and crashes, and how far event windows and posts cover them."""
+    inp = Inputs(spark, data_dir)
+    swings = cut_lineage(Sw.price_swings(inp.daily_prices()))
+    return Sw.swing_coverage(swings, inp.windows(), P.post_keyword_search(inp.posts()))
+
+
 def ohlcv_resample(spark: SparkSession, data_dir: str, timeframe: str = "1h") -> DataFrame:
     return M.ohlcv_resample(Inputs(spark, data_dir).valid_trades(), timeframe)
 

@@ -450,6 +450,20 @@ SELECT symbol, CAST(epoch_ms(b) AS BIGINT) AS timestamp, b AS datetime,
        arg_max(price, (ts, trade_id)) AS close, sum(qty) AS volume, count(*) AS n_trades
 FROM (SELECT *, time_bucket(INTERVAL 1 HOUR, ts) AS b FROM valid_trades) GROUP BY symbol, b"""
 
+CANDLE_TRADE_CHECK_SQL = f"""
+WITH {_CANDLES}, {_TRADES},
+daily AS (
+  SELECT symbol, CAST(datetime AS DATE) AS date, low, high, volume FROM candles WHERE timeframe = '1d'
+  QUALIFY row_number() OVER (PARTITION BY symbol, CAST(datetime AS DATE) ORDER BY datetime DESC) = 1),
+days AS (
+  SELECT t.symbol, t.date, count(*) AS n_trades, sum(t.qty) AS traded, any_value(d.low) AS low, any_value(d.high) AS high,
+         any_value(d.volume) AS volume, count(*) FILTER (WHERE t.price < d.low OR t.price > d.high) AS n
+  FROM valid_trades t LEFT JOIN daily d USING (symbol, date) GROUP BY ALL),
+told AS (SELECT * EXCLUDE (n), CASE WHEN low IS NOT NULL AND high IS NOT NULL THEN n END AS n_outside FROM days)
+SELECT symbol, date, n_trades, traded, low, high, volume, n_outside,
+       CASE WHEN n_outside > 0 OR traded > volume THEN false WHEN n_outside = 0 AND traded <= volume THEN true END AS agrees
+FROM told"""
+
 TRADE_CANDLES_STREAM_SQL = """
 WITH counted AS (
   SELECT DISTINCT trade_id, symbol, timezone('UTC', ts) AS ts, price, qty FROM trades
@@ -624,6 +638,23 @@ EMOTION_TO_BIAS_SQL = f"WITH {_LATEST} SELECT run_id, day, top_emotion, {_bias('
 
 DAILY_BIAS_FROM_REPLIES_SQL = f"WITH {_LATEST} SELECT * FROM reply_bias"
 
+BIAS_ROBUSTNESS_SQL = f"""
+WITH {_LATEST},
+kept AS (
+  SELECT o.run_id, o.day, o.chunk_no AS out, s.label, sum(s.score) AS total
+  FROM latest o JOIN counted s ON s.run_id = o.run_id AND s.day = o.day AND s.chunk_no <> o.chunk_no WHERE o.scored GROUP BY ALL),
+without AS (
+  SELECT run_id, day, out, {_bias('label')} AS bias FROM kept
+  QUALIFY row_number() OVER (PARTITION BY run_id, day, out ORDER BY round(total, 12) DESC, label COLLATE C) = 1),
+deciding AS (
+  SELECT o.run_id, o.day, count(*) AS n FROM latest o JOIN reply_bias b USING (run_id, day)
+  LEFT JOIN without w ON w.run_id = o.run_id AND w.day = o.day AND w.out = o.chunk_no
+  WHERE o.scored AND coalesce(w.bias, 'None') <> b.bias GROUP BY ALL)
+SELECT b.run_id, b.day, b.bias, b.scored_chunks, coalesce(d.n, 0) AS n_deciding,
+       b.top_score - (SELECT max(m.score) FROM reply_means m
+                      WHERE m.run_id = b.run_id AND m.day = b.day AND {_bias('m.label')} <> b.bias) AS lead
+FROM reply_bias b LEFT JOIN deciding d USING (run_id, day) WHERE b.scored_chunks > 0"""
+
 UNION_BATCHES_SQL = f"""
 WITH {_LATEST}
 SELECT date, bias FROM bias_archive UNION ALL SELECT day AS date, bias FROM reply_bias"""
@@ -700,6 +731,30 @@ MIN_MAX_SCALE_SQL = f"WITH {_CURRENT} SELECT symbol, date, price, volume, pc AS
 
 HISTORY_SIMILARITY_SQL = f"WITH {_CURRENT} SELECT symbol, date, bias, price, volume, similarity_score FROM similar_days"
 
+EVENT_ANALOGS_SQL = f"""
+WITH {_CURRENT},
+dated AS (
+  SELECT h.symbol, h.date, h.bias, (h.price - st.p_min) / st.p_rng AS ph, (h.volume - st.v_min) / st.v_rng AS vh
+  FROM hist h JOIN st USING (symbol)),
+compared AS (
+  SELECT c.symbol, c.date, h.date AS past_date, h.bias AS past_bias,
+         CASE WHEN c.known = 0 AND c.pc = 0 AND c.vc = 0 THEN 0.0 ELSE
+           (CAST(c.bias = h.bias AS INTEGER) + c.pc * h.ph + c.vc * h.vh)
+           / (sqrt(c.known + c.pc * c.pc + c.vc * c.vc) * sqrt(1 + h.ph * h.ph + h.vh * h.vh)) END AS similarity
+  FROM scaled_cur c JOIN dated h USING (symbol)
+  QUALIFY row_number() OVER (PARTITION BY c.symbol, c.date, h.date ORDER BY similarity DESC, h.bias COLLATE C) = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY similarity DESC, past_date DESC) AS rank FROM compared)
+SELECT r.symbol, r.date, r.rank, r.similarity, r.past_date, r.past_bias,
+       coalesce((SELECT list(w.window_name ORDER BY w.window_name COLLATE C) FROM event_windows w
+                 WHERE r.past_date BETWEEN w.start_date AND w.end_date), []) AS window_names,
+       CASE WHEN p.price <> 0 THEN a.price / p.price - 1 END AS return_7d,
+       CASE WHEN p.price <> 0 THEN b.price / p.price - 1 END AS return_30d
+FROM ranked r JOIN prices p ON p.symbol = r.symbol AND p.date = r.past_date
+LEFT JOIN prices a ON a.symbol = r.symbol AND a.date = r.past_date + 7
+LEFT JOIN prices b ON b.symbol = r.symbol AND b.date = r.past_date + 30
+WHERE r.rank <= 5"""
+
 BIAS_RULES_SQL = f"""
 WITH {_CURRENT}
 SELECT symbol, date, bias, similarity_score, irr AS irrationality_index, emotional_pulse_score,
