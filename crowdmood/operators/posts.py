@@ -51,8 +51,9 @@ def prepare_posts(raw_posts: DataFrame, stop_words=None, keep=()) -> DataFrame:
     is deduplicated.  Columns named in ``keep`` (such as ``community``) are
     carried along."""
     keep = list(keep)
+    # As the one element of an exploded array, the text is cleaned once, not again for the filter.
     return (raw_posts
-            .select("post_id", "created_utc", *keep, clean_text(post_text(), stop_words).alias("post"))
+            .select("post_id", "created_utc", *keep, F.explode(F.array(clean_text(post_text(), stop_words))).alias("post"))
             .filter(F.col("post") != "")
             .select("post_id",
                     utc_date_of_seconds("created_utc").alias("date"),

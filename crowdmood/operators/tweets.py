@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ..functions.scorers import SENTIMENT_LABELS, BatchScorer, ColumnScorer
 from ..functions.search import SLANG_TERMS, coin_name, match_key, own_terms, tweet_tokens
@@ -51,38 +52,51 @@ def _eligible(raw_tweets: DataFrame) -> DataFrame:
                              & F.col("tweet_id").isNotNull())
 
 
-def _matches(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
-    """(symbol, tweet_id, slang_only) for every coin a tweet mentions.  Only
-    ids and match keys move here, never the text: a slang tweet matches every
-    coin, and its text should not cross the network once per coin."""
-    keys = small_side(term_keys(coins, slang))
-    toks = F.array_distinct(F.filter(F.transform(tweet_tokens("text"), lambda t: match_key(t)),
-                                     lambda k: k != ""))
-    exploded = _eligible(raw_tweets).select("tweet_id", F.explode(toks).alias("key"))
-    return (exploded.join(keys, "key", "inner")
-            .groupBy("symbol", "tweet_id").agg(F.min(F.col("slang_only").cast("int")).alias("slang_only")))
+def _mentions(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
+    """(tweet_id, text, created_at, own, shared): each English original tweet that
+    mentions a coin, once, with the coins named by a term of their own and those
+    that only slang stands for.
 
+    A slang tweet matches every coin.  So coins stay in lists: there is no row for
+    each tweet and coin to shuffle, and each tweet's words are looked up once,
+    where the shuffle for repeated rows has put it."""
+    def symbols(which):
+        return F.array_sort(F.collect_set(F.when(which, F.col("symbol"))))
 
-def tweet_search(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS, since=None, before=None) -> DataFrame:
+    keys = small_side(term_keys(coins, slang).groupBy("key").agg(
+        symbols(~F.col("slang_only")).alias("own"), symbols(F.col("slang_only")).alias("shared")))
+    # Tokens hold no white space, so only the '#' and the case are left to normalise.
+    token_key = lambda t: F.lower(F.when(F.startswith(t, F.lit("#")), F.substr(t, F.lit(2))).otherwise(t))
+    toks = F.array_distinct(F.filter(F.transform(tweet_tokens("text"), token_key), lambda k: k != ""))
+    tweets = _eligible(raw_tweets).select("tweet_id", "text", "created_at").dropDuplicates(["tweet_id"])
+    found = tweets.select("*", F.explode(toks).alias("key")).join(keys, "key").groupBy("tweet_id", "text", "created_at").agg(
+        F.array_distinct(F.flatten(F.collect_list("own"))).alias("own"), F.flatten(F.collect_list("shared")).alias("shared"))
+    return found.withColumn("shared", F.array_except("shared", "own"))
+
+
+def tweet_search(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS, since=None, before=None,
+                 per_coin: bool = True) -> DataFrame:
     """English original tweets mentioning each coin by a term, one row per
     (symbol, tweet_id).  Tokens are runs of letters, digits and '#'; a token
-    matches a term after trimming, dropping one leading '#' and ignoring case.
-    Repeated tweet rows (same id) collapse map-side; the text joins the
-    matches once per tweet, after the matching.  With ``since`` or ``before``
-    only tweets of that time are searched; rows with one id are copies, so the
-    raw rows are filtered, as far down as the scan."""
+    matches a term after dropping one leading '#' and ignoring case.  Repeated
+    tweet rows (same id) count once.  With ``since`` or ``before`` only tweets of
+    that time are searched; rows with one id are copies, so the raw rows are
+    filtered, as far down as the scan.  Without ``per_coin`` each tweet has one
+    row, with all its coins in ``symbols``."""
     if since is not None:
         raw_tweets = raw_tweets.filter(F.col("created_at") >= ts_literal(since))
     if before is not None:
         raw_tweets = raw_tweets.filter(F.col("created_at") < ts_literal(before))
-    tweets = _eligible(raw_tweets).select("tweet_id", "text", "created_at").dropDuplicates(["tweet_id"])
-    return _matches(raw_tweets, coins, slang).join(tweets, "tweet_id", "inner").select(*SEARCH_COLUMNS)
+    found = _mentions(raw_tweets, coins, slang).select(F.concat("own", "shared").alias("symbols"), *SEARCH_COLUMNS[1:])
+    return found.select(F.explode("symbols").alias("symbol"), *SEARCH_COLUMNS[1:]) if per_coin else found
 
 
 def coin_mention_counts(raw_tweets: DataFrame, coins: DataFrame, slang=SLANG_TERMS) -> DataFrame:
     """Per (symbol, UTC day): distinct matching tweets, and those matching only through slang."""
-    times = _eligible(raw_tweets).groupBy("tweet_id").agg(F.min("created_at").alias("created_at"))
-    per_tweet = _matches(raw_tweets, coins, slang).join(times, "tweet_id", "inner")
+    def marked(symbols, slang_only):
+        return F.transform(symbols, lambda s: F.struct(s.alias("symbol"), F.lit(slang_only).alias("slang_only")))
+
+    per_tweet = _mentions(raw_tweets, coins, slang).select("created_at", F.inline(F.concat(marked("own", 0), marked("shared", 1))))
     return (per_tweet.groupBy("symbol", utc_date("created_at").alias("date"))
             .agg(F.count(F.lit(1)).alias("n_tweets"), F.sum("slang_only").cast("long").alias("n_slang_only")))
 
@@ -91,6 +105,8 @@ def newest_tweets(tweets: DataFrame, max_tweets: int | None = 100, with_rank: bo
     """The newest ``max_tweets`` per symbol (created_at desc, then tweet_id desc).
     ``None`` keeps all.  A small limit runs as a per-partition group limit
     before the shuffle, so no symbol's whole history is sorted in one task."""
+    if max_tweets is None and not with_rank:
+        return tweets
     w = Window.partitionBy("symbol").orderBy(F.col("created_at").desc(), F.col("tweet_id").desc())
     ranked = tweets.withColumn("rank", F.row_number().over(w))
     if max_tweets is not None:
@@ -134,33 +150,35 @@ def _argmax_label(scores):
 
 
 def tweet_sentiment(tweets: DataFrame, scorer, labels=SENTIMENT_LABELS) -> DataFrame:
-    """Top label and its score for each tweet's raw text.
+    """Top label and its score for each tweet's raw text, a row per coin and tweet.
 
-    A tweet that names several coins has a row for each, but its text is
-    scored once."""
-    texts = tweets.select("tweet_id", "text").dropDuplicates(["tweet_id"])
-    scores = _text_sentiment(texts, scorer, labels)
-    return tweets.join(scores, "tweet_id").select("symbol", "tweet_id", "text", "label", "score", "created_at")
+    A tweet that names several coins may have a row for each, or one row with all
+    ``symbols``; its text is scored once.  The second form needs no join."""
+    if "symbols" in tweets.columns:
+        scored = _with_sentiment(tweets, scorer, labels).withColumn("symbol", F.explode("symbols"))
+    else:
+        texts = tweets.select("tweet_id", "text").dropDuplicates(["tweet_id"])
+        scored = tweets.join(_with_sentiment(texts, scorer, labels).drop("text"), "tweet_id")
+    return scored.select("symbol", "tweet_id", "text", "label", "score", "created_at")
 
 
-def _text_sentiment(texts: DataFrame, scorer, labels) -> DataFrame:
-    """(tweet_id, label, score) of (tweet_id, text)."""
+def _with_sentiment(texts: DataFrame, scorer, labels) -> DataFrame:
+    """``texts`` with the label and score of each ``text``."""
     if isinstance(scorer, ColumnScorer):
         scored = [(lab, scorer.score(F.col("text"), lab).cast("double")) for lab in labels]
         label, score = _argmax_label([(F.lit(lab), sc) for lab, sc in scored])
-        return texts.select("tweet_id", label.alias("label"), score.alias("score"))
+        return texts.select("*", label.alias("label"), score.alias("score"))
     if isinstance(scorer, BatchScorer):
-        schema = StructType([texts.schema["tweet_id"], StructField("label", StringType()), StructField("score", DoubleType())])
         factory, size = scorer.factory, scorer.batch_size
 
-        def run(batches):
+        @F.pandas_udf("label string, score double")
+        def top(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             model = factory()
-            for pdf in batches:
-                replies = [reply for start in range(0, len(pdf), size)
-                           for reply in model(pdf["text"].iloc[start:start + size].tolist())]
-                yield pdf[["tweet_id"]].assign(label=[r["label"] for r in replies], score=[float(r["score"]) for r in replies])
+            for text in batches:
+                replies = [reply for start in range(0, len(text), size) for reply in model(text.iloc[start:start + size].tolist())]
+                yield pd.DataFrame({"label": [r["label"] for r in replies], "score": [float(r["score"]) for r in replies]})
 
-        return texts.mapInPandas(run, schema)
+        return texts.withColumn("_top", top("text")).select(*texts.columns, "_top.label", "_top.score")
     raise TypeError("scorer must be a ColumnScorer or a BatchScorer")
 
 

@@ -101,8 +101,8 @@ class Inputs:
     def valid_trades(self) -> DataFrame:
         return market.trade_ingest(self.trades())[0]
 
-    def searched_tweets(self, since=None, before=None) -> DataFrame:
-        return T.tweet_search(self.tweets(), self.coins(), since=since, before=before)
+    def searched_tweets(self, since=None, before=None, per_coin: bool = True) -> DataFrame:
+        return T.tweet_search(self.tweets(), self.coins(), since=since, before=before, per_coin=per_coin)
 
     def sentiment_scorer(self):
         return self.settings.sentiment_scorer or hash_scorer()

@@ -108,7 +108,7 @@ def sentiment_price_lag(spark: SparkSession, data_dir: str, days: int = 30, min_
     to see whether the crowd's tone has been leading the price."""
     inp = Inputs(spark, data_dir)
     scorer = hash_scorer() if scorer is None else scorer
-    sentiment = T.daily_tweet_sentiment(T.tweet_sentiment(inp.searched_tweets(), scorer))
+    sentiment = T.daily_tweet_sentiment(T.tweet_sentiment(inp.searched_tweets(per_coin=False), scorer))
     return M.sentiment_price_lag(sentiment, inp.daily_prices(), days, min_pairs)
 
 

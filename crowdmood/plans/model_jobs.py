@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,30 +150,38 @@ def quarters_after(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, start=dt.date(2024, 1, 1), end=dt.date(2025, 6, 30),
-                          settings: Settings | None = None) -> DataFrame:
+                          settings: Settings | None = None, parallel: int = 6) -> DataFrame:
     """Would following the signals have paid?  One row per coin and month, from the
     second quarter of the range on.
 
     Each quarter's models learn from all feature rows before it, and from nothing
     later.  They decide on the coin's first day of each month, if the coin is among
     the rows they learned from.  The signal is set against the move from that day's
-    price to the month's last; a SELL gains what the price loses."""
+    price to the month's last; a SELL gains what the price loses.
+
+    The quarters don't depend on each other, so up to ``parallel`` of them are
+    learned at the same time."""
     start, end = as_date(start), as_date(end)
     inp = Inputs(spark, data_dir, replace(settings or Settings(), start=start, end=end, tweets_start=start,
                                           tweets_end=end + dt.timedelta(days=1), max_tweets=None))
     rows = cut_lineage(feature_rows(inp).withColumn("month", F.trunc("date", "month")))
     first = rows.groupBy("symbol", "month").agg(F.min("date").alias("date"))
     asked = cut_lineage(rows.join(first, ["symbol", "month", "date"]))
-    signals = []
-    for quarter in quarters_after(start, end):
+
+    def decide(quarter: dt.date) -> DataFrame | None:
         try:
             bundle, labelled = Mo.train_bundle(rows.where(F.col("date") < F.lit(quarter)))
         except Mo.TooFewRows:
-            continue
+            return None
         now = asked.where(F.trunc("date", "quarter") == F.lit(quarter))
         decided = Si.score_rows(now.join(bundle.stats.select("symbol"), "symbol", "left_semi"), bundle)
-        signals.append(cut_lineage(decided.select("symbol", "month", "date", "signal", "confidence", F.col("price").alias("entry_price"))))
+        signals = cut_lineage(decided.select("symbol", "month", "date", "signal", "confidence", F.col("price").alias("entry_price")))
         labelled.unpersist()
+        return signals
+
+    # The last quarters have the most rows to learn from, so they start first.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        signals = [s for s in pool.map(decide, reversed(quarters_after(start, end))) if s is not None]
     last = inp.daily_prices().groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.max_by("price", "date").alias("exit_price"))
     kept = union_batches(*signals) if signals else empty(spark, "symbol string, month date, date date, signal string, confidence double, entry_price double")
     move = F.when(F.col("entry_price") != 0, F.col("exit_price") / F.col("entry_price") - 1)

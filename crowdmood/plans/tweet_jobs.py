@@ -46,7 +46,7 @@ def newest_tweets(spark: SparkSession, data_dir: str, max_tweets: int = 100) ->
 
 def tweet_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     scorer = hash_scorer() if scorer is None else scorer
-    return T.tweet_sentiment(Inputs(spark, data_dir).searched_tweets(), scorer)
+    return T.tweet_sentiment(Inputs(spark, data_dir).searched_tweets(per_coin=False), scorer)
 
 
 def daily_tweet_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
@@ -56,7 +56,7 @@ def daily_tweet_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> Da
 def scored_range(inp: Inputs) -> DataFrame:
     """The newest tweets of each coin in the settings' range, with their sentiment."""
     s = inp.settings
-    found = inp.searched_tweets(s.tweets_start, s.tweets_end)
+    found = inp.searched_tweets(s.tweets_start, s.tweets_end, per_coin=s.max_tweets is not None)
     capped = T.tweet_time_modes(found, s.tweets_start, s.tweets_end, max_tweets=s.max_tweets)
     return T.tweet_sentiment(capped, inp.sentiment_scorer())
 
@@ -79,7 +79,7 @@ def tweet_price_reaction(spark: SparkSession, data_dir: str, scorer=None) -> Dat
     """How a coin's traded price moved after bullish, bearish and neutral tweets
     that name it; shared slang names no coin."""
     inp = Inputs(spark, data_dir)
-    named = T.tweet_search(inp.tweets(), inp.coins(), slang=())
+    named = T.tweet_search(inp.tweets(), inp.coins(), slang=(), per_coin=False)
     return Re.tweet_price_reaction(T.tweet_sentiment(named, scorer or hash_scorer()), inp.valid_trades())
 
 

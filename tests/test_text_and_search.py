@@ -3,9 +3,12 @@
 The posts, tweets and coins below are made up for the tests.
 """
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from crowdmood.functions.scorers import BatchScorer, hash_scorer
 from crowdmood.functions.text import clean_text, matches_keywords
 from crowdmood.operators import posts as P, tweets as T
 
@@ -116,6 +119,27 @@ def test_tweet_search_matches_tokens_and_filters(spark):
     assert counts == {("BTC/USDT", 2, 0), ("ETH/USDT", 1, 1)}
 
 
+def test_a_tweet_of_many_coins_stays_one_row_until_it_is_scored(spark):
+    ts = dt.datetime(2025, 6, 1, 12, 0)
+    tweets = spark.createDataFrame([(1, "$btc to the moon", ts, "en", False), (2, "#Bitcoin rally", ts, "en", False), (3, "nothing", ts, "en", False),
+                                    (1, "$btc to the moon", ts, "en", False)],  # made up, as is the reply below
+                                   "tweet_id long, text string, created_at timestamp, lang string, is_retweet boolean")
+    coins = _coins(spark, [(f"{t}/USDT", n, t) for t, n in (("BTC", "Bitcoin"), ("ETH", "Ethereum"), ("SOL", "Solana"))])
+    found = T.tweet_search(tweets, coins, per_coin=False)
+    assert {(r.tweet_id, *sorted(r.symbols)) for r in found.collect()} == {(1, "BTC/USDT", "ETH/USDT", "SOL/USDT"), (2, "BTC/USDT")}
+    assert found.count() == 2
+    model = BatchScorer(lambda: lambda texts: [{"label": "BULLISH", "score": len(t) / 100} for t in texts])
+    for scorer in (model, hash_scorer()):
+        whole, by_coin = (T.tweet_sentiment(T.tweet_search(tweets, coins, per_coin=p), scorer).collect() for p in (False, True))
+        assert len(whole) == 4 and sorted(whole) == sorted(by_coin)
+
+
+def test_a_post_is_cleaned_once(spark):
+    raw = spark.createDataFrame([("a", "c", 1.0, "t", "s")], "post_id string, community string, created_utc double, title string, selftext string")
+    plan = P.prepare_posts(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(?U)http") == 1
+
+
 def test_tweet_time_modes(spark):
     import datetime as dt
 
