@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
@@ -27,6 +26,8 @@ from .batches import with_column
 
 #: Encoded words that a Python worker remembers; beyond it, it starts afresh.
 REMEMBERED = 600_000
+#: Pairs of tokens of which a Python worker remembers whether they stay apart.
+PAIRS = 100_000
 #: Lengths of the tokens that any word can end with.
 SHORT = (2, 1)
 #: Text of these characters alone is split here, by the pattern that the library's pre-tokenizer
@@ -85,18 +86,35 @@ class WordBpe:
             whole, left, right = vocabulary[left + right], vocabulary[left], vocabulary[right]
             self._rank[whole], self._left[whole], self._right[whole] = rank, left, right
             self._merges[(left << 32) + right] = rank
+        self._bytes = [i.to_bytes(4, "little") for i in range(1 + max(self.tokens))]
         self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
+        self._kept: dict[int, bool] = {}
+
+    def _apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves two tokens that touch apart.
+
+        To tell, the merges of both are undone from the last to the first: if
+        the tokens that then touch could have merged sooner, they would have.
+        """
+        merges, ranks, before = self._merges.get, self._rank, inf
+        while merges((left << 32) + right, inf) >= before:
+            a, b = ranks[left], ranks[right]
+            if a > b:
+                before, left = a, self._right[left]
+            elif b >= 0:
+                before, right = b + 1, self._left[right]  # of equal merges the left one comes first
+            else:
+                return True
+        return False
 
     def _ending(self, vocabulary: tuple[dict, dict], word: str, end: int, path: list[int | None]) -> int:
         """The last token of ``word[:end]``; ``path`` keeps those of shorter prefixes once they are known.
 
         It is the one token that merging leaves apart from the token before it.
-        To tell, the merges of both are undone from the last to the first: if
-        the tokens that then touch could have merged sooner, they would have.
         """
         tokens, lengths = vocabulary
-        merges, ranks = self._merges.get, self._rank
+        kept = self._kept
         for size in lengths.get(word[end - 3:end] if end > 2 else word, SHORT):
             start = end - size
             if start < 0 or (token := tokens.get(word[start:end])) is None:
@@ -105,20 +123,18 @@ class WordBpe:
                 return token
             if (left := path[start - 1]) is None:
                 left = path[start - 1] = self._ending(self._inner, word, start, path)
-            right, before = token, inf
-            while merges((left << 32) + right, inf) >= before:
-                a, b = ranks[left], ranks[right]
-                if a > b:
-                    before, left = a, self._right[left]
-                elif b >= 0:
-                    before, right = b + 1, self._left[right]  # of equal merges the left one comes first
-                else:
-                    return token
+            pair = (left << 32) + token
+            if (apart := kept.get(pair)) is None:
+                if len(kept) >= PAIRS:
+                    kept.clear()
+                apart = kept[pair] = self._apart(left, token)
+            if apart:
+                return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Token ids of distinct words, given in the vocabulary's byte alphabet."""
-        found, path, previous, sizes, ending, last = {}, [], "", self._size, self._ending, self._last
+        found, path, previous, sizes, ending, last, data = {}, [], "", self._size, self._ending, self._last, self._bytes
         for word in sorted(words):
             inner = len(word) - 1
             shared, most = 0, min(len(path), inner)
@@ -128,12 +144,12 @@ class WordBpe:
             for end in range(shared + 1, inner + 1 if inner > 100 else 0):  # keeps the recursion shallow
                 path[end - 1] = self._ending(self._inner, word, end, path)
             token = ending(last, word, inner + 1, path)
-            ids, at = [token], inner + 1 - sizes[token]
+            ids, at = [data[token]], inner + 1 - sizes[token]
             while at:
                 token = path[at - 1]
-                ids.append(token)
+                ids.append(data[token])
                 at -= sizes[token]
-            found[word], previous = array("I", ids[::-1]).tobytes(), word
+            found[word], previous = b"".join(ids[::-1]), word
         return found
 
     def _words(self, text: str) -> list[str]:
@@ -147,23 +163,28 @@ class WordBpe:
         known = self._known
         if len(known) + len(words) > REMEMBERED:
             self._known = known = {w: known[w] for w in words if w in known}
+        new = words - known.keys()
+        # A plain ASCII word stands for itself in the byte alphabet.
+        own = {w for w in new if w.isascii() and w.isalpha() and w.islower()} if self._usual else set()
         usual, others = {}, {}
-        for word in words - known.keys():
+        for word in new - own:
             if self._usual and word.isalpha() and word.islower() and PLAIN.fullmatch(word):
-                usual[word] = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+                usual[word] = word.encode().decode("latin-1").translate(self._letters)
             else:
                 others[word] = [w for w, _ in self._split(self._normalize(word))]
-        ids = self.encode_words({*usual.values(), *chain.from_iterable(others.values())})
-        for word, own in usual.items():
-            known[word] = ids[own]
-        for word, own in others.items():
-            known[word] = b"".join([ids[w] for w in own])
+        ids = self.encode_words(own.union(usual.values(), chain.from_iterable(others.values())))
+        for word in own:
+            known[word] = ids[word]
+        for word, letters in usual.items():
+            known[word] = ids[letters]
+        for word, parts in others.items():
+            known[word] = b"".join([ids[w] for w in parts])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self._cut.split(t or "") if self._added else [t or ""] for t in texts]
         cut = [[p if k % 2 else self._words(p) for k, p in enumerate(own)] for own in cut]
-        self._learn({w for own in cut for p in own[::2] for w in p})
+        self._learn(set().union(*[p for own in cut for p in own[::2]]))
         known = self._known.__getitem__
         return [b"".join(self._added[p] if k % 2 else b"".join(map(known, p)) for k, p in enumerate(own)) for own in cut]
 

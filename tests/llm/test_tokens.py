@@ -45,6 +45,17 @@ def test_a_full_memory_of_words_changes_no_ids(definition, monkeypatch):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == expected(text)
 
 
+def test_a_pair_of_tokens_is_judged_once(definition, monkeypatch):
+    judged, judge = [], bpe.WordBpe._apart
+    monkeypatch.setattr(bpe.WordBpe, "_apart", lambda self, *pair: judged.append(pair) or judge(self, *pair))
+    texts = [f"zqxv{a}{b}wkj" for a in "abcdefgh" for b in "qxzj"]  # made-up words with endings in common
+    encoder = bpe.WordBpe(definition)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [expected(t) for t in texts]
+    assert judged and len(judged) == len(set(judged))
+    monkeypatch.setattr(bpe, "PAIRS", 3)
+    assert bpe.WordBpe(definition).encode(texts) == encoder.encode(texts)
+
+
 def test_encode_and_decode_keep_rows_and_replace_a_clashing_column(spark, definition):
     rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(ODD)], "doc_id long, text string, ids string")
     done = bpe.decode(bpe.encode(rows, definition), definition).orderBy("doc_id").collect()
