@@ -1,50 +1,44 @@
 """Byte-pair encoding and decoding of whole texts.
 
 The distinct words of a batch are put in the order of a trie's leaves and
-encoded in one depth-first walk.  A prefix is described by the last token of
-its encoding alone, and words that begin alike share the tokens found for
-their common prefix.  The ids are those of the ``tokenizers`` library, whose
-own normalizer and pre-tokenizer split the text.
+encoded together, one letter further at a time.  A prefix is described by the
+last token of its encoding alone, and words that begin alike share the tokens
+found for their common prefix.  The ids are those of the ``tokenizers``
+library, whose own normalizer and pre-tokenizer split what is not plain text.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 from math import inf
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tokenizers import Tokenizer
 
 from .batches import with_column
 
-#: Encoded words that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 600_000
+#: Stretches of text that are not plain, of which a Python worker remembers the words; beyond it, it starts afresh.
+REMEMBERED = 200_000
 #: Pairs of tokens of which a Python worker remembers whether they stay apart.
-PAIRS = 100_000
-#: Lengths of the tokens that any word can end with.
-SHORT = (2, 1)
+PAIRS = 1_000_000
 #: Text of these characters alone is split here, by the pattern that the library's pre-tokenizer
-#: would use.  Their case and word borders are the same for both.
-LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-PLAIN = re.compile(rf"[\t\n\r -~{LETTERS}‐-‧]*")
+#: would use.  Their case and word borders are the same for both, and so are those of their small letters.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ȹȻ-Ƚȿ-ʯ"
+PLAIN = rf"\A[\t\n\r -~{LETTERS}‐-‧]*\z"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-PLAIN_WORDS = re.compile(PATTERN.replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9"))
-
-
-def _lengths(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
-    """By a word's last three characters: lengths of the tokens it may end with, longest first."""
-    found = defaultdict(set)
-    for token in tokens:
-        if len(token) > 2:
-            found[token[-3:]].add(len(token))
-    return {end: (*sorted(sizes, reverse=True), *SHORT) for end, sizes in found.items()}
+PLAIN_WORDS = PATTERN.replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9")
+#: Letters after which a word is long: the last few long words of a batch are encoded one by one.
+LONG, FEW = 64, 8
+#: Stands after the last key of a sorted array, so that a search always ends at a key.
+LAST = np.iinfo("i8").max
 
 
 def _byte_letters() -> dict[int, str]:
@@ -54,6 +48,16 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+def _joined(ids: np.ndarray, counts: np.ndarray, rows: pa.ListArray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each row's items, joined, and how many each row has.
+
+    ``ids`` has those of all distinct items, ``counts`` for each; ``which`` tells the rows' items.
+    """
+    first, sizes = (np.cumsum(counts) - counts)[which], counts[which]
+    ends = np.append(0, np.cumsum(sizes))
+    return ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])], np.diff(ends[rows.offsets.to_numpy()])
+
+
 class WordBpe:
     """A byte-level BPE vocabulary whose pre-tokenizer drops white space.
 
@@ -71,12 +75,11 @@ class WordBpe:
         vocabulary, end = model["vocab"], model.get("end_of_word_suffix") or ""
         added = library.get_added_tokens_decoder()
         self.tokens = {i: t for t, i in vocabulary.items()} | {i: t.content for i, t in added.items()}
-        self._added = {t.content: np.array([i], "<u4").tobytes() for i, t in added.items()}
+        # An added token becomes a word of its own, which no text has.
+        self._added = {t.content: f"\0a{i}" for i, t in added.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")")
-        last = {t.removesuffix(end): i for t, i in vocabulary.items() if t.endswith(end)}
-        inner = {t: i for t, i in vocabulary.items() if not end or not t.endswith(end)}
-        self._last, self._inner = (last, _lengths(last)), (inner, _lengths(inner))
-        # Of each token: characters, rank of the merge that made it (none: -1), and what that merge joined.
+        self._spaced = any(re.search(r"\s", t) for t in self._added)
+        # Of each token: bytes, rank of the merge that made it (none: -1), and what that merge joined.
         self._size, self._rank, self._left, self._right = ([-1] * (1 + max(self.tokens)) for _ in range(4))
         for token, i in vocabulary.items():
             self._size[i] = len(token.removesuffix(end))
@@ -86,10 +89,46 @@ class WordBpe:
             whole, left, right = vocabulary[left + right], vocabulary[left], vocabulary[right]
             self._rank[whole], self._left[whole], self._right[whole] = rank, left, right
             self._merges[(left << 32) + right] = rank
-        self._bytes = [i.to_bytes(4, "little") for i in range(1 + max(self.tokens))]
-        self._letters = _byte_letters()
-        self._known: dict[str, bytes] = {}
-        self._kept: dict[int, bool] = {}
+        self._letters = {ord(letter): byte for byte, letter in _byte_letters().items()}
+        last = {self._plain(t.removesuffix(end)): i for t, i in vocabulary.items() if t.endswith(end) and i not in added}
+        inner = {self._plain(t): i for t, i in vocabulary.items() if not (end and t.endswith(end)) and i not in added}
+        for i, t in added.items():
+            last[self._added[t.content].encode()] = i
+            self._size[i] = len(self._added[t.content])
+        self._size = np.array(self._size)
+        self._find_places(inner, last)
+        self._known: dict[str, str] = {}
+        self._pairs, self._kept = np.array([LAST]), np.array([False])
+
+    def _plain(self, word: str) -> bytes:
+        """The bytes that a word of the byte alphabet stands for."""
+        return word.translate(self._letters).encode("latin-1")
+
+    def _find_places(self, inner: dict[bytes, int], last: dict[bytes, int]) -> None:
+        """Number all beginnings of tokens, the places that a walk along a word can be at.
+
+        Of each place: the place to fall back to, and the longest tokens that it
+        ends with, within a word and at its end.  Of each token: the next shorter
+        one at the same end.
+        """
+        starts = sorted({t[:k] for t in chain(inner, last) for k in range(len(t) + 1)}, key=len)
+        places = {start: k for k, start in enumerate(starts)}
+        self._back, self._shorter = np.zeros(len(places), "i8"), np.full(len(self._size), -1)
+        self._inner, self._last = ends = np.full((2, len(places)), -1)
+        steps = [(LAST, 0)]
+        for start, place in places.items():
+            if not start:
+                continue
+            steps.append(((places[start[:-1]] << 8) + start[-1], place))
+            rest = start[1:]
+            while rest not in places:
+                rest = rest[1:]
+            self._back[place] = places[rest]
+            for tokens, own in zip((inner, last), ends):
+                own[place] = shorter = own[places[rest]]
+                if (token := tokens.get(start)) is not None:
+                    own[place], self._shorter[token] = token, shorter
+        self._steps, self._next = np.array(sorted(steps)).T.copy()
 
     def _apart(self, left: int, right: int) -> bool:
         """Whether merging leaves two tokens that touch apart.
@@ -108,85 +147,136 @@ class WordBpe:
                 return True
         return False
 
-    def _ending(self, vocabulary: tuple[dict, dict], word: str, end: int, path: list[int | None]) -> int:
-        """The last token of ``word[:end]``; ``path`` keeps those of shorter prefixes once they are known.
-
-        It is the one token that merging leaves apart from the token before it.
-        """
-        tokens, lengths = vocabulary
-        kept = self._kept
-        for size in lengths.get(word[end - 3:end] if end > 2 else word, SHORT):
-            start = end - size
-            if start < 0 or (token := tokens.get(word[start:end])) is None:
-                continue
-            if not start:
-                return token
-            if (left := path[start - 1]) is None:
-                left = path[start - 1] = self._ending(self._inner, word, start, path)
-            pair = (left << 32) + token
-            if (apart := kept.get(pair)) is None:
-                if len(kept) >= PAIRS:
-                    kept.clear()
-                apart = kept[pair] = self._apart(left, token)
-            if apart:
-                return token
-        raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Token ids of distinct words, given in the vocabulary's byte alphabet."""
-        found, path, previous, sizes, ending, last, data = {}, [], "", self._size, self._ending, self._last, self._bytes
-        for word in sorted(words):
-            inner = len(word) - 1
-            shared, most = 0, min(len(path), inner)
-            while shared < most and word[shared] == previous[shared]:
-                shared += 1
-            path[shared:] = [None] * (inner - shared)
-            for end in range(shared + 1, inner + 1 if inner > 100 else 0):  # keeps the recursion shallow
-                path[end - 1] = self._ending(self._inner, word, end, path)
-            token = ending(last, word, inner + 1, path)
-            ids, at = [data[token]], inner + 1 - sizes[token]
-            while at:
-                token = path[at - 1]
-                ids.append(data[token])
-                at -= sizes[token]
-            found[word], previous = b"".join(ids[::-1]), word
+    def _all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each left token and its right one apart, remembered for each pair."""
+        pairs = (left << 32) + right
+        at = np.searchsorted(self._pairs, pairs)
+        apart, new = self._kept[at], self._pairs[at] != pairs
+        if new.any():
+            unknown, which = np.unique(pairs[new], return_inverse=True)
+            judged = np.array([self._apart(pair >> 32, pair & 0xFFFFFFFF) for pair in unknown.tolist()])
+            apart[new] = judged[which]
+            if len(self._pairs) + len(unknown) > PAIRS:
+                self._pairs, self._kept = self._pairs[-1:], self._kept[-1:]
+            at = np.searchsorted(self._pairs, unknown)
+            self._pairs, self._kept = np.insert(self._pairs, at, unknown), np.insert(self._kept, at, judged)
+        return apart
+
+    def _step(self, places: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The places one letter further: the longest ends of what was read that a token begins with."""
+        found, todo = np.zeros(len(places), "i8"), np.arange(len(places))
+        while len(todo):
+            steps = (places << 8) + letters
+            at = np.searchsorted(self._steps, steps)
+            hit = self._steps[at] == steps
+            found[todo[hit]] = self._next[at[hit]]
+            left = ~hit & (places > 0)
+            todo, places, letters = todo[left], self._back[places[left]], letters[left]
         return found
 
-    def _words(self, text: str) -> list[str]:
-        """The text's words; what is not plain comes as chunks that the library splits."""
-        if self._usual and PLAIN.fullmatch(text):
-            return PLAIN_WORDS.findall(text.lower())
-        # Spaces and line ends always part words, so what lies between them is encoded on its own.
-        return text.replace("\n", " ").split(" ")
-
-    def _learn(self, words: set[str]) -> None:
-        known = self._known
-        if len(known) + len(words) > REMEMBERED:
-            self._known = known = {w: known[w] for w in words if w in known}
-        new = words - known.keys()
-        # A plain ASCII word stands for itself in the byte alphabet.
-        own = {w for w in new if w.isascii() and w.isalpha() and w.islower()} if self._usual else set()
-        usual, others = {}, {}
-        for word in new - own:
-            if self._usual and word.isalpha() and word.islower() and PLAIN.fullmatch(word):
-                usual[word] = word.encode().decode("latin-1").translate(self._letters)
-            else:
-                others[word] = [w for w, _ in self._split(self._normalize(word))]
-        ids = self.encode_words(own.union(usual.values(), chain.from_iterable(others.values())))
-        for word in own:
-            known[word] = ids[word]
-        for word, letters in usual.items():
-            known[word] = ids[letters]
-        for word, parts in others.items():
-            known[word] = b"".join([ids[w] for w in parts])
+    def _endings(self, tokens: np.ndarray, sizes: np.ndarray, at: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The last tokens of prefixes of these sizes that end ``at`` a letter; ``tokens`` are the longest candidates.
+
+        Each is the one token that merging leaves apart from the token before it.
+        ``endings`` has the last tokens of all shorter prefixes, by their last letter.
+        """
+        tokens, todo = tokens.copy(), np.arange(len(tokens))
+        while len(todo):
+            token = tokens[todo]
+            if token.min() < 0:
+                raise ValueError("the vocabulary has no token for a letter")
+            inside = self._size[token] < sizes[todo]
+            todo, token = todo[inside], token[inside]
+            todo = todo[~self._all_apart(endings[at[todo] - self._size[token]], token)]
+            tokens[todo] = self._shorter[tokens[todo]]
+        return tokens
+
+    def _finish(self, word: np.ndarray, place: int, known: int, endings: np.ndarray) -> int:
+        """Find the last tokens of the prefixes beyond the ``known`` ones of a single word, and its place."""
+        steps, sizes = self._steps, self._size
+        for at, letter in enumerate(word[known:].tolist(), known):
+            while steps[k := steps.searchsorted((place << 8) + letter)] != (place << 8) + letter and place:
+                place = int(self._back[place])
+            place = int(self._next[k]) if steps[k] == (place << 8) + letter else 0
+            token = int(self._inner[place])
+            while 0 <= token and sizes[token] <= at and not self._apart(int(endings[at - sizes[token]]), token):
+                token = int(self._shorter[token])
+            if token < 0:
+                raise ValueError("the vocabulary has no token for a letter")
+            endings[at] = token
+        return place
+
+    def encode_words(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words in ascending order, one word after another, and how many each has."""
+        first, letters = np.frombuffer(words.buffers()[1], "i8")[words.offset:][:len(words) + 1], np.frombuffer(words.buffers()[2] or b"", "u1")
+        first, sizes = first[:-1], np.diff(first)
+        endings, places = np.zeros(len(letters), "i8"), np.zeros(len(words), "i8")
+        some, shared, size = np.flatnonzero(sizes), np.arange(len(words)) > 0, 1
+        while len(some) > (FEW if size > LONG else 0):
+            at, before = first[some] + size - 1, some - 1
+            same = shared[some] & (sizes[before] >= size) & (letters[at] == letters.take(first[before] + size - 1, mode="clip"))
+            shared[some] = same
+            new = at[~same]
+            place = self._step(places[some[~same]], letters[new])
+            token = self._endings(self._inner[place], np.full(len(new), size), new, endings)
+            source = np.cumsum(~same) - 1  # the first word with this prefix
+            places[some], endings[at] = place[source], token[source]
+            size += 1
+            some = some[sizes[some] >= size]
+        for word in some.tolist():
+            start, end = int(first[word]), int(first[word] + sizes[word])
+            places[word] = self._finish(letters[start:end], int(places[word]), size - 1, endings[start:end])
+        todo = np.flatnonzero(sizes)
+        left, found = sizes[todo], []
+        token = self._endings(self._last[places[todo]], left, first[todo] + left - 1, endings)
+        while len(todo):
+            found.append((todo, token))
+            left = left - self._size[token]
+            todo, left = todo[left > 0], left[left > 0]
+            token = endings[first[todo] + left - 1]
+        counts = np.zeros(len(words), "i8")
+        for todo, _ in found:
+            counts[todo] += 1
+        ends, ids = np.cumsum(counts), np.zeros(counts.sum(), "<u4")
+        for k, (todo, token) in enumerate(found, 1):
+            ids[ends[todo] - k] = token
+        return ids, counts
+
+    def _split_by_library(self, text: str) -> str:
+        """The text's words, with spaces between."""
+        if (words := self._known.get(text)) is None:
+            if len(self._known) >= REMEMBERED:
+                self._known.clear()
+            parts = self._cut.split(text) if self._added else [text]
+            words = self._known[text] = " ".join(
+                self._added[p] if k % 2 else " ".join([self._plain(w).decode() for w, _ in self._split(self._normalize(p))])
+                for k, p in enumerate(parts))
+        return words
+
+    def _words(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        """The words of each text."""
+        plain = pc.match_substring_regex(texts, PLAIN if self._usual else r"\A\z")
+        for token in self._added:
+            plain = pc.and_not(plain, pc.match_substring(texts, token))
+        words = pc.replace_substring_regex(pc.utf8_lower(texts), PLAIN_WORDS, r"\0 ")
+        others = pc.invert(plain)
+        split = pa.array([*map(self._split_by_library, texts.filter(others).to_pylist())], pa.large_string())
+        return pc.ascii_split_whitespace(pc.replace_with_mask(words, others, split))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self._cut.split(t or "") if self._added else [t or ""] for t in texts]
-        cut = [[p if k % 2 else self._words(p) for k, p in enumerate(own)] for own in cut]
-        self._learn(set().union(*[p for own in cut for p in own[::2]]))
-        known = self._known.__getitem__
-        return [b"".join(self._added[p] if k % 2 else b"".join(map(known, p)) for k, p in enumerate(own)) for own in cut]
+        whole = pa.array([t or "" for t in texts], pa.large_string())
+        # White space always parts words, so what lies between is split and encoded once, unless an added token holds some.
+        cut = pa.ListArray.from_arrays(np.arange(len(whole) + 1, dtype="i4"), whole) if self._spaced else pc.ascii_split_whitespace(whole)
+        stretches = cut.flatten().dictionary_encode()
+        words = self._words(stretches.dictionary)
+        distinct = words.flatten().dictionary_encode()
+        order = pc.sort_indices(distinct.dictionary).to_numpy()
+        ids, counts = self.encode_words(distinct.dictionary.take(pa.array(order)))
+        ids, counts = _joined(ids, counts, words, np.argsort(order)[distinct.indices.to_numpy()])
+        ids, counts = _joined(ids, counts, cut, stretches.indices.to_numpy())
+        data, ends = ids.tobytes(), [0, *(4 * np.cumsum(counts)).tolist()]
+        return [data[start:end] for start, end in zip(ends, ends[1:])]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' strings joined by spaces, as a tokenizer without a decoder gives them."""

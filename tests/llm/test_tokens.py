@@ -38,6 +38,29 @@ def test_ids_equal_those_of_the_library(definition):
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [e.ids for e in library]
 
 
+def test_each_letter_and_long_words_get_the_ids_of_the_library(definition):
+    letters = [chr(c) for c in [*range(0x3100), *range(0xfb00, 0xfb10)]]
+    many = ["".join(random.Random(k).choices("aetionshrd", k=90 + k)) for k in range(40)]  # made-up words
+    texts = [f"x{c}y {c} A{c}'s" for c in letters] + ["\0a49407 <|ENDOFTEXT|><|endoftext|>a"] + many
+    library = Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)
+    encoder = bpe.WordBpe(definition)
+    assert [np.frombuffer(g, "<u4").tolist() for g in encoder.encode(texts)] == [e.ids for e in library]
+    assert encoder.encode([]) == []
+
+
+def test_an_added_token_may_hold_white_space(definition):
+    changed = definition.replace('"<|startoftext|>"', '"<| start |>"')
+    text = "one <| start |>two <| start"
+    assert np.frombuffer(bpe.WordBpe(changed).encode([text])[0], "<u4").tolist() == Tokenizer.from_str(changed).encode(text, add_special_tokens=False).ids
+
+
+def test_a_batch_repeats_no_work_for_words_that_begin_alike(definition, monkeypatch):
+    steps, step = [], bpe.WordBpe._step
+    monkeypatch.setattr(bpe.WordBpe, "_step", lambda self, places, letters: steps.append(len(places)) or step(self, places, letters))
+    bpe.WordBpe(definition).encode(["begin beginner, beginning", "Begin beginner"] * 50)
+    assert sum(steps) == len("," + "beginn" + "er" + "ing")
+
+
 def test_a_full_memory_of_words_changes_no_ids(definition, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 3)
     encoder = bpe.WordBpe(definition)
