@@ -258,8 +258,9 @@ class WordBpe:
         plain = pc.match_substring_regex(texts, PLAIN if self._usual else r"\A\z")
         for token in self._added:
             plain = pc.and_not(plain, pc.match_substring(texts, token))
-        words = pc.replace_substring_regex(pc.utf8_lower(texts), PLAIN_WORDS, r"\0 ")
-        others = pc.invert(plain)
+        words, others = pc.utf8_lower(texts), pc.invert(plain)
+        mixed = pc.and_not(plain, pc.utf8_is_alpha(words))  # letters alone are one word already
+        words = pc.replace_with_mask(words, mixed, pc.replace_substring_regex(words.filter(mixed), PLAIN_WORDS, r"\0 "))
         split = pa.array([*map(self._split_by_library, texts.filter(others).to_pylist())], pa.large_string())
         return pc.ascii_split_whitespace(pc.replace_with_mask(words, others, split))
 
