op4_embedding_dedup: compare small groups of near vectors at once

Symptom: Most of the time went into Python steps over tiny tree nodes. Dense clusters of near vectors took longest: 1,500 vectors in one took 26 CPU seconds.
Evidence: Over 51,282 vectors, comparing blocks took 43 of the run's task seconds. A profile showed one step for each vector when a tree is built, and one for each pair of small nodes when two are walked.
Fix: Tree nodes hold more than 64 vectors, and fewer are compared directly. Centres are sought among 64 vectors at a time, with one matrix product. Results are the same.
Effect: at 0.6 GB of input CPU 520 -> 364 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 19637 -> 1792 s, shuffle 5.21 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 429 -> 31 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 391 -> 424 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 110 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -26,6 +26,8 @@ from .workspace import stored
 
 #: Vectors of one tree, about; also one vector in so many is a centre.
 BLOCK = 2048
+#: A node of the tree holds more vectors than this; fewer are cheaper to compare one by one than to walk.
+LEAF = 64
 #: Distances between vectors and centres that are held at once.
 HELD = 4_000_000
 #: Rounded cosines put the distance of nearly equal vectors, and so a radius, wrong by some 1e-8.
@@ -34,15 +36,12 @@ SLACK = 1e-6
 
 @dataclass
 class Node:
-    """A centre, how far its vectors are from it at most, and the nodes they are dealt to."""
+    """A centre, how far its vectors are from it at most, and what they are dealt to: nodes, or single vectors where few are close."""
 
     centre: int
-    radius: float = 0.0
-    below: tuple[np.ndarray, np.ndarray, list[Node]] | None = None
-
-    def parts(self) -> tuple[np.ndarray, np.ndarray, list[Node]]:
-        """Centres, radii and nodes of the next level; a single vector is its own."""
-        return self.below or (np.array([self.centre]), np.array([self.radius]), [self])
+    radius: float
+    single: np.ndarray
+    below: list[Node]
 
 
 def distances(cosines: np.ndarray) -> np.ndarray:
@@ -56,34 +55,51 @@ def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def cover_tree(unit: np.ndarray, members: np.ndarray, reach: float = 1.0) -> Node:
-    """The tree of some unit vectors; children lie within ``reach`` of their centres."""
-    node = Node(int(members[0]), float(distances(unit[members] @ unit[members[0]]).max()))
-    if len(members) > 1:
-        children, left = [], members
-        while len(left):
-            near = distances(unit[left] @ unit[left[0]]) <= reach
-            near[0] = True
-            # Vectors this close are told apart one by one.
-            children += [cover_tree(unit, left[near], reach / 2)] if reach > 1e-3 else [Node(int(m)) for m in left[near]]
-            left = left[~near]
-        node.below = np.array([c.centre for c in children]), np.array([c.radius for c in children]), children
+    """The tree of some unit vectors; children lie within ``reach`` of their centres.
+
+    A vector that no earlier centre reaches is the next one.  Centres are sought
+    among a few vectors at a time, so that one product gives all their cosines.
+    """
+    node = Node(int(members[0]), float(distances(unit[members] @ unit[members[0]]).max()), members, [])
+    # Vectors this close are told apart one by one.
+    if len(members) <= LEAF or reach <= 1e-3:
+        return node
+    single, left = [], members
+    while len(left):
+        near = distances(unit[left[:LEAF]] @ unit[left].T) <= reach
+        np.fill_diagonal(near, True)
+        centres: list[int] = []
+        for k in range(len(near)):
+            if not near[centres, k].any():
+                centres.append(k)
+        dealt, child = near[centres].any(axis=0), near[centres].argmax(axis=0)
+        large = np.bincount(child[dealt], minlength=len(centres)) > LEAF
+        single.append(left[dealt & ~large[child]])
+        node.below += [cover_tree(unit, left[dealt & (child == c)], reach / 2) for c in np.flatnonzero(large)]
+        left = left[~dealt]
+    node.single = np.concatenate(single)
     return node
 
 
 def near_pairs(a: Node, b: Node, unit_a: np.ndarray, unit_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a vector below ``a`` and one below ``b`` with a cosine of at least ``least``.
 
-    Cosines are worked out only between the children of nodes that may hold such a pair.
+    Cosines are worked out only between what lies below nodes that may hold such a pair.
     """
     limit, found, open_pairs = float(distances(np.array(least))) + SLACK, [], [(a, b)]
+
+    def reached(single: np.ndarray, unit: np.ndarray, node: Node, centre: np.ndarray) -> Node:
+        """The single vectors that may be near one below the node."""
+        return Node(node.centre, node.radius, single[distances(unit[single] @ centre) <= node.radius + limit], [])
+
     while open_pairs:
-        (at_a, wide_a, below_a), (at_b, wide_b, below_b) = (n.parts() for n in open_pairs.pop())
-        alike = unit_a[at_a] @ unit_b[at_b].T
-        i, j = np.nonzero(distances(alike) <= wide_a[:, None] + wide_b + limit)
-        single = np.array([c.below is None for c in below_a])[i] & np.array([c.below is None for c in below_b])[j]
-        good = single & (alike[i, j] >= least)
-        found.append((at_a[i[good]], at_b[j[good]]))
-        open_pairs += [(below_a[x], below_b[y]) for x, y in zip(i[~single], j[~single])]
+        a, b = open_pairs.pop()
+        i, j = np.nonzero(unit_a[a.single] @ unit_b[b.single].T >= least)
+        found.append((a.single[i], b.single[j]))
+        open_pairs += [(reached(a.single, unit_a, y, unit_b[y.centre]), y) for y in b.below if len(a.single)]
+        open_pairs += [(x, reached(b.single, unit_b, x, unit_a[x.centre])) for x in a.below if len(b.single)]
+        open_pairs += [(x, y) for x in a.below for y in b.below
+                       if distances(unit_a[x.centre] @ unit_b[y.centre]) <= x.radius + y.radius + limit]
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

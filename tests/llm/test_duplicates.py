@@ -148,6 +148,21 @@ def test_a_near_vector_is_found_behind_a_centre_that_is_almost_equal():
     assert (a.tolist(), b.tolist()) == ([1], [0])
 
 
+def test_trees_find_every_near_pair_in_few_steps(monkeypatch):
+    rng, steps, plain = np.random.default_rng(21), [], embedding_dedup.distances
+    monkeypatch.setattr(embedding_dedup, "distances", lambda cosines: steps.append(1) or plain(cosines))
+    centres = rng.normal(size=(5, 32))
+    for spread in (0.02, 0.15, 0.4, 3):
+        own, other = (centres[rng.integers(5, size=600)] + spread * rng.normal(size=(600, 32)) for _ in range(2))
+        own[::50] = own[0]
+        own, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (own, other))
+        trees = [embedding_dedup.cover_tree(x, np.arange(len(x))) for x in (own, other)]
+        for a, b, x, y in ((*trees, own, other), (trees[0], trees[0], own, own)):
+            found = sorted(zip(*(part.tolist() for part in embedding_dedup.near_pairs(a, b, x, y, 0.93))))
+            assert found == sorted(zip(*(part.tolist() for part in np.nonzero(x @ y.T >= 0.93))))
+    assert len(steps) < 2000  # one for each vector and pair of small nodes would make far more
+
+
 def test_clustered_vectors_visit_few_cells(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
     rng = np.random.default_rng(12)
