@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import NO_BIAS, emotion_to_bias
+from ..session import cut_lineage
 from .emotions import top_emotion
 
 #: JSON types of a numeric score.
@@ -27,27 +28,32 @@ def _reply_items() -> Column:
     return F.try_parse_json(F.when(F.size(outer) == 1, F.get(F.get(outer, F.lit(0)), F.lit(0)))).try_cast("array<variant>")
 
 
-def _parsed_scores(items: Column) -> Column:
-    """Label scores of a usable reply (last occurrence of a repeated label
-    wins), or null when the reply is unusable."""
+def _labelled(items: Column) -> Column:
+    """The (label, score) of each element; null where there is no string label or no numeric score."""
     def kind(x: Column, path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(x, path, "variant"))
 
-    well_formed = (F.col("status") == 200) & (F.size(items) > 0) & F.forall(items, lambda x: F.coalesce(
-        (kind(x, "$.label") == "STRING") & kind(x, "$.score").rlike(NUMERIC), F.lit(False)))
-    first = F.transform(items, lambda x: F.struct(F.try_variant_get(x, "$.label", "string").alias("label"),
-                                                  F.try_variant_get(x, "$.score", "double").alias("score")))
-    indexed = F.transform(first, lambda x, i: F.struct(x["label"].alias("label"), x["score"].alias("score"), i.alias("i")))
-    last_only = F.filter(indexed, lambda x: ~F.exists(
-        indexed, lambda y: (y["label"] == x["label"]) & (y["i"] > x["i"])))
-    return F.when(F.coalesce(well_formed, F.lit(False)),
-                  F.transform(last_only, lambda x: F.struct(x["label"].alias("label"), x["score"].alias("score"))))
+    return F.transform(items, lambda x: F.struct(
+        F.when(kind(x, "$.label") == "STRING", F.try_variant_get(x, "$.label", "string")).alias("label"),
+        F.when(kind(x, "$.score").rlike(NUMERIC), F.try_variant_get(x, "$.score", "double")).alias("score")))
+
+
+def _parsed_scores(labelled: Column) -> Column:
+    """Label scores of a usable reply (last occurrence of a repeated label
+    wins), or null when the reply is unusable."""
+    well_formed = (F.col("status") == 200) & (F.size(labelled) > 0) & F.forall(
+        labelled, lambda x: x["label"].isNotNull() & x["score"].isNotNull())
+    last_only = F.filter(labelled, lambda x, i: ~F.exists(
+        F.slice(labelled, i + 2, F.size(labelled)), lambda later: later["label"] == x["label"]))
+    return F.when(F.coalesce(well_formed, F.lit(False)), last_only)
 
 
 def with_scores(replies: DataFrame) -> DataFrame:
-    # Exploding an array of one value parses each reply once, and works out its scores once.
+    # Exploding an array of one value parses each reply once, reads its labels once and works out its scores once.
+    # Without that, every comparison of two labels would read all of them again.
     items = replies.select("*", F.explode(F.array(_reply_items())).alias("_items"))
-    return items.select(*replies.columns, F.explode(F.array(_parsed_scores(F.col("_items")))).alias("scores"))
+    labelled = items.select(*replies.columns, F.explode(F.array(_labelled(F.col("_items")))).alias("_labelled"))
+    return labelled.select(*replies.columns, F.explode(F.array(_parsed_scores(F.col("_labelled")))).alias("scores"))
 
 
 def emotion_reply_parse(replies: DataFrame) -> DataFrame:
@@ -76,19 +82,19 @@ def emotion_reply_latest(replies: DataFrame) -> DataFrame:
 
 
 def counted_chunk_scores(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(label scores of counting replies, scored-chunk count per run and day)."""
-    lat = latest_replies(replies)
-    scores = lat.filter(F.col("win").isNotNull()).select(*CHUNK_KEYS, F.inline("win.scores"))
-    counts = lat.groupBy("run_id", "day").agg(
-        F.sum(F.col("win").isNotNull().cast("long")).alias("scored_chunks"))
-    return scores, counts
+    """(label sums of counting replies, scored-chunk count), both per run and day."""
+    chunks = latest_replies(replies).select("run_id", "day", F.posexplode_outer("win.scores").alias("place", "of"))
+    # Set down once, since both results and those who join them would parse all replies again.
+    days = cut_lineage(chunks.groupBy("run_id", "day", F.col("of.label").alias("label")).agg(
+        F.sum("of.score").alias("total"), F.count_if(F.col("place") == 0).alias("chunks")))
+    return (days.filter(F.col("label").isNotNull()).select("run_id", "day", "label", "total"),
+            days.groupBy("run_id", "day").agg(F.sum("chunks").alias("scored_chunks")))
 
 
 def daily_emotion_mean(replies: DataFrame) -> DataFrame:
     """Per (run_id, day, label): label sum over the day's scored chunks divided
     by their number (a label missing from a chunk counts 0)."""
-    scores, counts = counted_chunk_scores(replies)
-    sums = scores.groupBy("run_id", "day", "label").agg(F.sum("score").alias("total"))
+    sums, counts = counted_chunk_scores(replies)
     return (sums.join(counts, ["run_id", "day"], "inner")
             .select("run_id", "day", "label", (F.col("total") / F.col("scored_chunks")).alias("score")))
 
@@ -104,8 +110,7 @@ def reply_emotion_to_bias(top: DataFrame, mapping=None) -> DataFrame:
 def daily_bias_from_replies(replies: DataFrame, mapping=None) -> DataFrame:
     """Per (run_id, day): bias, top emotion and score, and scored chunk count;
     a day without a scored chunk gives 'None' and null top fields."""
-    scores, counts = counted_chunk_scores(replies)
-    sums = scores.groupBy("run_id", "day", "label").agg(F.sum("score").alias("total"))
+    sums, counts = counted_chunk_scores(replies)
     means = sums.join(counts, ["run_id", "day"], "inner").select(
         "run_id", "day", "label", (F.col("total") / F.col("scored_chunks")).alias("score"))
     top = top_emotion(means, keys=("run_id", "day"))

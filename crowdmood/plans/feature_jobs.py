@@ -98,19 +98,24 @@ def signal_day(spark: SparkSession, data_dir: str, pick: str = "earliest", setti
     return pick_day(feature_rows(Inputs(spark, data_dir, settings)), pick).select("symbol", "date", "bias", "contrarian_suggestion")
 
 
-def reply_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contrarian advice from the emotion model's stored replies, for every run and day they cover."""
+def reply_advice(spark: SparkSession, data_dir: str, prices: DataFrame | None = None) -> DataFrame:
+    """Contrarian advice from the emotion model's stored replies, for every run and day they cover.
+
+    ``prices`` are the folder's daily prices, where a job already has them."""
     inp = Inputs(spark, data_dir)
-    advice = Fe.reply_advice(R.daily_bias_from_replies(inp.replies()), inp.bias_archive(), cut_lineage(inp.daily_prices()))
+    prices = cut_lineage(inp.daily_prices()) if prices is None else prices
+    advice = Fe.reply_advice(R.daily_bias_from_replies(inp.replies()), inp.bias_archive(), prices)
     return advice.select("run_id", "symbol", "date", "bias", "price", "volume", "similarity_score", "irrationality_index",
                          "emotional_pulse_score", "contrarian_suggestion", "risk_adjustment_level")
 
 
 def advice_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price moved in the week after advice, for each pulse threshold, to choose thresholds by evidence."""
-    return Fe.advice_calibration(cut_lineage(reply_advice(spark, data_dir)), Inputs(spark, data_dir).daily_prices())
+    prices = cut_lineage(Inputs(spark, data_dir).daily_prices())
+    return Fe.advice_calibration(cut_lineage(reply_advice(spark, data_dir, prices)), prices)
 
 
 def advice_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily worth of an account that follows the advice from stored replies, and its peak so far."""
-    return follow_advice(cut_lineage(reply_advice(spark, data_dir)), Inputs(spark, data_dir).daily_prices())
+    prices = cut_lineage(Inputs(spark, data_dir).daily_prices())
+    return follow_advice(cut_lineage(reply_advice(spark, data_dir, prices)), prices)

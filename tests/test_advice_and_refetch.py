@@ -71,6 +71,24 @@ def test_reply_advice_of_a_run_does_not_depend_on_other_runs(spark):
     assert norm_rows(alone.select(*whole[0].__fields__).collect()) == norm_rows([r for r in whole if r.run_id == run])
 
 
+def test_replies_are_parsed_once_for_all_parts_of_a_daily_bias(spark):
+    from crowdmood.operators import replies as R
+
+    # Made-up replies: a repeated label, whose last score counts, a failed request, and rows without a run or day.
+    day, at = dt.date(2025, 6, 2), dt.datetime(2025, 6, 2)
+    twice = '[[{"label": "joy", "score": 0.9}, {"label": "fear", "score": 0.5}, {"label": "joy", "score": 0.1}]]'
+    rows = spark.createDataFrame(
+        [(1, 1, day, 1, at, 200, twice), (2, 1, day, 2, at, 503, twice), (3, 2, day, 1, at, 503, twice),
+         (4, None, day, 1, at, 200, twice), (5, 3, None, 1, at, 200, twice)],
+        "request_id long, run_id long, day date, chunk_no int, requested_at timestamp, status int, reply string")
+    daily = R.daily_bias_from_replies(rows)
+    assert {(r.run_id, r.day): tuple(r)[2:] for r in daily.collect()} == {
+        (1, day): ("Panic Selling", "fear", 0.5, 1), (2, day): ("None", None, None, 0),
+        (None, day): ("None", None, None, 1), (3, None): ("None", None, None, 1)}
+    assert {(r.run_id, r.label): r.score for r in R.daily_emotion_mean(rows).collect()} == {(1, "joy"): 0.1, (1, "fear"): 0.5}
+    assert "variant" not in daily._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_model_jobs_agree_with_each_other(spark):
     data_dir = scale_dir("0.01")
     info = model_jobs.train_models(spark, data_dir).first()
