trade_candles_stream: write each day together and read trades less often

Symptom: Each batch of trades and its candles were written out and read again several times. Days were spread over many small files.
Evidence: 1.28 million trades led to 19.1 million rows read. Every writing task opened a file for almost every day, and three writes took 116 task seconds together.
Fix: New trades go straight to their table, and candles are set down once before they replace the old ones. Both tables are written day by day, with large days split. Days without earlier trades need no search for the minutes touched. The newest candle is sought only from the batch's last day on. Candles are the same.
Effect: at 1 GB of input CPU 1397 -> 838 s, shuffle 3.25 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.88 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 3202 -> 2062 s, shuffle 16.38 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 17.37 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 1300 -> 743 s, shuffle 3.25 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.88 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -48,6 +48,11 @@ def _stored(spark: SparkSession, table: str, schema: str, days: list) -> DataFra
     return read_written(spark, table, schema).where(F.col("day").isin(days))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows of one day together, so that a table partitioned by day gets few files; a large day is split."""
+    return rows.hint("rebalance", F.col("day"))
+
+
 def candle_batch(trades: DataFrame, trade_table: str, candle_table: str, finished_table: str | None = None,
                  max_late_seconds: int = 600) -> None:
     """Store a batch of on-time trades and bring the minutes they touch up to date."""
@@ -58,21 +63,26 @@ def candle_batch(trades: DataFrame, trade_table: str, candle_table: str, finishe
         if not days:
             return
         known = _stored(spark, trade_table, TRADES, days)
-        new = scratch.keep(batch.join(known.select("day", "trade_id"), ["day", "trade_id"], "left_anti"))
-        new.write.mode("append").partitionBy("day").parquet(trade_table)
-        minute = floor_timestamp("ts", 60)
-        # Also minutes whose trades were stored before: a run may have stopped between the two tables.
-        touched = batch.select("day", "symbol", minute.alias("minute")).distinct()
-        rows = _stored(spark, trade_table, TRADES, days).withColumn("minute", minute).join(touched, ["day", "symbol", "minute"], "left_semi")
-        minutes = ohlcv_resample(rows, "1m").select(*CANDLE_COLUMNS).withColumn("day", utc_date("datetime"))
-        stored = _stored(spark, candle_table, CANDLES, days)
+        first = known.isEmpty()
+        new = batch.join(known.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
+        _by_day(new).write.mode("append").partitionBy("day").parquet(trade_table)
+        rows = _stored(spark, trade_table, TRADES, days).where(F.col("symbol").isNotNull())
+        if not first:
+            minute = floor_timestamp("ts", 60)
+            # Also minutes whose trades were stored before: a run may have stopped between the two tables.
+            touched = batch.select("day", "symbol", minute.alias("minute")).distinct()
+            rows = rows.withColumn("minute", minute).join(touched, ["day", "symbol", "minute"], "left_semi")
+        keys, values = ["day", "symbol", "datetime"], F.struct(*CANDLE_COLUMNS[2:])
+        minutes = ohlcv_resample(rows, "1m").withColumn("day", utc_date("datetime")).select(*keys, values.alias("now"))
+        stored = _stored(spark, candle_table, CANDLES, days).select(*keys, values.alias("was"))
+        changed = F.col("now").isNotNull() & ~F.col("now").eqNullSafe(F.col("was"))
+        candles = scratch.keep(minutes.join(stored, keys, "full").select(
+            *keys, F.coalesce("now", "was").alias("candle"), changed.alias("changed")))
         # Days without a changed candle keep their files.
-        changed = scratch.keep(minutes.join(stored, minutes.columns, "left_anti"))
-        if not changed.isEmpty():
-            others = stored.join(changed.select("day").distinct(), "day", "left_semi").join(
-                changed, ["day", "symbol", "datetime"], "left_anti")
-            (scratch.keep(others.select(changed.columns).unionByName(changed)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(candle_table))
+        changed_days = [r.day for r in candles.where("changed").select("day").distinct().collect()]
+        if changed_days:
+            (_by_day(candles.where(F.col("day").isin(changed_days)).select("symbol", "datetime", "candle.*", "day"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(candle_table))
         if finished_table is not None:
             append_finished_minutes(spark, candle_table, finished_table, max_late_seconds, days)
 
@@ -90,10 +100,12 @@ def append_finished_minutes(spark: SparkSession, candle_table: str, finished_tab
     last finished minute on can have minutes that finish now, so older ones
     aren't read."""
     candles, finished = read_written(spark, candle_table, CANDLES), read_written(spark, finished_table, FINISHED)
-    last_day, last_finished = (table.agg(F.max("day")).first()[0] for table in (candles, finished))
-    if last_day is None:
+    last_finished = finished.agg(F.max("day")).first()[0]
+    latest = F.max(F.unix_micros("datetime"))
+    # The newest candle is on the last of these days or later, unless that day has none.
+    newest = candles.where(F.col("day") >= F.lit(max(days))).agg(latest).first()[0] or candles.agg(latest).first()[0]
+    if newest is None:
         return
-    newest = candles.where(F.col("day") == F.lit(last_day)).agg(F.max(F.unix_micros("datetime"))).first()[0]
     open_days = F.col("day").isin(days) | (F.col("day") >= F.lit(last_finished) if last_finished else F.lit(True))
     done = candles.where(open_days & (F.unix_micros("datetime") <= newest - (max_late_seconds + 60) * 1_000_000))
     values = F.struct(*CANDLE_COLUMNS[2:])

@@ -88,3 +88,20 @@ def test_trade_candles_stream_drops_late_trades_and_replays(spark, scratch_dir):
     trade_candles_stream(spark, src, table, late, ckpt, finished_table=finished)
     done = sorted((r.datetime.minute, r.n_trades) for r in spark.read.parquet(finished).collect())
     assert done == [(0, 2), (1, 1)]
+
+
+def test_a_day_of_trades_and_candles_is_one_file_and_replays_leave_it(spark, scratch_dir):
+    src, table, late, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "candles", "late", "ckpt"))
+    start = dt.datetime(2025, 1, 1)
+    times = [start + dt.timedelta(hours=5 * k) for k in range(40)]
+    rows = [(k, None if k == 7 else "S", t, 10.1 + k, 0.1, "buy", t) for k, t in enumerate(times)]
+    for part in range(4):
+        _land(spark, rows[part::4], schemas.TRADES, src, f"part={part}")
+    got = trade_candles_stream(spark, src, table, late, ckpt)
+    assert sorted(r.datetime for r in got.collect()) == [t for k, t in enumerate(times) if k != 7]
+    days = len({t.date() for t in times})
+    files = sorted(glob.glob(os.path.join(table, "day=*", "*.parquet")))
+    assert len(files) == len(glob.glob(os.path.join(f"{table}_trades", "day=*", "*.parquet"))) == days
+    _forget_last_batch(os.path.join(ckpt, "candles"))
+    trade_candles_stream(spark, src, table, late, ckpt)
+    assert sorted(glob.glob(os.path.join(table, "day=*", "*.parquet"))) == files
